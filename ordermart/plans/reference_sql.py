@@ -1 +1,417 @@
-REFERENCE_SQL: dict[str, str] = {}
+"""Reference SQL (DuckDB dialect) that states what each report returns.
+
+The statements read the raw tables, registered as views under their own names
+(``raw_orders``, ``raw_order_items``, ``raw_customers``, ``raw_products``), and
+spell out the same cleaning rules and measures in plain SQL: a second, naive
+formulation (direct distinct counts, joins without pre-aggregation) to test the
+Spark jobs against.  Averages use whole-number arithmetic so their rounding is
+exact in both engines.
+"""
+
+from __future__ import annotations
+
+
+def _trim(c: str) -> str:
+    return f"trim({c}, ' ')"
+
+
+def _amount(c: str) -> str:
+    t = _trim(c)
+    v = f"round(try_cast({t} AS DECIMAL(38,12)), 2)"
+    return (
+        f"CASE WHEN regexp_full_match({t}, '-?[0-9]+(\\.[0-9]+)?') AND abs({v}) <= 99999999.99 "
+        f"THEN CAST({v} AS DECIMAL(10,2)) END"
+    )
+
+
+def _count(c: str) -> str:
+    t = _trim(c)
+    return f"CASE WHEN regexp_full_match({t}, '[0-9]+') THEN try_cast({t} AS BIGINT) END"
+
+
+def _ts(c: str) -> str:
+    t = _trim(c)
+    return (
+        f"CASE WHEN regexp_full_match({t}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}} [0-9]{{1,2}}:[0-9]{{1,2}}') "
+        f"THEN try_strptime({t}, '%d/%m/%Y %H:%M') END"
+    )
+
+
+def _ratio(num: str, den: str, dp: int, num_scale: int = 2) -> str:
+    """round(num / den, dp) half away from zero, in HUGEINT arithmetic."""
+    unscaled = f"CAST(({num}) * {10 ** num_scale} AS HUGEINT)"
+    n = f"CAST(({den}) AS HUGEINT)"
+    a = f"(abs({unscaled}) * {10 ** (dp - num_scale)})"
+    q = f"((2 * {a} + {n}) // (2 * {n}))"
+    signed = f"(CASE WHEN {unscaled} < 0 THEN -{q} ELSE {q} END)"
+    unit = f"CAST('0.{'0' * (dp - 1)}1' AS DECIMAL({dp + 1},{dp}))"
+    return f"(CASE WHEN {n} > 0 THEN CAST(CAST({signed} AS DECIMAL(29,0)) * {unit} AS DECIMAL(38,{dp})) END)"
+
+
+TIMESTAMP_COLUMNS = [
+    "order_purchase_timestamp",
+    "order_approved_at",
+    "order_delivered_carrier_date",
+    "order_delivered_customer_date",
+    "order_estimated_delivery_date",
+]
+
+# The cleaned tables every report builds on, as common table expressions.
+WAREHOUSE_CTES = f"""
+items_parsed AS (
+    SELECT {_trim('order_id')} AS order_id, order_id AS stored_order_id,
+           {_trim('product_id')} AS product_id,
+           {_amount('price')} AS price, {_amount('freight_value')} AS freight_value
+    FROM raw_order_items
+),
+order_rollup AS (
+    SELECT order_id, count(*) AS total_items, sum(price) AS product_revenue,
+           sum(freight_value) AS freight_revenue, sum(price + freight_value) AS total_revenue
+    FROM items_parsed GROUP BY order_id
+),
+orders_clean AS (
+    SELECT {_trim('order_id')} AS order_id, {_trim('customer_id')} AS customer_id,
+           {_trim('order_status')} AS order_status,
+           {', '.join(f'{_ts(c)} AS {c}' for c in TIMESTAMP_COLUMNS)}
+    FROM raw_orders
+),
+fact_orders AS (
+    SELECT o.order_id, o.customer_id, CAST(o.order_purchase_timestamp AS DATE) AS order_date,
+           o.order_status, {', '.join(f'o.{c}' for c in TIMESTAMP_COLUMNS)},
+           CAST(coalesce(r.total_items, 0) AS BIGINT) AS total_items,
+           CAST(coalesce(r.product_revenue, 0) AS DECIMAL(18,2)) AS product_revenue,
+           CAST(coalesce(r.freight_revenue, 0) AS DECIMAL(18,2)) AS freight_revenue,
+           CAST(coalesce(r.total_revenue, 0) AS DECIMAL(18,2)) AS total_revenue
+    FROM orders_clean o LEFT JOIN order_rollup r ON o.order_id = r.order_id
+),
+dim_customers AS (
+    SELECT {_trim('customer_id')} AS customer_id, {_trim('customer_unique_id')} AS customer_unique_id,
+           {_trim('customer_state')} AS customer_state, {_trim('customer_city')} AS customer_city,
+           {_trim('customer_zip_code_prefix')} AS customer_zip_code_prefix
+    FROM raw_customers
+),
+dim_products AS (
+    SELECT {_trim('product_id')} AS product_id,
+           nullif({_trim('product_category_name')}, '') AS product_category_name,
+           {_count('product_name_length')} AS product_name_length,
+           {_count('product_description_length')} AS product_description_length,
+           {_count('product_photos_qty')} AS product_photos_qty,
+           {_amount('product_weight_g')} AS product_weight_g,
+           {_amount('product_length_cm')} AS product_length_cm,
+           {_amount('product_height_cm')} AS product_height_cm,
+           {_amount('product_width_cm')} AS product_width_cm
+    FROM raw_products
+),
+purchase_days AS (
+    SELECT DISTINCT CAST({_ts('order_purchase_timestamp')} AS DATE) AS date_key FROM raw_orders
+),
+dim_date AS (
+    SELECT date_key, CAST(year(date_key) AS INTEGER) AS year, CAST(quarter(date_key) AS INTEGER) AS quarter,
+           CAST(month(date_key) AS INTEGER) AS month, monthname(date_key) AS month_name,
+           CAST(day(date_key) AS INTEGER) AS day, dayname(date_key) AS day_name,
+           CAST(dayofweek(date_key) + 1 AS INTEGER) AS day_of_week
+    FROM purchase_days WHERE date_key IS NOT NULL
+),
+fact_people AS (
+    SELECT f.*, c.customer_unique_id, c.customer_state, c.customer_city
+    FROM fact_orders f LEFT JOIN dim_customers c ON f.customer_id = c.customer_id
+),
+people AS (
+    SELECT customer_unique_id, max(order_date) AS last_order_date,
+           CAST(date_diff('day', max(order_date), (SELECT max(order_date) FROM fact_orders)) AS INTEGER) AS recency_days,
+           count(DISTINCT order_id) AS frequency,
+           CAST(round(sum(total_revenue), 2) AS DECIMAL(28,2)) AS monetary,
+           CAST(sum(total_revenue) AS DECIMAL(28,2)) AS total_revenue,
+           count(*) AS joined_rows
+    FROM fact_people GROUP BY customer_unique_id
+),
+people_tiers AS (
+    SELECT *, CASE WHEN monetary >= 1000 THEN 'High Value' WHEN monetary >= 500 THEN 'Medium Value'
+                   ELSE 'Low Value' END AS customer_segment
+    FROM people
+)
+"""
+
+
+def _with(body: str) -> str:
+    return f"WITH {WAREHOUSE_CTES.strip()}\n{body.strip()}"
+
+
+def _order_metrics(source: str, keys: list[str], order_by: str) -> str:
+    k = ", ".join(keys)
+    return _with(f"""
+SELECT {k}, count(DISTINCT order_id) AS total_orders,
+       CAST(sum(total_revenue) AS DECIMAL(28,2)) AS total_revenue,
+       {_ratio('sum(total_revenue)', 'count(*)', 2)} AS avg_order_value
+FROM {source} GROUP BY {k} ORDER BY {order_by}
+""")
+
+
+def _status_metrics(group: str, name: str, dp: int, with_revenue: bool = True) -> str:
+    revenue = "CAST(sum(total_revenue) AS DECIMAL(28,2)) AS total_revenue," if with_revenue else ""
+    return _with(f"""
+SELECT {group} AS {name}, count(*) AS total_orders, {revenue}
+       {_ratio('sum(total_revenue)', 'count(*)', dp)} AS avg_order_value
+FROM fact_orders GROUP BY 1 ORDER BY total_orders DESC, 1 ASC NULLS FIRST
+""")
+
+
+_FACT_COLS = (
+    "order_id, customer_id, order_date, order_status, " + ", ".join(TIMESTAMP_COLUMNS)
+    + ", total_items, product_revenue, freight_revenue, total_revenue"
+)
+
+_ROLLUP_TYPES = (
+    "CAST(product_revenue AS DECIMAL(20,2)) AS product_revenue, "
+    "CAST(freight_revenue AS DECIMAL(20,2)) AS freight_revenue, "
+    "CAST(total_revenue AS DECIMAL(21,2)) AS total_revenue"
+)
+
+_CATEGORY = """
+SELECT p.product_category_name, count(*) AS total_items_sold,
+       CAST(sum(i.price) AS DECIMAL(20,2)) AS total_product_revenue
+FROM items_parsed i LEFT JOIN dim_products p ON i.product_id = p.product_id
+GROUP BY p.product_category_name
+ORDER BY total_product_revenue DESC NULLS LAST, product_category_name ASC NULLS FIRST
+"""
+
+_PER_ORDER_SUMMARY = f"""
+SELECT count(DISTINCT order_id) AS total_orders,
+       CAST(sum(total_revenue) AS DECIMAL(28,2)) AS total_revenue,
+       {_ratio('sum(total_revenue)', 'count(DISTINCT order_id)', 2)} AS aov,
+       {_ratio('sum(total_revenue)', 'count(*)', 2)} AS avg_order_value,
+       min(order_date) AS first_order_date, max(order_date) AS last_order_date
+FROM fact_orders
+"""
+
+
+def _bad_rows(table: str, cols: list[str], keys: str, test) -> str:
+    parts = [
+        f"SELECT {keys}, '{c}' AS column_name, {c} AS raw_value FROM {table} "
+        f"WHERE coalesce({_trim(c)}, '') <> '' AND ({test(c)}) IS NULL"
+        for c in cols
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+def _blank_profile() -> str:
+    tables = {
+        "raw_orders": ["order_id", "customer_id", "order_status", *TIMESTAMP_COLUMNS],
+        "raw_order_items": ["order_id", "order_item_id", "product_id", "seller_id",
+                            "shipping_limit_date", "price", "freight_value"],
+        "raw_customers": ["customer_id", "customer_unique_id", "customer_state", "customer_city",
+                          "customer_zip_code_prefix"],
+        "raw_products": ["product_id", "product_category_name", "product_name_length",
+                         "product_description_length", "product_photos_qty", "product_weight_g",
+                         "product_length_cm", "product_height_cm", "product_width_cm"],
+    }
+    parts = []
+    for t, cols in tables.items():
+        for c in cols:
+            parts.append(
+                f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS total_rows, "
+                f"count(*) FILTER (WHERE {_trim(c)} = '') AS blank_values, "
+                f"count(*) FILTER (WHERE {c} IS NULL) AS null_values FROM {t}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+REFERENCE_SQL: dict[str, str] = {
+    "fact_orders": _with(f"SELECT {_FACT_COLS} FROM fact_orders"),
+    "write_fact_with_layout": _with(f"SELECT {_FACT_COLS} FROM fact_orders"),
+    "dim_customers": _with("SELECT * FROM dim_customers"),
+    "dim_products": _with("SELECT * FROM dim_products"),
+    "dim_date": _with("SELECT * FROM dim_date"),
+    "preview_calendar": _with("SELECT * FROM dim_date ORDER BY date_key LIMIT 100"),
+    "order_revenue_rollup": _with(f"SELECT order_id, total_items, {_ROLLUP_TYPES} FROM order_rollup"),
+    "order_revenue_rollup_untrimmed": _with(f"""
+SELECT order_id, total_items, {_ROLLUP_TYPES} FROM (
+    SELECT stored_order_id AS order_id, count(*) AS total_items, sum(price) AS product_revenue,
+           sum(freight_value) AS freight_revenue, sum(price + freight_value) AS total_revenue
+    FROM items_parsed GROUP BY stored_order_id)
+"""),
+    "fact_order_items": _with(f"""
+SELECT {_trim('i.order_id')} AS order_id, {_trim('i.order_item_id')} AS order_item_id,
+       {_trim('i.product_id')} AS product_id, {_trim('i.seller_id')} AS seller_id,
+       {_ts('i.shipping_limit_date')} AS shipping_limit_date,
+       {_amount('i.price')} AS price, {_amount('i.freight_value')} AS freight_value,
+       {_amount('i.price')} + {_amount('i.freight_value')} AS item_revenue,
+       (SELECT min(CAST(o.order_purchase_timestamp AS DATE)) FROM orders_clean o
+         WHERE o.order_id = {_trim('i.order_id')}) AS order_date
+FROM raw_order_items i
+"""),
+    "orders_with_customers": _with(
+        "SELECT order_id, order_date, total_revenue, customer_unique_id, customer_city, customer_state "
+        "FROM fact_people"
+    ),
+    "orders_with_dates": _with("""
+SELECT f.order_id, f.order_date, d.year, d.month, d.month_name, d.day_name, f.total_revenue
+FROM fact_orders f LEFT JOIN dim_date d ON f.order_date = d.date_key
+"""),
+    "items_with_products": _with(f"""
+SELECT i.order_id, i.product_id, i.price, p.product_category_name
+FROM (SELECT {_trim('order_id')} AS order_id, {_trim('product_id')} AS product_id,
+             {_amount('price')} AS price FROM raw_order_items) i
+LEFT JOIN dim_products p ON i.product_id = p.product_id
+"""),
+    "business_summary": _with(
+        f"SELECT total_orders, total_revenue, aov, first_order_date, last_order_date FROM ({_PER_ORDER_SUMMARY})"
+    ),
+    "executive_summary": _with(_PER_ORDER_SUMMARY),
+    "revenue_totals": _with("""
+SELECT CAST(sum(product_revenue) AS DECIMAL(28,2)) AS total_product_revenue,
+       CAST(sum(freight_revenue) AS DECIMAL(28,2)) AS total_freight_revenue,
+       CAST(sum(total_revenue) AS DECIMAL(28,2)) AS total_revenue
+FROM fact_orders
+"""),
+    "average_order_value": _with(
+        f"SELECT {_ratio('sum(total_revenue)', 'count(DISTINCT order_id)', 5)} AS aov FROM fact_orders"
+    ),
+    "delivered_aov": _with(
+        f"SELECT {_ratio('sum(total_revenue)', 'count(DISTINCT order_id)', 5)} AS delivered_aov "
+        "FROM fact_orders WHERE order_status = 'delivered'"
+    ),
+    "revenue_by_status": _status_metrics("order_status", "order_status", 5),
+    "aov_by_status": _status_metrics("order_status", "order_status", 8, with_revenue=False),
+    "delivered_split": _status_metrics(
+        "CASE WHEN order_status = 'delivered' THEN 'delivered' ELSE 'not_delivered' END",
+        "status_group", 5,
+    ),
+    "aov_precision_check": _with(f"""
+SELECT {', '.join(f"{_ratio('r', 'n', dp)} AS aov_{dp}" for dp in (2, 5, 8))},
+       {', '.join(f"{_ratio('dr', 'dn', dp)} AS delivered_aov_{dp}" for dp in (2, 5, 8))},
+       {_ratio('dn * 100', 'n', 2, num_scale=0)} AS delivered_share_pct
+FROM (SELECT sum(total_revenue) AS r, count(DISTINCT order_id) AS n,
+             sum(total_revenue) FILTER (WHERE order_status = 'delivered') AS dr,
+             count(DISTINCT order_id) FILTER (WHERE order_status = 'delivered') AS dn
+      FROM fact_orders)
+"""),
+    "monthly_revenue": _order_metrics(
+        "(SELECT f.*, d.year, d.month, d.month_name FROM fact_orders f LEFT JOIN dim_date d ON f.order_date = d.date_key)",
+        ["year", "month", "month_name"],
+        "year ASC NULLS FIRST, month ASC NULLS FIRST",
+    ),
+    "daily_revenue": _order_metrics("fact_orders", ["order_date"], "order_date ASC NULLS FIRST"),
+    "revenue_by_state": _order_metrics(
+        "fact_people", ["customer_state"], "total_revenue DESC, customer_state ASC NULLS FIRST"
+    ),
+    "revenue_by_weekday": _order_metrics(
+        "(SELECT f.*, d.day_name FROM fact_orders f LEFT JOIN dim_date d ON f.order_date = d.date_key)",
+        ["day_name"],
+        "total_revenue DESC, day_name ASC NULLS FIRST",
+    ),
+    "monthly_state_revenue": _order_metrics(
+        "(SELECT f.*, d.year, d.month FROM fact_people f LEFT JOIN dim_date d ON f.order_date = d.date_key)",
+        ["year", "month", "customer_state"],
+        "year ASC NULLS FIRST, month ASC NULLS FIRST, customer_state ASC NULLS FIRST",
+    ),
+    "top_categories": _with(_CATEGORY + " LIMIT 20"),
+    "category_revenue_all": _with(_CATEGORY),
+    "top_customers": _with(f"""
+SELECT customer_unique_id, frequency AS total_orders, total_revenue,
+       {_ratio('total_revenue', 'joined_rows', 2)} AS avg_order_value
+FROM people ORDER BY total_revenue DESC, customer_unique_id ASC NULLS FIRST LIMIT 20
+"""),
+    "repeat_customer_rate": _with(f"""
+SELECT count(*) AS total_customers, count(*) FILTER (WHERE frequency > 1) AS repeat_customers,
+       {_ratio('count(*) FILTER (WHERE frequency > 1) * 100', 'count(*)', 2, num_scale=0)} AS repeat_customer_rate_pct
+FROM people
+"""),
+    "customer_retention": _with("""
+SELECT CASE WHEN frequency = 1 THEN 'One-time Customer' ELSE 'Repeat Customer' END AS customer_type,
+       count(*) AS total_customers
+FROM people GROUP BY 1
+"""),
+    "customer_rfm": _with("""
+SELECT customer_unique_id, last_order_date, recency_days, frequency, monetary
+FROM people ORDER BY monetary DESC, customer_unique_id ASC NULLS FIRST LIMIT 20
+"""),
+    "customer_segments": _with("""
+SELECT customer_unique_id, recency_days, frequency, monetary, customer_segment
+FROM people_tiers ORDER BY monetary DESC, customer_unique_id ASC NULLS FIRST LIMIT 50
+"""),
+    "customer_rfm_all": _with("""
+SELECT customer_unique_id, last_order_date, recency_days, frequency, monetary, customer_segment
+FROM people_tiers
+"""),
+    "segment_counts": _with("""
+SELECT customer_segment, count(*) AS total_customers, CAST(sum(monetary) AS DECIMAL(38,2)) AS total_monetary
+FROM people_tiers GROUP BY customer_segment
+"""),
+    "quality_report": _with("""
+SELECT 'duplicate_order_ids' AS "check",
+       (SELECT count(*) FROM (SELECT order_id FROM fact_orders WHERE order_id IS NOT NULL
+                               GROUP BY order_id HAVING count(*) > 1)) AS violations
+UNION ALL
+SELECT 'missing_customer_joins', (SELECT count(*) FROM fact_orders f
+        WHERE NOT EXISTS (SELECT 1 FROM dim_customers c WHERE c.customer_id = f.customer_id))
+UNION ALL
+SELECT 'missing_date_joins', (SELECT count(*) FROM fact_orders f
+        WHERE NOT EXISTS (SELECT 1 FROM dim_date d WHERE d.date_key = f.order_date))
+UNION ALL
+SELECT 'negative_revenue', (SELECT count(*) FROM fact_orders WHERE total_revenue < 0)
+UNION ALL
+SELECT 'missing_order_dates', (SELECT count(*) FROM fact_orders WHERE order_date IS NULL)
+"""),
+    "reconcile_counts": _with(
+        "SELECT (SELECT count(*) FROM raw_orders) AS raw_orders_count, "
+        "(SELECT count(*) FROM fact_orders) AS fact_orders_count"
+    ),
+    "duplicate_order_ids": _with(
+        "SELECT order_id, count(*) AS row_count FROM fact_orders WHERE order_id IS NOT NULL "
+        "GROUP BY order_id HAVING count(*) > 1"
+    ),
+    "duplicate_customer_ids": _with(
+        "SELECT customer_id, count(*) AS row_count FROM dim_customers WHERE customer_id IS NOT NULL "
+        "GROUP BY customer_id HAVING count(*) > 1"
+    ),
+    "duplicate_product_ids": _with(
+        "SELECT product_id, count(*) AS row_count FROM dim_products WHERE product_id IS NOT NULL "
+        "GROUP BY product_id HAVING count(*) > 1"
+    ),
+    "product_null_profile": _with("""
+SELECT count(*) AS total_products,
+       count(*) FILTER (WHERE product_category_name IS NULL) AS null_category,
+       count(*) FILTER (WHERE product_weight_g IS NULL) AS null_weight,
+       count(*) FILTER (WHERE product_length_cm IS NULL) AS null_length,
+       count(*) FILTER (WHERE product_height_cm IS NULL) AS null_height,
+       count(*) FILTER (WHERE product_width_cm IS NULL) AS null_width
+FROM dim_products
+"""),
+    "date_coverage": _with("SELECT min(date_key) AS first_date, max(date_key) AS last_date FROM dim_date"),
+    "negative_revenue_orders": _with(f"SELECT {_FACT_COLS} FROM fact_orders WHERE total_revenue < 0"),
+    "missing_order_dates": _with(
+        "SELECT count(*) FILTER (WHERE order_date IS NULL) AS missing_order_dates FROM fact_orders"
+    ),
+    "missing_customer_joins": _with("""
+SELECT count(*) AS missing_customer_joins FROM fact_orders f
+WHERE NOT EXISTS (SELECT 1 FROM dim_customers c WHERE c.customer_id = f.customer_id)
+"""),
+    "missing_date_joins": _with("""
+SELECT count(*) AS missing_date_joins FROM fact_orders f
+WHERE NOT EXISTS (SELECT 1 FROM dim_date d WHERE d.date_key = f.order_date)
+"""),
+    "raw_blank_profile": _blank_profile(),
+    "bad_timestamp_rows": _bad_rows("raw_orders", TIMESTAMP_COLUMNS, f"{_trim('order_id')} AS order_id", _ts),
+    "bad_amount_rows": _bad_rows(
+        "raw_order_items", ["price", "freight_value"],
+        f"{_trim('order_id')} AS order_id, {_trim('order_item_id')} AS order_item_id", _amount,
+    ),
+    "unknown_product_items": f"""
+SELECT {_trim('order_id')} AS order_id, {_trim('order_item_id')} AS order_item_id, {_trim('product_id')} AS product_id
+FROM raw_order_items i
+WHERE NOT EXISTS (SELECT 1 FROM raw_products p WHERE {_trim('p.product_id')} = {_trim('i.product_id')})
+""",
+    "items_without_orders": f"""
+SELECT {_trim('order_id')} AS order_id, {_trim('order_item_id')} AS order_item_id,
+       {_trim('product_id')} AS product_id, {_amount('price')} AS price
+FROM raw_order_items i
+WHERE NOT EXISTS (SELECT 1 FROM raw_orders o WHERE {_trim('o.order_id')} = {_trim('i.order_id')})
+""",
+    "build_warehouse": _with("""
+SELECT 'dim_customers' AS table_name, (SELECT count(*) FROM dim_customers) AS row_count
+UNION ALL SELECT 'dim_products', (SELECT count(*) FROM dim_products)
+UNION ALL SELECT 'dim_date', (SELECT count(*) FROM dim_date)
+UNION ALL SELECT 'fact_orders', (SELECT count(*) FROM fact_orders)
+"""),
+}

@@ -2,7 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+import re
+
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    DecimalType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
+
+_TYPES: dict[str, DataType] = {
+    "string": StringType(),
+    "bigint": LongType(),
+    "int": IntegerType(),
+    "date": DateType(),
+    "timestamp_ntz": TimestampNTZType(),
+}
+
+
+def _schema(ddl: str) -> StructType:
+    """A StructType from ``name type, ...`` text, built without a Spark session."""
+    fields = []
+    for part in re.split(r",(?![^()]*\))", ddl):
+        name, type_name = part.strip().split(" ", 1)
+        if type_name.startswith("decimal("):
+            p, s = type_name[len("decimal("):-1].split(",")
+            dtype = DecimalType(int(p), int(s))
+        else:
+            dtype = _TYPES[type_name]
+        fields.append(StructField(name, dtype, True))
+    return StructType(fields)
+
 
 ORDER_TIMESTAMP_COLUMNS = [
     "order_purchase_timestamp",
@@ -37,32 +72,32 @@ RAW_REQUIRED_COLUMNS = {
 }
 RAW_TABLES = list(RAW_REQUIRED_COLUMNS)
 
-DIM_CUSTOMERS = StructType.fromDDL(
+DIM_CUSTOMERS = _schema(
     "customer_id string, customer_unique_id string, customer_state string, "
     "customer_city string, customer_zip_code_prefix string"
 )
-DIM_PRODUCTS = StructType.fromDDL(
+DIM_PRODUCTS = _schema(
     "product_id string, product_category_name string, product_name_length bigint, "
     "product_description_length bigint, product_photos_qty bigint, "
     "product_weight_g decimal(10,2), product_length_cm decimal(10,2), "
     "product_height_cm decimal(10,2), product_width_cm decimal(10,2)"
 )
-DIM_DATE = StructType.fromDDL(
+DIM_DATE = _schema(
     "date_key date, year int, quarter int, month int, month_name string, day int, "
     "day_name string, day_of_week int"
 )
-FACT_ORDERS = StructType.fromDDL(
+FACT_ORDERS = _schema(
     "order_id string, customer_id string, order_date date, order_status string, "
     "order_purchase_timestamp timestamp_ntz, order_approved_at timestamp_ntz, "
     "order_delivered_carrier_date timestamp_ntz, order_delivered_customer_date timestamp_ntz, "
     "order_estimated_delivery_date timestamp_ntz, total_items bigint, "
     "product_revenue decimal(18,2), freight_revenue decimal(18,2), total_revenue decimal(18,2)"
 )
-ORDER_ROLLUP = StructType.fromDDL(
+ORDER_ROLLUP = _schema(
     "order_id string, total_items bigint, product_revenue decimal(20,2), "
     "freight_revenue decimal(20,2), total_revenue decimal(21,2)"
 )
-FACT_ORDER_ITEMS = StructType.fromDDL(
+FACT_ORDER_ITEMS = _schema(
     "order_id string, order_item_id string, product_id string, seller_id string, "
     "shipping_limit_date timestamp_ntz, price decimal(10,2), freight_value decimal(10,2), "
     "item_revenue decimal(11,2), order_date date"
