@@ -56,23 +56,48 @@ def parse_count(c: str | Column) -> Column:
     return F.when(t.rlike(COUNT_PATTERN), t.try_cast("bigint"))
 
 
+def timestamp_parts(c: str | Column) -> Column:
+    """The five numeric fields of well-formed day-first text as an array, else NULL."""
+    t = trimmed(c)
+    return F.when(t.rlike(TIMESTAMP_PATTERN), F.split(t, "[/ :]"))
+
+
+def timestamp_from_parts(parts: str | Column) -> Column:
+    """Build a zoneless timestamp from ``timestamp_parts``; impossible dates give NULL.
+
+    ``try_make_timestamp_ntz`` rejects 31 February, an hour of 24 or a minute of
+    60, and neither the session time zone nor the datetime parser policy can
+    change the result.
+    """
+    p = _col(parts)
+
+    def field(i: int) -> Column:
+        return F.element_at(p, i).cast("int")
+
+    return F.try_make_timestamp_ntz(field(3), field(2), field(1), field(4), field(5), F.lit(0))
+
+
 def parse_day_first_timestamp(c: str | Column) -> Column:
-    """Parse trimmed ``d/M/yyyy H:m`` text into a zoneless timestamp.
+    """Parse trimmed ``d/M/yyyy H:m`` text into a zoneless timestamp, else NULL.
 
-    Each field is taken apart by the pattern and rebuilt with
-    ``try_make_timestamp_ntz``, so an impossible calendar date (31 February),
-    an hour of 24 or a minute of 60 gives NULL, and neither the session time
-    zone nor the datetime parser policy can change the result.
+    A single expression, convenient for one column; ``with_parsed_timestamps``
+    parses several columns of a table and splits each text only once.
     """
-    t = trimmed(c)
+    return timestamp_from_parts(timestamp_parts(c))
+
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, TIMESTAMP_PATTERN, i).cast("int")
+def with_parsed_timestamps(df: DataFrame, cols: Iterable[str], keep: Iterable[str | Column] = ()) -> DataFrame:
+    """Select ``keep`` and the named day-first text columns parsed into timestamps.
 
-    return F.when(
-        t.rlike(TIMESTAMP_PATTERN),
-        F.try_make_timestamp_ntz(part(3), part(2), part(1), part(4), part(5), F.lit(0)),
-    )
+    The text is split in one projection and assembled in the next.  Each array
+    is used five times, so Spark keeps the two projections apart and splits every
+    value once instead of once per field.
+    """
+    cols = list(cols)
+    keep = [F.col(k) if isinstance(k, str) else k for k in keep]
+    staged = df.select(*keep, *[timestamp_parts(c).alias(c) for c in cols])
+    kept = [c for c in staged.columns if c not in cols]
+    return staged.select(*kept, *[timestamp_from_parts(c).alias(c) for c in cols])
 
 
 def is_present(c: str | Column) -> Column:

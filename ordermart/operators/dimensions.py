@@ -16,8 +16,8 @@ from ordermart.functions.cleaning import (
     blank_to_null,
     parse_amount,
     parse_count,
-    parse_day_first_timestamp,
     trimmed,
+    with_parsed_timestamps,
 )
 from ordermart.schemas import DIM_CUSTOMERS
 
@@ -41,15 +41,20 @@ def dim_products(raw_products: DataFrame) -> DataFrame:
 
 def purchase_dates(raw_orders: DataFrame) -> DataFrame:
     """Distinct calendar days among the purchase timestamps that parse."""
+    parsed = with_parsed_timestamps(raw_orders, ["order_purchase_timestamp"])
     return (
-        raw_orders.select(
-            parse_day_first_timestamp("order_purchase_timestamp").cast("date").alias("date_key")
-        )
+        parsed.select(F.col("order_purchase_timestamp").cast("date").alias("date_key"))
         .where(F.col("date_key").isNotNull())
         .distinct()
     )
 
 
+def calendar_for(dates: DataFrame, date_col: str = "order_date") -> DataFrame:
+    """Calendar rows for the distinct non-NULL dates of one date column."""
+    days = dates.select(F.col(date_col).alias("date_key")).where(F.col("date_key").isNotNull()).distinct()
+    return days.withColumns(calendar_columns(F.col("date_key")))
+
+
 def dim_date(raw_orders: DataFrame) -> DataFrame:
     """One row of calendar attributes per day with at least one purchase.
 

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.cleaning import (
     parse_amount,
-    parse_day_first_timestamp,
     trimmed,
+    with_parsed_timestamps,
 )
 from ordermart.schemas import FACT_ORDERS, ORDER_TIMESTAMP_COLUMNS
 
@@ -58,12 +58,21 @@ def order_revenue_rollup(raw_items: DataFrame, trim_key: bool = True) -> DataFra
 
 def clean_orders(raw_orders: DataFrame) -> DataFrame:
     """Trimmed ids and status, the five parsed timestamps and the purchase date."""
-    return raw_orders.select(
-        trimmed("order_id").alias("order_id"),
-        trimmed("customer_id").alias("customer_id"),
-        parse_day_first_timestamp("order_purchase_timestamp").cast("date").alias("order_date"),
-        trimmed("order_status").alias("order_status"),
-        *[parse_day_first_timestamp(c).alias(c) for c in ORDER_TIMESTAMP_COLUMNS],
+    parsed = with_parsed_timestamps(
+        raw_orders,
+        ORDER_TIMESTAMP_COLUMNS,
+        keep=[
+            trimmed("order_id").alias("order_id"),
+            trimmed("customer_id").alias("customer_id"),
+            trimmed("order_status").alias("order_status"),
+        ],
+    )
+    return parsed.select(
+        "order_id",
+        "customer_id",
+        F.col("order_purchase_timestamp").cast("date").alias("order_date"),
+        "order_status",
+        *ORDER_TIMESTAMP_COLUMNS,
     )
 
 
@@ -93,20 +102,25 @@ def fact_order_items(raw_items: DataFrame, raw_orders: DataFrame) -> DataFrame:
     parsed purchase date), so the join never multiplies item rows.
     """
     first_dates = (
-        raw_orders.select(
-            trimmed("order_id").alias("order_id"),
-            parse_day_first_timestamp("order_purchase_timestamp").cast("date").alias("order_date"),
+        with_parsed_timestamps(
+            raw_orders, ["order_purchase_timestamp"], keep=[trimmed("order_id").alias("order_id")]
         )
         .groupBy("order_id")
-        .agg(F.min("order_date").alias("order_date"))
+        .agg(F.min(F.col("order_purchase_timestamp").cast("date")).alias("order_date"))
+    )
+    items = with_parsed_timestamps(
+        raw_items,
+        ["shipping_limit_date"],
+        keep=[
+            trimmed("order_id").alias("order_id"),
+            trimmed("order_item_id").alias("order_item_id"),
+            trimmed("product_id").alias("product_id"),
+            trimmed("seller_id").alias("seller_id"),
+            parse_amount("price").alias("price"),
+            parse_amount("freight_value").alias("freight_value"),
+        ],
+    ).select(
+        "order_id", "order_item_id", "product_id", "seller_id", "shipping_limit_date",
+        "price", "freight_value", (F.col("price") + F.col("freight_value")).alias("item_revenue"),
     )
-    items = raw_items.select(
-        trimmed("order_id").alias("order_id"),
-        trimmed("order_item_id").alias("order_item_id"),
-        trimmed("product_id").alias("product_id"),
-        trimmed("seller_id").alias("seller_id"),
-        parse_day_first_timestamp("shipping_limit_date").alias("shipping_limit_date"),
-        parse_amount("price").alias("price"),
-        parse_amount("freight_value").alias("freight_value"),
-    ).withColumn("item_revenue", F.col("price") + F.col("freight_value"))
     return items.join(first_dates, "order_id", "left")

@@ -93,6 +93,8 @@ FACT_ORDERS = _schema(
     "order_estimated_delivery_date timestamp_ntz, total_items bigint, "
     "product_revenue decimal(18,2), freight_revenue decimal(18,2), total_revenue decimal(18,2)"
 )
+ORDER_ROWS = StructType([f for f in FACT_ORDERS.fields if f.name not in (
+    "total_items", "product_revenue", "freight_revenue", "total_revenue")])
 ORDER_ROLLUP = _schema(
     "order_id string, total_items bigint, product_revenue decimal(20,2), "
     "freight_revenue decimal(20,2), total_revenue decimal(21,2)"
