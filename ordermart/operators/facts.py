@@ -22,24 +22,30 @@ from ordermart.schemas import FACT_ORDERS, ORDER_TIMESTAMP_COLUMNS
 FACT_MEASURE_TYPE = "decimal(18,2)"
 
 
-def parsed_items(raw_items: DataFrame, trim_key: bool = True) -> DataFrame:
-    """Order id (trimmed unless ``trim_key`` is False) with parsed price and freight."""
+def parsed_items(raw_items: DataFrame, trim_key: bool = True, extra=()) -> DataFrame:
+    """Order id (trimmed unless ``trim_key`` is False) with parsed price and freight.
+
+    Columns named in ``extra`` are carried along unchanged.
+    """
     key = trimmed("order_id") if trim_key else F.col("order_id")
     return raw_items.select(
         key.alias("order_id"),
+        *[F.col(c) for c in extra],
         parse_amount("price").alias("price"),
         parse_amount("freight_value").alias("freight_value"),
     )
 
 
-def rollup_items(items: DataFrame) -> DataFrame:
+def rollup_items(items: DataFrame, keys=("order_id",)) -> DataFrame:
     """Aggregate parsed items (order_id, price, freight_value) per order id.
 
+    ``keys`` may add grouping columns, such as an arrival day.
+
     ``total_revenue`` sums ``price + freight_value``, so an item missing either
     part adds nothing to it while its other part still counts in its own sum.
     A sum over no parsed values is NULL.
     """
-    return items.groupBy("order_id").agg(
+    return items.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("total_items"),
         F.sum("price").alias("product_revenue"),
         F.sum("freight_value").alias("freight_revenue"),
@@ -56,8 +62,12 @@ def order_revenue_rollup(raw_items: DataFrame, trim_key: bool = True) -> DataFra
     return rollup_items(parsed_items(raw_items, trim_key))
 
 
-def clean_orders(raw_orders: DataFrame) -> DataFrame:
-    """Trimmed ids and status, the five parsed timestamps and the purchase date."""
+def clean_orders(raw_orders: DataFrame, extra=()) -> DataFrame:
+    """Trimmed ids and status, the five parsed timestamps and the purchase date.
+
+    Columns named in ``extra`` are carried along unchanged, after the others.
+    """
+    extra = list(extra)
     parsed = with_parsed_timestamps(
         raw_orders,
         ORDER_TIMESTAMP_COLUMNS,
@@ -65,6 +75,7 @@ def clean_orders(raw_orders: DataFrame) -> DataFrame:
             trimmed("order_id").alias("order_id"),
             trimmed("customer_id").alias("customer_id"),
             trimmed("order_status").alias("order_status"),
+            *[F.col(c) for c in extra],
         ],
     )
     return parsed.select(
@@ -73,6 +84,7 @@ def clean_orders(raw_orders: DataFrame) -> DataFrame:
         F.col("order_purchase_timestamp").cast("date").alias("order_date"),
         "order_status",
         *ORDER_TIMESTAMP_COLUMNS,
+        *extra,
     )
 
 

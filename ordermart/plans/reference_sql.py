@@ -415,3 +415,20 @@ UNION ALL SELECT 'dim_date', (SELECT count(*) FROM dim_date)
 UNION ALL SELECT 'fact_orders', (SELECT count(*) FROM fact_orders)
 """),
 }
+
+# Jobs that maintain or store a table they also return: their result equals the
+# batch report of the same name.
+REFERENCE_SQL.update({
+    "stream_order_rollup": REFERENCE_SQL["order_revenue_rollup"],
+    "stream_fact_orders": REFERENCE_SQL["fact_orders"],
+    "stream_monthly_revenue": REFERENCE_SQL["monthly_revenue"],
+    "stream_revenue_by_status": REFERENCE_SQL["revenue_by_status"],
+    "incremental_fact_refresh": REFERENCE_SQL["fact_orders"],
+    "full_refresh_run": REFERENCE_SQL["quality_report"],
+    "ingest_raw_extracts": """
+SELECT 'raw_orders' AS table_name, (SELECT count(*) FROM raw_orders) AS row_count
+UNION ALL SELECT 'raw_order_items', (SELECT count(*) FROM raw_order_items)
+UNION ALL SELECT 'raw_customers', (SELECT count(*) FROM raw_customers)
+UNION ALL SELECT 'raw_products', (SELECT count(*) FROM raw_products)
+""",
+})
