@@ -2,12 +2,16 @@
 
 All joins are left outer equi-joins on one key: a fact row with no dimension row
 is kept once with NULL attributes, and a repeated dimension key repeats the fact
-row, as the star schema defines.  No side is forced into a broadcast.  The
-customer dimension grows with the orders, so it must stay a shuffle join at
-scale; the calendar holds one row per observed day, and Spark's adaptive
-execution turns its join into a broadcast after measuring the calendar's real
-size at run time, falling back to a sort-merge join if it ever grows past the
-broadcast threshold.
+row, as the star schema defines.
+
+The customer dimension grows with the orders, so it is never forced into a
+broadcast and stays a shuffle join at scale (adaptive execution splits a hot
+customer id across tasks).  The calendar holds one row per observed day: a few
+thousand rows however many orders there are.  Joining it by shuffling the fact
+on ``order_date`` would put every order of a day, and every undated order, into
+one task, so the calendar is broadcast instead, but only after its row count
+has been checked against ``CALENDAR_BROADCAST_MAX_ROWS``; a calendar beyond that
+bound falls back to an ordinary join.
 """
 
 from __future__ import annotations
@@ -18,6 +22,21 @@ from pyspark.sql import functions as F
 from ordermart.functions.cleaning import parse_amount, trimmed
 
 
+# About 550 years of days: far beyond any real calendar, small enough to ship.
+CALENDAR_BROADCAST_MAX_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    The check is one small job that stops counting past the bound; a larger
+    ``df`` is returned unmarked and joins the ordinary way.
+    """
+    if df.isStreaming:
+        return df
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
 def with_customers(fact: DataFrame, customers: DataFrame, cols=None) -> DataFrame:
     """Attach customer attributes through the order-level ``customer_id``."""
     cols = cols or ["customer_unique_id", "customer_state", "customer_city"]
@@ -28,7 +47,7 @@ def with_dates(fact: DataFrame, dates: DataFrame, cols=None) -> DataFrame:
     """Attach calendar attributes through ``order_date = date_key``."""
     cols = cols or ["year", "quarter", "month", "month_name", "day", "day_name", "day_of_week"]
     cal = dates.select(F.col("date_key").alias("order_date"), *cols)
-    return fact.join(cal, "order_date", "left")
+    return fact.join(broadcast_if_small(cal, CALENDAR_BROADCAST_MAX_ROWS), "order_date", "left")
 
 
 def orders_with_customers(fact: DataFrame, customers: DataFrame) -> DataFrame:
