@@ -23,6 +23,17 @@ from ordermart.functions.cleaning import (
 from ordermart.schemas import ORDER_TIMESTAMP_COLUMNS
 
 
+def preview(df: DataFrame, n: int = 100, order_by=None) -> DataFrame:
+    """The first ``n`` rows for a visual check, in ``order_by`` order when given.
+
+    Ordered previews plan as a per-partition top-n and one small merge.
+    """
+    if order_by:
+        cols = [order_by] if isinstance(order_by, str) else list(order_by)
+        return df.orderBy(*cols).limit(n)
+    return df.limit(n)
+
+
 def row_count(df: DataFrame, name: str = "row_count") -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias(name))
 

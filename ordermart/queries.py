@@ -96,7 +96,7 @@ def items_with_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def preview_calendar(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
-    return _Star(spark, folder).dates.orderBy("date_key").limit(n)
+    return quality.preview(_Star(spark, folder).dates, n, "date_key")
 
 
 # KPI reports ----------------------------------------------------------------

@@ -44,10 +44,30 @@ class Warehouse:
     def qualified(self, name: str) -> str:
         return f"`{self.namespace}`.`{_checked(name)}`"
 
-    def replace_table(self, df: DataFrame, name: str, partition_by=None, options=None) -> None:
-        """Full refresh: write ``df`` as the whole new content of table ``name``."""
+    def replace_table(
+        self,
+        df: DataFrame,
+        name: str,
+        partition_by=None,
+        sort_by=None,
+        bloom_filter_columns=None,
+        options=None,
+    ) -> None:
+        """Full refresh: write ``df`` as the whole new content of table ``name``.
+
+        ``partition_by`` splits the table into folders by those columns;
+        ``sort_by`` range-partitions and sorts the rows so each file covers a
+        narrow key range that Parquet statistics can skip; and
+        ``bloom_filter_columns`` adds Parquet bloom filters for point lookups.
+        None of them changes a row.
+        """
         self.create_namespace()
+        if sort_by:
+            keys = [*(partition_by or []), *sort_by]
+            df = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
         writer = df.write.mode("overwrite").format("parquet").option("path", self.table_path(name))
+        for c in bloom_filter_columns or []:
+            writer = writer.option(f"parquet.bloom.filter.enabled#{c}", "true")
         for k, v in (options or {}).items():
             writer = writer.option(k, v)
         if partition_by:
