@@ -352,3 +352,70 @@ def customer_personas(fact: DataFrame, customers: DataFrame, recent_days: int =
         F.datediff("last_order_date", "first_order_date").alias("tenure_days"),
         persona.alias("persona"),
     )
+
+
+def delivery_performance(fact: DataFrame, dates: DataFrame, status: str = DELIVERED) -> DataFrame:
+    """Delivery speed and lateness of delivered orders per purchase month.
+
+    Counts fact rows with the exact delivered status and both a purchase and a
+    customer delivery time.  ``avg_delivery_days`` is the mean number of
+    calendar days from purchase to delivery; a delivery is late when it lands
+    on a later day than the estimated delivery date.
+    """
+    delivered = fact.where(
+        (F.col("order_status") == F.lit(status))
+        & F.col("order_purchase_timestamp").isNotNull()
+        & F.col("order_delivered_customer_date").isNotNull()
+    ).select(
+        "order_id",
+        "order_date",
+        F.datediff(F.col("order_delivered_customer_date").cast("date"), F.col("order_date")).alias("days"),
+        (F.col("order_delivered_customer_date").cast("date")
+         > F.col("order_estimated_delivery_date").cast("date")).alias("late"),
+    )
+    joined = with_dates(delivered, dates, ["year", "month"])
+    per_order = joined.groupBy("year", "month", "order_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("days").alias("days"),
+        F.count_if(F.col("late")).alias("late"),
+    )
+    totals = per_order.groupBy("year", "month").agg(
+        F.count("order_id").alias("delivered_orders"),
+        F.sum("rows").alias("rows"),
+        F.sum("days").alias("days"),
+        F.sum("late").alias("late_deliveries"),
+    )
+    return totals.select(
+        "year",
+        "month",
+        "delivered_orders",
+        ratio("days", "rows", 2, num_scale=0).alias("avg_delivery_days"),
+        "late_deliveries",
+        ratio(F.col("late_deliveries") * F.lit(100), "rows", 2, num_scale=0).alias("late_share_pct"),
+    ).orderBy(F.asc_nulls_first("year"), F.asc_nulls_first("month"))
+
+
+def seller_revenue(raw_items: DataFrame) -> DataFrame:
+    """Items sold, distinct orders and product and freight revenue per seller.
+
+    Lines are first reduced per (seller, order), so a seller carrying a large
+    share of all lines is spread over many tasks by order id and combined
+    map-side before its single output row is formed.
+    """
+    items = raw_items.select(
+        trimmed("seller_id").alias("seller_id"),
+        trimmed("order_id").alias("order_id"),
+        parse_amount("price").alias("price"),
+        parse_amount("freight_value").alias("freight_value"),
+    )
+    per_order = items.groupBy("seller_id", "order_id").agg(
+        F.count(F.lit(1)).alias("items"),
+        F.sum("price").alias("price"),
+        F.sum("freight_value").alias("freight"),
+    )
+    return per_order.groupBy("seller_id").agg(
+        F.sum("items").alias("items_sold"),
+        F.count("order_id").alias("total_orders"),
+        F.sum("price").cast("decimal(20,2)").alias("product_revenue"),
+        F.sum("freight").cast("decimal(20,2)").alias("freight_revenue"),
+    ).orderBy(F.desc_nulls_last("product_revenue"), F.asc_nulls_first("seller_id"))

@@ -416,6 +416,25 @@ UNION ALL SELECT 'fact_orders', (SELECT count(*) FROM fact_orders)
 """),
 }
 
+REFERENCE_SQL["delivery_performance"] = _with(f"""
+SELECT d.year, d.month, count(DISTINCT f.order_id) AS delivered_orders,
+       {_ratio("sum(date_diff('day', f.order_date, CAST(f.order_delivered_customer_date AS DATE)))", 'count(*)', 2, num_scale=0)} AS avg_delivery_days,
+       count(*) FILTER (WHERE CAST(f.order_delivered_customer_date AS DATE) > CAST(f.order_estimated_delivery_date AS DATE)) AS late_deliveries,
+       {_ratio("count(*) FILTER (WHERE CAST(f.order_delivered_customer_date AS DATE) > CAST(f.order_estimated_delivery_date AS DATE)) * 100", 'count(*)', 2, num_scale=0)} AS late_share_pct
+FROM fact_orders f LEFT JOIN dim_date d ON f.order_date = d.date_key
+WHERE f.order_status = 'delivered' AND f.order_purchase_timestamp IS NOT NULL
+  AND f.order_delivered_customer_date IS NOT NULL
+GROUP BY d.year, d.month ORDER BY d.year ASC NULLS FIRST, d.month ASC NULLS FIRST
+""")
+REFERENCE_SQL["seller_revenue"] = f"""
+SELECT {_trim('seller_id')} AS seller_id, count(*) AS items_sold,
+       count(DISTINCT {_trim('order_id')}) AS total_orders,
+       CAST(sum({_amount('price')}) AS DECIMAL(20,2)) AS product_revenue,
+       CAST(sum({_amount('freight_value')}) AS DECIMAL(20,2)) AS freight_revenue
+FROM raw_order_items GROUP BY 1
+ORDER BY product_revenue DESC NULLS LAST, seller_id ASC NULLS FIRST
+"""
+
 # Jobs that maintain or store a table they also return: their result equals the
 # batch report of the same name.
 REFERENCE_SQL.update({

@@ -221,6 +221,15 @@ def approx_customers_by_state(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.approx_customers_by_state(s.fact, s.customers)
 
 
+def delivery_performance(spark: SparkSession, folder: str) -> DataFrame:
+    s = _Star(spark, folder)
+    return kpis.delivery_performance(s.fact, s.dates)
+
+
+def seller_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return kpis.seller_revenue(_Star(spark, folder).raw("raw_order_items"))
+
+
 # Quality checks -------------------------------------------------------------
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
