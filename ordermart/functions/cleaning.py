@@ -129,3 +129,26 @@ def fill_zero(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     """Replace NULL with 0 in the named columns, keeping each column's type."""
     types = dict(df.dtypes)
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(0).cast(types[c])) for c in cols})
+
+
+def blanks_to_null(df: DataFrame, cols: Iterable[str]) -> DataFrame:
+    """Trim the named columns and turn '' into NULL, in place."""
+    return df.withColumns({c: blank_to_null(c) for c in cols})
+
+
+def parse_decimals(df: DataFrame, cols: Iterable[str], precision: int = 10, scale: int = 2) -> DataFrame:
+    """Parse the named text columns in place as exact decimals (see ``parse_amount``)."""
+    return df.withColumns({c: parse_amount(c, f"decimal({precision},{scale})") for c in cols})
+
+
+def parse_counts(df: DataFrame, cols: Iterable[str]) -> DataFrame:
+    """Parse the named text columns in place as non-negative whole numbers."""
+    return df.withColumns({c: parse_count(c) for c in cols})
+
+
+def parse_timestamps(df: DataFrame, cols: Iterable[str]) -> DataFrame:
+    """Parse the named day-first text columns in place, keeping every other column."""
+    cols = list(cols)
+    others = [c for c in df.columns if c not in cols]
+    parsed = with_parsed_timestamps(df, cols, keep=others)
+    return parsed.select(*df.columns)

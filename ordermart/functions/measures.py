@@ -95,3 +95,9 @@ def spend_tier(monetary: str | Column, tiers=SPEND_TIERS, default: str = DEFAULT
     for bound, label in reversed(list(tiers)):
         expr = F.when(m >= F.lit(bound), F.lit(label)).otherwise(expr)
     return expr
+
+
+def label_by_threshold(df: DataFrame, col: str, tiers=SPEND_TIERS, default: str = DEFAULT_TIER,
+                       out: str = "customer_segment") -> DataFrame:
+    """Add ``out``: the first tier whose inclusive lower bound ``col`` meets, else ``default``."""
+    return df.withColumn(out, spend_tier(col, tiers, default))

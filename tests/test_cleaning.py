@@ -124,3 +124,28 @@ def test_ratio_is_exact_at_every_precision(spark):
             else:
                 exp = (r.num / D(r.n)).quantize(D(1).scaleb(-dp), rounding=ROUND_HALF_UP)
                 assert r[f"r{dp}"] == exp
+
+
+def test_table_level_parsers_keep_other_columns(spark):
+    from ordermart.functions.cleaning import blanks_to_null, parse_counts, parse_decimals, parse_timestamps
+
+    df = spark.createDataFrame(
+        [("a", " 19.995 ", "40", "5/3/2020 9:7", " x "), ("b", "1,5", "-1", "31/02/2020 00:00", "")],
+        "k string, amount string, qty string, at string, note string",
+    )
+    out = blanks_to_null(parse_timestamps(parse_counts(parse_decimals(df, ["amount"]), ["qty"]), ["at"]), ["note"])
+    assert out.columns == df.columns
+    rows = {r.k: r for r in out.collect()}
+    assert (rows["a"].amount, rows["a"].qty, rows["a"].at, rows["a"].note) == (
+        D("20.00"), 40, datetime(2020, 3, 5, 9, 7), "x")
+    assert (rows["b"].amount, rows["b"].qty, rows["b"].at, rows["b"].note) == (None, None, None, None)
+
+
+def test_label_by_threshold_with_other_bounds(spark):
+    from ordermart.functions.measures import label_by_threshold
+
+    df = spark.createDataFrame([(D("2000000.00"),), (D("1999999.99"),), (D("1000000.00"),), (D("5.00"),), (None,)],
+                               "monetary decimal(28,2)")
+    tiers = [(2_000_000, "High Value"), (1_000_000, "Medium Value")]
+    got = [r.customer_segment for r in label_by_threshold(df, "monetary", tiers).collect()]
+    assert got == ["High Value", "Medium Value", "Medium Value", "Low Value", "Low Value"]
