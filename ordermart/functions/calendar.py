@@ -23,12 +23,17 @@ CALENDAR_COLUMNS = [
 ]
 
 
+def _name(names: list[str], index: Column) -> Column:
+    # A NULL index must give NULL; the lookup is only made for a present index.
+    return F.when(index.isNotNull(), F.element_at(F.array(*[F.lit(n) for n in names]), index))
+
+
 def month_name(d: Column) -> Column:
-    return F.element_at(F.array(*[F.lit(n) for n in MONTH_NAMES]), F.month(d))
+    return _name(MONTH_NAMES, F.month(d))
 
 
 def day_name(d: Column) -> Column:
-    return F.element_at(F.array(*[F.lit(n) for n in DAY_NAMES]), F.dayofweek(d))
+    return _name(DAY_NAMES, F.dayofweek(d))
 
 
 def calendar_columns(d: Column) -> dict[str, Column]:

@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.functions.calendar import calendar_columns
 from ordermart.functions.cleaning import parse_amount, trimmed
 
 
@@ -43,9 +44,18 @@ def with_customers(fact: DataFrame, customers: DataFrame, cols=None) -> DataFram
     return fact.join(customers.select("customer_id", *cols), "customer_id", "left")
 
 
-def with_dates(fact: DataFrame, dates: DataFrame, cols=None) -> DataFrame:
-    """Attach calendar attributes through ``order_date = date_key``."""
+def with_dates(fact: DataFrame, dates: DataFrame | None, cols=None) -> DataFrame:
+    """Attach calendar attributes through ``order_date = date_key``.
+
+    ``dates=None`` means the calendar built from the same raw orders as the
+    fact.  That calendar has a row for every purchase date the fact holds and
+    its attributes are a function of the date, so they are computed in place:
+    the same rows as the join, with no join at all.
+    """
     cols = cols or ["year", "quarter", "month", "month_name", "day", "day_name", "day_of_week"]
+    if dates is None:
+        attrs = calendar_columns(F.col("order_date"))
+        return fact.withColumns({c: attrs[c] for c in cols})
     cal = dates.select(F.col("date_key").alias("order_date"), *cols)
     return fact.join(broadcast_if_small(cal, CALENDAR_BROADCAST_MAX_ROWS), "order_date", "left")
 

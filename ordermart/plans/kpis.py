@@ -6,6 +6,10 @@ that returns a DataFrame.  Revenue covers every order status unless a report
 says otherwise, orders without items count with revenue 0, and all averages are
 exact quotients rounded half away from zero (see ``functions.measures.ratio``).
 
+Reports by calendar attributes take the calendar dimension, or ``None`` for
+the calendar of the fact's own purchase dates, whose attributes are then
+computed from the date itself (see ``operators.joins.with_dates``).
+
 Two kinds of order count appear, as in the reports they reproduce:
 ``total_orders`` is a count of distinct order ids in the summaries, trends and
 customer reports, and a count of fact rows in the per-status reports.  They
@@ -129,7 +133,7 @@ def delivered_split(fact: DataFrame, status: str = DELIVERED, dp: int = 5) -> Da
     return _status_metrics(fact, group, dp)
 
 
-def monthly_revenue(fact: DataFrame, dates: DataFrame) -> DataFrame:
+def monthly_revenue(fact: DataFrame, dates: DataFrame | None) -> DataFrame:
     """Order metrics per calendar month; undated orders form the NULL month."""
     keys = ["year", "month", "month_name"]
     return order_metrics(with_dates(fact, dates, keys), keys).orderBy(
@@ -150,7 +154,7 @@ def revenue_by_state(fact: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def revenue_by_weekday(fact: DataFrame, dates: DataFrame) -> DataFrame:
+def revenue_by_weekday(fact: DataFrame, dates: DataFrame | None) -> DataFrame:
     """Order metrics per day of the week of purchase, highest revenue first."""
     joined = with_dates(fact, dates, ["day_name"])
     return order_metrics(joined, ["day_name"]).orderBy(
@@ -158,7 +162,7 @@ def revenue_by_weekday(fact: DataFrame, dates: DataFrame) -> DataFrame:
     )
 
 
-def monthly_state_revenue(fact: DataFrame, dates: DataFrame, customers: DataFrame) -> DataFrame:
+def monthly_state_revenue(fact: DataFrame, dates: DataFrame | None, customers: DataFrame) -> DataFrame:
     """Order metrics per calendar month and customer state."""
     joined = with_customers(with_dates(fact, dates, ["year", "month"]), customers, ["customer_state"])
     return order_metrics(joined, ["year", "month", "customer_state"]).orderBy(
@@ -284,7 +288,7 @@ def segment_counts(fact: DataFrame, customers: DataFrame, tiers=None) -> DataFra
     )
 
 
-def approx_monthly_orders(fact: DataFrame, dates: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_monthly_orders(fact: DataFrame, dates: DataFrame | None, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct orders per month (HyperLogLog++) beside exact revenue.
 
     The estimate needs one shuffle of fixed-size sketches instead of the order-id
@@ -354,7 +358,7 @@ def customer_personas(fact: DataFrame, customers: DataFrame, recent_days: int =
     )
 
 
-def delivery_performance(fact: DataFrame, dates: DataFrame, status: str = DELIVERED) -> DataFrame:
+def delivery_performance(fact: DataFrame, dates: DataFrame | None, status: str = DELIVERED) -> DataFrame:
     """Delivery speed and lateness of delivered orders per purchase month.
 
     Counts fact rows with the exact delivered status and both a purchase and a

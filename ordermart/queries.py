@@ -48,6 +48,11 @@ class _Star:
     def dates(self) -> DataFrame:
         return dimensions.dim_date(self.raw("raw_orders"))
 
+    # Reports over the fact take the calendar built from the same raw orders;
+    # ``None`` tells them to compute its attributes from the purchase date
+    # instead of joining (see ``operators.joins.with_dates``).
+    own_calendar = None
+
 
 # Warehouse tables -----------------------------------------------------------
 
@@ -87,7 +92,7 @@ def orders_with_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 def orders_with_dates(spark: SparkSession, folder: str) -> DataFrame:
     s = _Star(spark, folder)
-    return joins.orders_with_dates(s.fact, s.dates)
+    return joins.orders_with_dates(s.fact, s.own_calendar)
 
 
 def items_with_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,7 +144,7 @@ def aov_precision_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     s = _Star(spark, folder)
-    return kpis.monthly_revenue(s.fact, s.dates)
+    return kpis.monthly_revenue(s.fact, s.own_calendar)
 
 
 def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,12 +158,12 @@ def revenue_by_state(spark: SparkSession, folder: str) -> DataFrame:
 
 def revenue_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
     s = _Star(spark, folder)
-    return kpis.revenue_by_weekday(s.fact, s.dates)
+    return kpis.revenue_by_weekday(s.fact, s.own_calendar)
 
 
 def monthly_state_revenue(spark: SparkSession, folder: str) -> DataFrame:
     s = _Star(spark, folder)
-    return kpis.monthly_state_revenue(s.fact, s.dates, s.customers)
+    return kpis.monthly_state_revenue(s.fact, s.own_calendar, s.customers)
 
 
 def top_categories(spark: SparkSession, folder: str) -> DataFrame:
@@ -213,7 +218,7 @@ def customer_personas(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_monthly_orders(spark: SparkSession, folder: str) -> DataFrame:
     s = _Star(spark, folder)
-    return kpis.approx_monthly_orders(s.fact, s.dates)
+    return kpis.approx_monthly_orders(s.fact, s.own_calendar)
 
 
 def approx_customers_by_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -223,7 +228,7 @@ def approx_customers_by_state(spark: SparkSession, folder: str) -> DataFrame:
 
 def delivery_performance(spark: SparkSession, folder: str) -> DataFrame:
     s = _Star(spark, folder)
-    return kpis.delivery_performance(s.fact, s.dates)
+    return kpis.delivery_performance(s.fact, s.own_calendar)
 
 
 def seller_revenue(spark: SparkSession, folder: str) -> DataFrame:

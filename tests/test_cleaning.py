@@ -107,6 +107,10 @@ def test_calendar_names(spark):
     assert (got[0].month_name, got[0].day_name, got[0].day_of_week, got[0].quarter) == ("January", "Tuesday", 3, 1)
     assert (got[1].month_name, got[1].day_name, got[1].day_of_week) == ("March", "Sunday", 1)
     assert len(MONTH_NAMES) == 12 and len(DAY_NAMES) == 7
+    empty = spark.createDataFrame([(None,)], "d date").select(
+        *[c.alias(n) for n, c in calendar_columns(F.col("d")).items()]
+    ).first()
+    assert all(v is None for v in empty)
 
 
 def test_ratio_is_exact_at_every_precision(spark):
