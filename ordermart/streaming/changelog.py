@@ -26,11 +26,16 @@ from pyspark.sql.streaming import StreamingQuery
 BATCH_COLUMN = "batch_id"
 
 
-def batch_writer(path: str):
-    """A ``foreachBatch`` function that writes each batch into its own folder."""
+def batch_writer(path: str, prepare=None):
+    """A ``foreachBatch`` function that writes each batch into its own folder.
+
+    ``prepare``, when given, transforms the batch first (for example to sum it
+    per key).
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
+        out = prepare(batch) if prepare else batch
+        out.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
 
     return write
 
@@ -42,6 +47,7 @@ def start_log(
     output_mode: str = "append",
     available_now: bool = True,
     name: str | None = None,
+    prepare=None,
 ) -> StreamingQuery:
     """Start writing ``stream`` into a batch log under ``path``.
 
@@ -50,7 +56,7 @@ def start_log(
     """
     writer = (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(batch_writer(path))
+        .foreachBatch(batch_writer(path, prepare))
         .option("checkpointLocation", checkpoint)
     )
     if name:

@@ -13,9 +13,10 @@ landing in a folder).  Two queries maintain two tables under one store folder:
 * ``order_rows``: the cleaned order rows, appended as they arrive.  Repeats and
   re-extracted orders are kept, exactly as in the batch fact.
 
-The fact is then the order rows joined to the current rollup, and the monthly
-and per-status reports are the batch reports over that fact, so a late item
-changes its order's measures the next time the fact is read.  Both queries
+The fact is then the order rows joined to the current rollup, so a late item
+changes its order's measures the next time the fact is read.  The monthly and
+per-status reports can be read from that fact here, or maintained on their own
+as running deltas by ``streaming.reports.StreamedReports``.  Both queries
 record their progress in checkpoints under the store folder: a stopped query
 started again with the same store resumes after the last committed batch, and
 the batch logs make a retried batch replace its own output instead of adding
@@ -27,7 +28,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ordermart.operators.dimensions import calendar_for
 from ordermart.operators.facts import attach_rollup, clean_orders, order_revenue_rollup
 from ordermart.plans import kpis
 from ordermart.schemas import FACT_ORDERS, ORDER_ROLLUP, ORDER_ROWS
@@ -89,10 +89,11 @@ class OrderStreamStore:
         return fact.select(*FACT_ORDERS.fieldNames())
 
     def monthly_revenue(self) -> DataFrame:
-        fact = self.fact_orders()
-        return kpis.monthly_revenue(fact, calendar_for(fact.select("order_date")))
+        """Monthly revenue over the fact received so far (its own purchase calendar)."""
+        return kpis.monthly_revenue(self.fact_orders(), None)
 
     def revenue_by_status(self) -> DataFrame:
+        """Fact rows and revenue per order status over the fact received so far."""
         return kpis.revenue_by_status(self.fact_orders())
 
 

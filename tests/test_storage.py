@@ -145,3 +145,26 @@ def test_daily_refresh_equals_full_build_after_each_run(spark, odd):
     assert store.applied_days().select("batch_day").distinct().count() == (
         orders.select(day.alias("d")).union(items.select(day.alias("d"))).distinct().count()
     )
+
+
+def test_streamed_reports_are_maintained_as_deltas(spark, odd):
+    from ordermart.streaming.reports import StreamedReports
+
+    root = fresh(spark, "stream-reports")
+    items = spark.read.parquet(f"{odd}/raw_order_items.parquet")
+    orders = spark.read.parquet(f"{odd}/raw_orders.parquet")
+    cut = "2020-06-30"
+    reports = StreamedReports(spark, f"{root}/reports")
+    for first in (True, False):
+        _land(items, f"{root}/in/items", cut, first)
+        _land(orders, f"{root}/in/orders", cut, first)
+        run_until_caught_up(reports.start(raw_stream(spark, f"{root}/in/orders", orders.schema, 1),
+                                          raw_stream(spark, f"{root}/in/items", items.schema, 1)))
+        if first:
+            early = fact_orders(orders.where(F.to_date("extracted_at") <= F.lit(cut)),
+                                items.where(F.to_date("extracted_at") <= F.lit(cut)))
+            from ordermart.plans import kpis
+
+            assert same_rows(reports.revenue_by_status(), kpis.revenue_by_status(early))
+    assert same_rows(reports.monthly_revenue(), queries.monthly_revenue(spark, odd))
+    assert same_rows(reports.revenue_by_status(), queries.revenue_by_status(spark, odd))
