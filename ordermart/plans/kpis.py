@@ -423,3 +423,35 @@ def seller_revenue(raw_items: DataFrame) -> DataFrame:
         F.sum("price").cast("decimal(20,2)").alias("product_revenue"),
         F.sum("freight").cast("decimal(20,2)").alias("freight_revenue"),
     ).orderBy(F.desc_nulls_last("product_revenue"), F.asc_nulls_first("seller_id"))
+
+
+def cohort_retention(fact: DataFrame, customers: DataFrame) -> DataFrame:
+    """Share of each first-purchase cohort that buys again in each later month.
+
+    People are grouped by the month of their first dated purchase; for every
+    month since then, ``active_customers`` counts the people of the cohort with
+    at least one purchase in it.  Orders without a customer row or without a
+    date belong to no person or month and are left out.  Activity is reduced to
+    one row per (person, month) before anything else, so a person with a very
+    large share of the orders adds at most one row per month.
+    """
+    joined = with_customers(fact.select("customer_id", "order_date"), customers, ["customer_unique_id"])
+    active = (
+        joined.where(F.col("customer_unique_id").isNotNull() & F.col("order_date").isNotNull())
+        .select("customer_unique_id", F.trunc("order_date", "month").alias("activity_month"))
+        .distinct()
+    )
+    first = active.groupBy("customer_unique_id").agg(F.min("activity_month").alias("cohort_month"))
+    cohorts = active.join(first, "customer_unique_id").select(
+        "cohort_month",
+        F.months_between("activity_month", "cohort_month").cast("int").alias("months_since"),
+    )
+    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    counts = cohorts.groupBy("cohort_month", "months_since").agg(F.count(F.lit(1)).alias("active_customers"))
+    return counts.join(sizes, "cohort_month").select(
+        "cohort_month",
+        "months_since",
+        "active_customers",
+        "cohort_size",
+        ratio(F.col("active_customers") * F.lit(100), "cohort_size", 2, num_scale=0).alias("retention_pct"),
+    ).orderBy("cohort_month", "months_since")

@@ -435,6 +435,29 @@ FROM raw_order_items GROUP BY 1
 ORDER BY product_revenue DESC NULLS LAST, seller_id ASC NULLS FIRST
 """
 
+REFERENCE_SQL["cohort_retention"] = _with(f"""
+SELECT a.cohort_month, a.months_since, a.active_customers, s.cohort_size,
+       {_ratio('a.active_customers * 100', 's.cohort_size', 2, num_scale=0)} AS retention_pct
+FROM (
+    SELECT c.cohort_month,
+           CAST(date_diff('month', c.cohort_month, m.activity_month) AS INTEGER) AS months_since,
+           count(*) AS active_customers
+    FROM (SELECT DISTINCT customer_unique_id, CAST(date_trunc('month', order_date) AS DATE) AS activity_month
+          FROM fact_people WHERE customer_unique_id IS NOT NULL AND order_date IS NOT NULL) m
+    JOIN (SELECT customer_unique_id, min(CAST(date_trunc('month', order_date) AS DATE)) AS cohort_month
+          FROM fact_people WHERE customer_unique_id IS NOT NULL AND order_date IS NOT NULL
+          GROUP BY customer_unique_id) c
+      ON m.customer_unique_id = c.customer_unique_id
+    GROUP BY 1, 2
+) a
+JOIN (SELECT cohort_month, count(*) AS cohort_size FROM (
+        SELECT customer_unique_id, min(CAST(date_trunc('month', order_date) AS DATE)) AS cohort_month
+        FROM fact_people WHERE customer_unique_id IS NOT NULL AND order_date IS NOT NULL
+        GROUP BY customer_unique_id) GROUP BY cohort_month) s
+  ON a.cohort_month = s.cohort_month
+ORDER BY a.cohort_month, a.months_since
+""")
+
 # Jobs that maintain or store a table they also return: their result equals the
 # batch report of the same name.
 REFERENCE_SQL.update({

@@ -11,12 +11,10 @@ write them under a fresh folder inside the session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ordermart.operators import dimensions, facts, joins
 from ordermart.plans import kpis, quality
 from ordermart.plans import warehouse as wh
-from ordermart.schemas import FACT_ORDERS
 from ordermart.session import run_folder
 from ordermart.sources import layout
 from ordermart.sources.tables import read_parquet_table, read_raw_tables
@@ -274,6 +272,12 @@ def seller_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.seller_revenue(_Star(spark, folder).raw("raw_order_items"))
 
 
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """People of each first-purchase month cohort active in each later month, with the share."""
+    s = _Star(spark, folder)
+    return kpis.cohort_retention(s.fact, s.customers)
+
+
 # Quality checks -------------------------------------------------------------
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -385,9 +389,3 @@ def kpi_analysis_run(spark: SparkSession, folder: str) -> DataFrame:
     wh.build_warehouse(target.tables(list(raw)), target).collect()
     return wh.kpi_analysis_run(target, "order_reports")
 
-
-FACT_COLUMNS = FACT_ORDERS.fieldNames()
-
-
-def fact_columns(df: DataFrame) -> DataFrame:
-    return df.select(*[F.col(c) for c in FACT_COLUMNS])
