@@ -10,7 +10,8 @@ item updates its order without rewriting history:
   arrived, the item count and revenue sums of every item received up to and
   including that day (running totals);
 * ``batches``: the ledger of applied days, written after the data;
-* ``fact``: the fact after the latest applied day, materialized for readers.
+* ``fact``: the fact after the latest applied day, materialized for readers and
+  split by purchase month; a run rewrites only the months it changed.
 
 The fact after day *d* is the order rows that arrived by *d*, each joined to the
 latest running totals of its order id up to *d* and zero-filled, exactly as the
@@ -31,11 +32,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ordermart.functions.cleaning import trimmed
 from ordermart.operators.facts import attach_rollup, clean_orders, parsed_items, rollup_items
+from ordermart.operators.joins import broadcast_if_small
 from ordermart.schemas import FACT_ORDERS, ORDER_ROLLUP
 
 DAY = "batch_day"
 RUN = "applied_after"
+MONTH = "purchase_month"
+# Bound on the distinct purchase months a run may rewrite (10,000 years).
+MAX_MONTHS = 120_000
 MEASURES = ["total_items", "product_revenue", "freight_revenue", "total_revenue"]
 _MISSING = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
@@ -88,7 +94,12 @@ class IncrementalFactStore:
             return self.fact()
         self._write_run(clean_orders(orders, extra=[DAY]), "order_rows", last)
         self._write_run(self._running_totals(items, last), "order_measures", last)
-        self._materialize(upto)
+        touched = (
+            orders.select(trimmed("order_id").alias("order_id"))
+            .unionByName(items.select(trimmed("order_id").alias("order_id")))
+            .distinct()
+        )
+        self._materialize(upto, touched if last is not None else None)
         # The ledger is the commit: one file per run, appended after the data.
         days.withColumn("applied_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(
             self._p("batches")
@@ -116,10 +127,25 @@ class IncrementalFactStore:
         )
         return running.where(~F.col("_carried")).drop("_carried")
 
-    def _materialize(self, upto) -> None:
-        # Partitions past ``upto`` can only be leftovers of a stopped run; they are
-        # not part of this fact and are replaced when their day is applied.
-        self.fact_as_of(upto).write.mode("overwrite").parquet(self._p("fact"))
+    def _materialize(self, upto, touched: DataFrame | None) -> None:
+        """Rewrite the fact's purchase months that hold an order touched by this run.
+
+        Rows stored for days past ``upto`` can only be leftovers of a stopped
+        run; they are not part of this fact and are replaced when their day is
+        applied.  With ``touched=None`` (the first run) every month is written.
+        """
+        fact = self.fact_as_of(upto).withColumn(MONTH, F.trunc("order_date", "month"))
+        if touched is not None:
+            months = fact.join(touched, "order_id", "left_semi").select(MONTH).distinct()
+            # One row per month: broadcast it (after checking) rather than shuffle the fact by month.
+            months = broadcast_if_small(months, MAX_MONTHS)
+            fact = fact.join(months, fact[MONTH].eqNullSafe(months[MONTH]), "left_semi")
+        (
+            fact.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(MONTH)
+            .parquet(self._p("fact"))
+        )
 
     def fact_as_of(self, day=None) -> DataFrame:
         """The fact after the batch of ``day``; after every stored day when None."""
