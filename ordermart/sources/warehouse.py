@@ -51,6 +51,7 @@ class Warehouse:
         partition_by=None,
         sort_by=None,
         bloom_filter_columns=None,
+        bucket_by: tuple[int, list[str]] | None = None,
         options=None,
     ) -> None:
         """Full refresh: write ``df`` as the whole new content of table ``name``.
@@ -58,11 +59,14 @@ class Warehouse:
         ``partition_by`` splits the table into folders by those columns;
         ``sort_by`` range-partitions and sorts the rows so each file covers a
         narrow key range that Parquet statistics can skip; and
-        ``bloom_filter_columns`` adds Parquet bloom filters for point lookups.
+        ``bloom_filter_columns`` adds Parquet bloom filters for point lookups; and
+        ``bucket_by=(n, cols)`` hashes rows into ``n`` buckets so that joins on
+        ``cols`` between tables bucketed the same way, read through the catalog,
+        need no shuffle (rows are then sorted within buckets by ``sort_by``).
         None of them changes a row.
         """
         self.create_namespace()
-        if sort_by:
+        if sort_by and not bucket_by:
             keys = [*(partition_by or []), *sort_by]
             df = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
         writer = df.write.mode("overwrite").format("parquet").option("path", self.table_path(name))
@@ -72,6 +76,11 @@ class Warehouse:
             writer = writer.option(k, v)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
+        if bucket_by:
+            n, cols = bucket_by
+            writer = writer.bucketBy(n, *cols)
+            if sort_by:
+                writer = writer.sortBy(*sort_by)
         writer.saveAsTable(self.qualified(name))
 
     def table(self, name: str) -> DataFrame:

@@ -246,3 +246,23 @@ def test_empty_tables(spark):
     assert kpis.monthly_revenue(s.fact, s.dates).count() == 0
     assert tuple(kpis.repeat_customer_rate(s.fact, s.customers).first()) == (0, 0, None)
     assert tuple(quality.product_null_profile(s.products).first()) == (0, 0, 0, 0, 0, 0)
+
+
+def test_repeated_product_multiplies_category_items(spark):
+    s = Star(spark, products=PRODUCTS + [PRODUCTS[0]])
+    assert rows(quality.duplicate_keys(s.products, "product_id"), "product_id", "row_count") == [("p1", 2)]
+    top = [tuple(r) for r in kpis.top_categories(s.raw_items, s.products).collect()]
+    assert top[0] == ("toys", 6, D("1814.00"))
+
+
+def test_bucketed_layout_changes_no_row(spark, star, tmp_path):
+    from ordermart.sources.warehouse import Warehouse
+
+    wh = Warehouse(spark, str(tmp_path), "bucketed")
+    wh.replace_table(star.fact, "fact_orders", bucket_by=(4, ["customer_id"]), sort_by=["customer_id"],
+                     bloom_filter_columns=["order_id"])
+    wh.replace_table(star.customers, "dim_customers", bucket_by=(4, ["customer_id"]))
+    stored = spark.table(wh.qualified("fact_orders"))
+    assert sorted(map(repr, stored.collect())) == sorted(map(repr, star.fact.collect()))
+    joined = stored.join(spark.table(wh.qualified("dim_customers")), "customer_id", "left")
+    assert joined.count() == kpis.with_customers(star.fact, star.customers).count()
