@@ -1,11 +1,12 @@
-"""Reference SQL (DuckDB dialect) that states what each report returns.
+"""Plain SQL (DuckDB dialect) stating what each job in ``queries`` returns.
 
 The statements read the raw tables, registered as views under their own names
 (``raw_orders``, ``raw_order_items``, ``raw_customers``, ``raw_products``), and
-spell out the same cleaning rules and measures in plain SQL: a second, naive
-formulation (direct distinct counts, joins without pre-aggregation) to test the
-Spark jobs against.  Averages use whole-number arithmetic so their rounding is
-exact in both engines.
+spell out the same cleaning rules and measures a second, naive way (direct
+distinct counts, joins without pre-aggregation), so the tests can run both and
+compare.  Averages use whole-number arithmetic so their rounding is exact in
+both engines.  Each job's statement is a constant named after the job;
+``JOB_SQL`` indexes them by job name.
 """
 
 from __future__ import annotations
@@ -215,22 +216,28 @@ def _blank_profile() -> str:
             )
     return "\nUNION ALL\n".join(parts)
 
+FACT_ORDERS_SQL = _with(f"SELECT {_FACT_COLS} FROM fact_orders")
 
-REFERENCE_SQL: dict[str, str] = {
-    "fact_orders": _with(f"SELECT {_FACT_COLS} FROM fact_orders"),
-    "write_fact_with_layout": _with(f"SELECT {_FACT_COLS} FROM fact_orders"),
-    "dim_customers": _with("SELECT * FROM dim_customers"),
-    "dim_products": _with("SELECT * FROM dim_products"),
-    "dim_date": _with("SELECT * FROM dim_date"),
-    "preview_calendar": _with("SELECT * FROM dim_date ORDER BY date_key LIMIT 100"),
-    "order_revenue_rollup": _with(f"SELECT order_id, total_items, {_ROLLUP_TYPES} FROM order_rollup"),
-    "order_revenue_rollup_untrimmed": _with(f"""
+WRITE_FACT_WITH_LAYOUT_SQL = _with(f"SELECT {_FACT_COLS} FROM fact_orders")
+
+DIM_CUSTOMERS_SQL = _with("SELECT * FROM dim_customers")
+
+DIM_PRODUCTS_SQL = _with("SELECT * FROM dim_products")
+
+DIM_DATE_SQL = _with("SELECT * FROM dim_date")
+
+PREVIEW_CALENDAR_SQL = _with("SELECT * FROM dim_date ORDER BY date_key LIMIT 100")
+
+ORDER_REVENUE_ROLLUP_SQL = _with(f"SELECT order_id, total_items, {_ROLLUP_TYPES} FROM order_rollup")
+
+ORDER_REVENUE_ROLLUP_UNTRIMMED_SQL = _with(f"""
 SELECT order_id, total_items, {_ROLLUP_TYPES} FROM (
     SELECT stored_order_id AS order_id, count(*) AS total_items, sum(price) AS product_revenue,
            sum(freight_value) AS freight_revenue, sum(price + freight_value) AS total_revenue
     FROM items_parsed GROUP BY stored_order_id)
-"""),
-    "fact_order_items": _with(f"""
+""")
+
+FACT_ORDER_ITEMS_SQL = _with(f"""
 SELECT {_trim('i.order_id')} AS order_id, {_trim('i.order_item_id')} AS order_item_id,
        {_trim('i.product_id')} AS product_id, {_trim('i.seller_id')} AS seller_id,
        {_ts('i.shipping_limit_date')} AS shipping_limit_date,
@@ -239,45 +246,57 @@ SELECT {_trim('i.order_id')} AS order_id, {_trim('i.order_item_id')} AS order_it
        (SELECT min(CAST(o.order_purchase_timestamp AS DATE)) FROM orders_clean o
          WHERE o.order_id = {_trim('i.order_id')}) AS order_date
 FROM raw_order_items i
-"""),
-    "orders_with_customers": _with(
+""")
+
+ORDERS_WITH_CUSTOMERS_SQL = _with(
         "SELECT order_id, order_date, total_revenue, customer_unique_id, customer_city, customer_state "
         "FROM fact_people"
-    ),
-    "orders_with_dates": _with("""
+    )
+
+ORDERS_WITH_DATES_SQL = _with("""
 SELECT f.order_id, f.order_date, d.year, d.month, d.month_name, d.day_name, f.total_revenue
 FROM fact_orders f LEFT JOIN dim_date d ON f.order_date = d.date_key
-"""),
-    "items_with_products": _with(f"""
+""")
+
+ITEMS_WITH_PRODUCTS_SQL = _with(f"""
 SELECT i.order_id, i.product_id, i.price, p.product_category_name
 FROM (SELECT {_trim('order_id')} AS order_id, {_trim('product_id')} AS product_id,
              {_amount('price')} AS price FROM raw_order_items) i
 LEFT JOIN dim_products p ON i.product_id = p.product_id
-"""),
-    "business_summary": _with(
+""")
+
+BUSINESS_SUMMARY_SQL = _with(
         f"SELECT total_orders, total_revenue, aov, first_order_date, last_order_date FROM ({_PER_ORDER_SUMMARY})"
-    ),
-    "executive_summary": _with(_PER_ORDER_SUMMARY),
-    "revenue_totals": _with("""
+    )
+
+EXECUTIVE_SUMMARY_SQL = _with(_PER_ORDER_SUMMARY)
+
+REVENUE_TOTALS_SQL = _with("""
 SELECT CAST(sum(product_revenue) AS DECIMAL(28,2)) AS total_product_revenue,
        CAST(sum(freight_revenue) AS DECIMAL(28,2)) AS total_freight_revenue,
        CAST(sum(total_revenue) AS DECIMAL(28,2)) AS total_revenue
 FROM fact_orders
-"""),
-    "average_order_value": _with(
+""")
+
+AVERAGE_ORDER_VALUE_SQL = _with(
         f"SELECT {_ratio('sum(total_revenue)', 'count(DISTINCT order_id)', 5)} AS aov FROM fact_orders"
-    ),
-    "delivered_aov": _with(
+    )
+
+DELIVERED_AOV_SQL = _with(
         f"SELECT {_ratio('sum(total_revenue)', 'count(DISTINCT order_id)', 5)} AS delivered_aov "
         "FROM fact_orders WHERE order_status = 'delivered'"
-    ),
-    "revenue_by_status": _status_metrics("order_status", "order_status", 5),
-    "aov_by_status": _status_metrics("order_status", "order_status", 8, with_revenue=False),
-    "delivered_split": _status_metrics(
+    )
+
+REVENUE_BY_STATUS_SQL = _status_metrics("order_status", "order_status", 5)
+
+AOV_BY_STATUS_SQL = _status_metrics("order_status", "order_status", 8, with_revenue=False)
+
+DELIVERED_SPLIT_SQL = _status_metrics(
         "CASE WHEN order_status = 'delivered' THEN 'delivered' ELSE 'not_delivered' END",
         "status_group", 5,
-    ),
-    "aov_precision_check": _with(f"""
+    )
+
+AOV_PRECISION_CHECK_SQL = _with(f"""
 SELECT {', '.join(f"{_ratio('r', 'n', dp)} AS aov_{dp}" for dp in (2, 5, 8))},
        {', '.join(f"{_ratio('dr', 'dn', dp)} AS delivered_aov_{dp}" for dp in (2, 5, 8))},
        {_ratio('dn * 100', 'n', 2, num_scale=0)} AS delivered_share_pct
@@ -285,60 +304,75 @@ FROM (SELECT sum(total_revenue) AS r, count(DISTINCT order_id) AS n,
              sum(total_revenue) FILTER (WHERE order_status = 'delivered') AS dr,
              count(DISTINCT order_id) FILTER (WHERE order_status = 'delivered') AS dn
       FROM fact_orders)
-"""),
-    "monthly_revenue": _order_metrics(
+""")
+
+MONTHLY_REVENUE_SQL = _order_metrics(
         "(SELECT f.*, d.year, d.month, d.month_name FROM fact_orders f LEFT JOIN dim_date d ON f.order_date = d.date_key)",
         ["year", "month", "month_name"],
         "year ASC NULLS FIRST, month ASC NULLS FIRST",
-    ),
-    "daily_revenue": _order_metrics("fact_orders", ["order_date"], "order_date ASC NULLS FIRST"),
-    "revenue_by_state": _order_metrics(
+    )
+
+DAILY_REVENUE_SQL = _order_metrics("fact_orders", ["order_date"], "order_date ASC NULLS FIRST")
+
+REVENUE_BY_STATE_SQL = _order_metrics(
         "fact_people", ["customer_state"], "total_revenue DESC, customer_state ASC NULLS FIRST"
-    ),
-    "revenue_by_weekday": _order_metrics(
+    )
+
+REVENUE_BY_WEEKDAY_SQL = _order_metrics(
         "(SELECT f.*, d.day_name FROM fact_orders f LEFT JOIN dim_date d ON f.order_date = d.date_key)",
         ["day_name"],
         "total_revenue DESC, day_name ASC NULLS FIRST",
-    ),
-    "monthly_state_revenue": _order_metrics(
+    )
+
+MONTHLY_STATE_REVENUE_SQL = _order_metrics(
         "(SELECT f.*, d.year, d.month FROM fact_people f LEFT JOIN dim_date d ON f.order_date = d.date_key)",
         ["year", "month", "customer_state"],
         "year ASC NULLS FIRST, month ASC NULLS FIRST, customer_state ASC NULLS FIRST",
-    ),
-    "top_categories": _with(_CATEGORY + " LIMIT 20"),
-    "category_revenue_all": _with(_CATEGORY),
-    "top_customers": _with(f"""
+    )
+
+TOP_CATEGORIES_SQL = _with(_CATEGORY + " LIMIT 20")
+
+CATEGORY_REVENUE_ALL_SQL = _with(_CATEGORY)
+
+TOP_CUSTOMERS_SQL = _with(f"""
 SELECT customer_unique_id, frequency AS total_orders, total_revenue,
        {_ratio('total_revenue', 'joined_rows', 2)} AS avg_order_value
 FROM people ORDER BY total_revenue DESC, customer_unique_id ASC NULLS FIRST LIMIT 20
-"""),
-    "repeat_customer_rate": _with(f"""
+""")
+
+REPEAT_CUSTOMER_RATE_SQL = _with(f"""
 SELECT count(*) AS total_customers, count(*) FILTER (WHERE frequency > 1) AS repeat_customers,
        {_ratio('count(*) FILTER (WHERE frequency > 1) * 100', 'count(*)', 2, num_scale=0)} AS repeat_customer_rate_pct
 FROM people
-"""),
-    "customer_retention": _with("""
+""")
+
+CUSTOMER_RETENTION_SQL = _with("""
 SELECT CASE WHEN frequency = 1 THEN 'One-time Customer' ELSE 'Repeat Customer' END AS customer_type,
        count(*) AS total_customers
 FROM people GROUP BY 1
-"""),
-    "customer_rfm": _with("""
+""")
+
+CUSTOMER_RFM_SQL = _with("""
 SELECT customer_unique_id, last_order_date, recency_days, frequency, monetary
 FROM people ORDER BY monetary DESC, customer_unique_id ASC NULLS FIRST LIMIT 20
-"""),
-    "customer_segments": _with("""
+""")
+
+CUSTOMER_SEGMENTS_SQL = _with("""
 SELECT customer_unique_id, recency_days, frequency, monetary, customer_segment
 FROM people_tiers ORDER BY monetary DESC, customer_unique_id ASC NULLS FIRST LIMIT 50
-"""),
-    "customer_rfm_all": _with("""
+""")
+
+CUSTOMER_RFM_ALL_SQL = _with("""
 SELECT customer_unique_id, last_order_date, recency_days, frequency, monetary, customer_segment
 FROM people_tiers
-"""),
-    "segment_counts": _with("""
+""")
+
+SEGMENT_COUNTS_SQL = _with("""
 SELECT customer_segment, count(*) AS total_customers, CAST(sum(monetary) AS DECIMAL(38,2)) AS total_monetary
 FROM people_tiers GROUP BY customer_segment
-"""),
-    "quality_report": _with("""
+""")
+
+QUALITY_REPORT_SQL = _with("""
 SELECT 'duplicate_order_ids' AS "check",
        (SELECT count(*) FROM (SELECT order_id FROM fact_orders WHERE order_id IS NOT NULL
                                GROUP BY order_id HAVING count(*) > 1)) AS violations
@@ -352,24 +386,29 @@ UNION ALL
 SELECT 'negative_revenue', (SELECT count(*) FROM fact_orders WHERE total_revenue < 0)
 UNION ALL
 SELECT 'missing_order_dates', (SELECT count(*) FROM fact_orders WHERE order_date IS NULL)
-"""),
-    "reconcile_counts": _with(
+""")
+
+RECONCILE_COUNTS_SQL = _with(
         "SELECT (SELECT count(*) FROM raw_orders) AS raw_orders_count, "
         "(SELECT count(*) FROM fact_orders) AS fact_orders_count"
-    ),
-    "duplicate_order_ids": _with(
+    )
+
+DUPLICATE_ORDER_IDS_SQL = _with(
         "SELECT order_id, count(*) AS row_count FROM fact_orders WHERE order_id IS NOT NULL "
         "GROUP BY order_id HAVING count(*) > 1"
-    ),
-    "duplicate_customer_ids": _with(
+    )
+
+DUPLICATE_CUSTOMER_IDS_SQL = _with(
         "SELECT customer_id, count(*) AS row_count FROM dim_customers WHERE customer_id IS NOT NULL "
         "GROUP BY customer_id HAVING count(*) > 1"
-    ),
-    "duplicate_product_ids": _with(
+    )
+
+DUPLICATE_PRODUCT_IDS_SQL = _with(
         "SELECT product_id, count(*) AS row_count FROM dim_products WHERE product_id IS NOT NULL "
         "GROUP BY product_id HAVING count(*) > 1"
-    ),
-    "product_null_profile": _with("""
+    )
+
+PRODUCT_NULL_PROFILE_SQL = _with("""
 SELECT count(*) AS total_products,
        count(*) FILTER (WHERE product_category_name IS NULL) AS null_category,
        count(*) FILTER (WHERE product_weight_g IS NULL) AS null_weight,
@@ -377,46 +416,56 @@ SELECT count(*) AS total_products,
        count(*) FILTER (WHERE product_height_cm IS NULL) AS null_height,
        count(*) FILTER (WHERE product_width_cm IS NULL) AS null_width
 FROM dim_products
-"""),
-    "date_coverage": _with("SELECT min(date_key) AS first_date, max(date_key) AS last_date FROM dim_date"),
-    "negative_revenue_orders": _with(f"SELECT {_FACT_COLS} FROM fact_orders WHERE total_revenue < 0"),
-    "missing_order_dates": _with(
+""")
+
+DATE_COVERAGE_SQL = _with("SELECT min(date_key) AS first_date, max(date_key) AS last_date FROM dim_date")
+
+NEGATIVE_REVENUE_ORDERS_SQL = _with(f"SELECT {_FACT_COLS} FROM fact_orders WHERE total_revenue < 0")
+
+MISSING_ORDER_DATES_SQL = _with(
         "SELECT count(*) FILTER (WHERE order_date IS NULL) AS missing_order_dates FROM fact_orders"
-    ),
-    "missing_customer_joins": _with("""
+    )
+
+MISSING_CUSTOMER_JOINS_SQL = _with("""
 SELECT count(*) AS missing_customer_joins FROM fact_orders f
 WHERE NOT EXISTS (SELECT 1 FROM dim_customers c WHERE c.customer_id = f.customer_id)
-"""),
-    "missing_date_joins": _with("""
+""")
+
+MISSING_DATE_JOINS_SQL = _with("""
 SELECT count(*) AS missing_date_joins FROM fact_orders f
 WHERE NOT EXISTS (SELECT 1 FROM dim_date d WHERE d.date_key = f.order_date)
-"""),
-    "raw_blank_profile": _blank_profile(),
-    "bad_timestamp_rows": _bad_rows("raw_orders", TIMESTAMP_COLUMNS, f"{_trim('order_id')} AS order_id", _ts),
-    "bad_amount_rows": _bad_rows(
+""")
+
+RAW_BLANK_PROFILE_SQL = _blank_profile()
+
+BAD_TIMESTAMP_ROWS_SQL = _bad_rows("raw_orders", TIMESTAMP_COLUMNS, f"{_trim('order_id')} AS order_id", _ts)
+
+BAD_AMOUNT_ROWS_SQL = _bad_rows(
         "raw_order_items", ["price", "freight_value"],
         f"{_trim('order_id')} AS order_id, {_trim('order_item_id')} AS order_item_id", _amount,
-    ),
-    "unknown_product_items": f"""
+    )
+
+UNKNOWN_PRODUCT_ITEMS_SQL = f"""
 SELECT {_trim('order_id')} AS order_id, {_trim('order_item_id')} AS order_item_id, {_trim('product_id')} AS product_id
 FROM raw_order_items i
 WHERE NOT EXISTS (SELECT 1 FROM raw_products p WHERE {_trim('p.product_id')} = {_trim('i.product_id')})
-""",
-    "items_without_orders": f"""
+"""
+
+ITEMS_WITHOUT_ORDERS_SQL = f"""
 SELECT {_trim('order_id')} AS order_id, {_trim('order_item_id')} AS order_item_id,
        {_trim('product_id')} AS product_id, {_amount('price')} AS price
 FROM raw_order_items i
 WHERE NOT EXISTS (SELECT 1 FROM raw_orders o WHERE {_trim('o.order_id')} = {_trim('i.order_id')})
-""",
-    "build_warehouse": _with("""
+"""
+
+BUILD_WAREHOUSE_SQL = _with("""
 SELECT 'dim_customers' AS table_name, (SELECT count(*) FROM dim_customers) AS row_count
 UNION ALL SELECT 'dim_products', (SELECT count(*) FROM dim_products)
 UNION ALL SELECT 'dim_date', (SELECT count(*) FROM dim_date)
 UNION ALL SELECT 'fact_orders', (SELECT count(*) FROM fact_orders)
-"""),
-}
+""")
 
-REFERENCE_SQL["delivery_performance"] = _with(f"""
+DELIVERY_PERFORMANCE_SQL = _with(f"""
 SELECT d.year, d.month, count(DISTINCT f.order_id) AS delivered_orders,
        {_ratio("sum(date_diff('day', f.order_date, CAST(f.order_delivered_customer_date AS DATE)))", 'count(*)', 2, num_scale=0)} AS avg_delivery_days,
        count(*) FILTER (WHERE CAST(f.order_delivered_customer_date AS DATE) > CAST(f.order_estimated_delivery_date AS DATE)) AS late_deliveries,
@@ -426,7 +475,8 @@ WHERE f.order_status = 'delivered' AND f.order_purchase_timestamp IS NOT NULL
   AND f.order_delivered_customer_date IS NOT NULL
 GROUP BY d.year, d.month ORDER BY d.year ASC NULLS FIRST, d.month ASC NULLS FIRST
 """)
-REFERENCE_SQL["seller_revenue"] = f"""
+
+SELLER_REVENUE_SQL = f"""
 SELECT {_trim('seller_id')} AS seller_id, count(*) AS items_sold,
        count(DISTINCT {_trim('order_id')}) AS total_orders,
        CAST(sum({_amount('price')}) AS DECIMAL(20,2)) AS product_revenue,
@@ -435,7 +485,7 @@ FROM raw_order_items GROUP BY 1
 ORDER BY product_revenue DESC NULLS LAST, seller_id ASC NULLS FIRST
 """
 
-REFERENCE_SQL["cohort_retention"] = _with(f"""
+COHORT_RETENTION_SQL = _with(f"""
 SELECT a.cohort_month, a.months_since, a.active_customers, s.cohort_size,
        {_ratio('a.active_customers * 100', 's.cohort_size', 2, num_scale=0)} AS retention_pct
 FROM (
@@ -458,19 +508,84 @@ JOIN (SELECT cohort_month, count(*) AS cohort_size FROM (
 ORDER BY a.cohort_month, a.months_since
 """)
 
-# Jobs that maintain or store a table they also return: their result equals the
-# batch report of the same name.
-REFERENCE_SQL.update({
-    "stream_order_rollup": REFERENCE_SQL["order_revenue_rollup"],
-    "stream_fact_orders": REFERENCE_SQL["fact_orders"],
-    "stream_monthly_revenue": REFERENCE_SQL["monthly_revenue"],
-    "stream_revenue_by_status": REFERENCE_SQL["revenue_by_status"],
-    "incremental_fact_refresh": REFERENCE_SQL["fact_orders"],
-    "full_refresh_run": REFERENCE_SQL["quality_report"],
-    "ingest_raw_extracts": """
+INGEST_RAW_EXTRACTS_SQL = """
 SELECT 'raw_orders' AS table_name, (SELECT count(*) FROM raw_orders) AS row_count
 UNION ALL SELECT 'raw_order_items', (SELECT count(*) FROM raw_order_items)
 UNION ALL SELECT 'raw_customers', (SELECT count(*) FROM raw_customers)
 UNION ALL SELECT 'raw_products', (SELECT count(*) FROM raw_products)
-""",
-})
+"""
+
+# Jobs that maintain or store a table they also return: their result equals the
+# batch job of the same name.
+STREAM_ORDER_ROLLUP_SQL = ORDER_REVENUE_ROLLUP_SQL
+STREAM_FACT_ORDERS_SQL = FACT_ORDERS_SQL
+STREAM_MONTHLY_REVENUE_SQL = MONTHLY_REVENUE_SQL
+STREAM_REVENUE_BY_STATUS_SQL = REVENUE_BY_STATUS_SQL
+INCREMENTAL_FACT_REFRESH_SQL = FACT_ORDERS_SQL
+FULL_REFRESH_RUN_SQL = QUALITY_REPORT_SQL
+
+
+JOB_SQL: dict[str, str] = {
+    "fact_orders": FACT_ORDERS_SQL,
+    "write_fact_with_layout": WRITE_FACT_WITH_LAYOUT_SQL,
+    "dim_customers": DIM_CUSTOMERS_SQL,
+    "dim_products": DIM_PRODUCTS_SQL,
+    "dim_date": DIM_DATE_SQL,
+    "preview_calendar": PREVIEW_CALENDAR_SQL,
+    "order_revenue_rollup": ORDER_REVENUE_ROLLUP_SQL,
+    "order_revenue_rollup_untrimmed": ORDER_REVENUE_ROLLUP_UNTRIMMED_SQL,
+    "fact_order_items": FACT_ORDER_ITEMS_SQL,
+    "orders_with_customers": ORDERS_WITH_CUSTOMERS_SQL,
+    "orders_with_dates": ORDERS_WITH_DATES_SQL,
+    "items_with_products": ITEMS_WITH_PRODUCTS_SQL,
+    "business_summary": BUSINESS_SUMMARY_SQL,
+    "executive_summary": EXECUTIVE_SUMMARY_SQL,
+    "revenue_totals": REVENUE_TOTALS_SQL,
+    "average_order_value": AVERAGE_ORDER_VALUE_SQL,
+    "delivered_aov": DELIVERED_AOV_SQL,
+    "revenue_by_status": REVENUE_BY_STATUS_SQL,
+    "aov_by_status": AOV_BY_STATUS_SQL,
+    "delivered_split": DELIVERED_SPLIT_SQL,
+    "aov_precision_check": AOV_PRECISION_CHECK_SQL,
+    "monthly_revenue": MONTHLY_REVENUE_SQL,
+    "daily_revenue": DAILY_REVENUE_SQL,
+    "revenue_by_state": REVENUE_BY_STATE_SQL,
+    "revenue_by_weekday": REVENUE_BY_WEEKDAY_SQL,
+    "monthly_state_revenue": MONTHLY_STATE_REVENUE_SQL,
+    "top_categories": TOP_CATEGORIES_SQL,
+    "category_revenue_all": CATEGORY_REVENUE_ALL_SQL,
+    "top_customers": TOP_CUSTOMERS_SQL,
+    "repeat_customer_rate": REPEAT_CUSTOMER_RATE_SQL,
+    "customer_retention": CUSTOMER_RETENTION_SQL,
+    "customer_rfm": CUSTOMER_RFM_SQL,
+    "customer_segments": CUSTOMER_SEGMENTS_SQL,
+    "customer_rfm_all": CUSTOMER_RFM_ALL_SQL,
+    "segment_counts": SEGMENT_COUNTS_SQL,
+    "quality_report": QUALITY_REPORT_SQL,
+    "reconcile_counts": RECONCILE_COUNTS_SQL,
+    "duplicate_order_ids": DUPLICATE_ORDER_IDS_SQL,
+    "duplicate_customer_ids": DUPLICATE_CUSTOMER_IDS_SQL,
+    "duplicate_product_ids": DUPLICATE_PRODUCT_IDS_SQL,
+    "product_null_profile": PRODUCT_NULL_PROFILE_SQL,
+    "date_coverage": DATE_COVERAGE_SQL,
+    "negative_revenue_orders": NEGATIVE_REVENUE_ORDERS_SQL,
+    "missing_order_dates": MISSING_ORDER_DATES_SQL,
+    "missing_customer_joins": MISSING_CUSTOMER_JOINS_SQL,
+    "missing_date_joins": MISSING_DATE_JOINS_SQL,
+    "raw_blank_profile": RAW_BLANK_PROFILE_SQL,
+    "bad_timestamp_rows": BAD_TIMESTAMP_ROWS_SQL,
+    "bad_amount_rows": BAD_AMOUNT_ROWS_SQL,
+    "unknown_product_items": UNKNOWN_PRODUCT_ITEMS_SQL,
+    "items_without_orders": ITEMS_WITHOUT_ORDERS_SQL,
+    "build_warehouse": BUILD_WAREHOUSE_SQL,
+    "delivery_performance": DELIVERY_PERFORMANCE_SQL,
+    "seller_revenue": SELLER_REVENUE_SQL,
+    "cohort_retention": COHORT_RETENTION_SQL,
+    "ingest_raw_extracts": INGEST_RAW_EXTRACTS_SQL,
+    "stream_order_rollup": STREAM_ORDER_ROLLUP_SQL,
+    "stream_fact_orders": STREAM_FACT_ORDERS_SQL,
+    "stream_monthly_revenue": STREAM_MONTHLY_REVENUE_SQL,
+    "stream_revenue_by_status": STREAM_REVENUE_BY_STATUS_SQL,
+    "incremental_fact_refresh": INCREMENTAL_FACT_REFRESH_SQL,
+    "full_refresh_run": FULL_REFRESH_RUN_SQL,
+}

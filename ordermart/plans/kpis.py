@@ -10,7 +10,7 @@ Reports by calendar attributes take the calendar dimension, or ``None`` for
 the calendar of the fact's own purchase dates, whose attributes are then
 computed from the date itself (see ``operators.joins.with_dates``).
 
-Two kinds of order count appear, as in the reports they reproduce:
+Two kinds of order count appear:
 ``total_orders`` is a count of distinct order ids in the summaries, trends and
 customer reports, and a count of fact rows in the per-status reports.  They
 differ when an order id repeats.

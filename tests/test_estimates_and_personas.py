@@ -5,7 +5,7 @@ import pytest
 
 from ordermart import queries
 from ordermart.plans.kpis import PERSONAS
-from ordermart.plans.reference_sql import WAREHOUSE_CTES
+from ordermart.job_sql import WAREHOUSE_CTES
 from ordermart.schemas import RAW_TABLES
 
 

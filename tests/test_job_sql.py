@@ -1,10 +1,10 @@
-"""Each job against its reference SQL, run by DuckDB over the same raw tables."""
+"""Each job against its plain SQL statement, run by DuckDB over the same raw tables."""
 
 import duckdb
 import pytest
 
 from ordermart import queries
-from ordermart.plans.reference_sql import REFERENCE_SQL
+from ordermart.job_sql import JOB_SQL
 from ordermart.schemas import RAW_TABLES
 
 FOLDERS = ["odd", "sf0.001"]
@@ -27,12 +27,12 @@ def tables(request, data_dir):
     return str(folder), con
 
 
-@pytest.mark.parametrize("name", sorted(n for n in REFERENCE_SQL if hasattr(queries, n)))
-def test_job_matches_reference_sql(spark, tables, name):
+@pytest.mark.parametrize("name", sorted(n for n in JOB_SQL if hasattr(queries, n)))
+def test_job_matches_its_sql(spark, tables, name):
     folder, con = tables
     df = getattr(queries, name)(spark, folder)
     got = [tuple(_norm(x) for x in r) for r in df.collect()]
-    cur = con.execute(REFERENCE_SQL[name])
+    cur = con.execute(JOB_SQL[name])
     want = [tuple(_norm(x) for x in r) for r in cur.fetchall()]
     assert df.columns == [d[0] for d in cur.description]
     assert sorted(got, key=repr) == sorted(want, key=repr)

@@ -1,4 +1,4 @@
-"""Random dirty extracts: the Spark jobs and the reference SQL must agree on any input.
+"""Random dirty extracts: the Spark jobs and their plain SQL must agree on any input.
 
 Every value is made up by Hypothesis for the test: ids with and without
 padding or case changes, statuses with tabs and odd case, amounts that are
@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 
 from ordermart.operators import dimensions, facts
 from ordermart.plans import kpis, quality
-from ordermart.plans.reference_sql import REFERENCE_SQL
+from ordermart.job_sql import JOB_SQL
 
 IDS = st.sampled_from(["a1", "a2", "a3", " a1", "a2 ", "A1", ""])
 TEXT_AMOUNTS = ["", "  ", "1.005", "-2.50", "19.995", "315,32", "R$ 3.00", "99999999.995", "12",
@@ -67,7 +67,7 @@ def _norm(rows):
 
 @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(orders=ORDERS, items=ITEMS, customers=CUSTOMERS, products=PRODUCTS)
-def test_jobs_agree_with_reference_sql(spark, orders, items, customers, products):
+def test_jobs_agree_with_their_sql(spark, orders, items, customers, products):
     data = {"raw_orders": orders, "raw_order_items": items, "raw_customers": customers, "raw_products": products}
     con = duckdb.connect()
     frames = {}
@@ -94,4 +94,4 @@ def test_jobs_agree_with_reference_sql(spark, orders, items, customers, products
         "quality_report": quality.quality_report(fact, customers_dim, dates),
     }
     for name, df in jobs.items():
-        assert _norm(df.collect()) == _norm(con.execute(REFERENCE_SQL[name]).fetchall()), name
+        assert _norm(df.collect()) == _norm(con.execute(JOB_SQL[name]).fetchall()), name

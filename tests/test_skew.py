@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermart import queries
-from ordermart.plans.reference_sql import REFERENCE_SQL
+from ordermart.job_sql import JOB_SQL
 from ordermart.schemas import RAW_TABLES
 from ordermart.session import checkpoint_root
 
@@ -50,5 +50,5 @@ def test_hot_keys_give_the_same_answers(spark, skewed, name):
     got = sorted(repr(tuple(None if x is None else str(x) for x in r))
                  for r in getattr(queries, name)(spark, folder).collect())
     want = sorted(repr(tuple(None if x is None else str(x) for x in r))
-                  for r in con.execute(REFERENCE_SQL[name]).fetchall())
+                  for r in con.execute(JOB_SQL[name]).fetchall())
     assert got == want
