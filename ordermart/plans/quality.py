@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.cleaning import (
     is_bad_amount,
-    is_bad_timestamp,
     is_blank,
+    is_present,
     parse_amount,
     trimmed,
+    with_parsed_timestamps,
 )
 from ordermart.schemas import ORDER_TIMESTAMP_COLUMNS
 
@@ -177,15 +178,27 @@ def raw_blank_profile(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def bad_timestamp_rows(raw_orders: DataFrame, cols=ORDER_TIMESTAMP_COLUMNS) -> DataFrame:
-    """Present order timestamps that do not parse, one row per row and column."""
+    """Present order timestamps that do not parse, one row per row and column.
+
+    Each text is split once (``with_parsed_timestamps``); the raw text rides
+    along so the quarantine row can show it exactly as stored.
+    """
+    cols = list(cols)
+    parsed = with_parsed_timestamps(
+        raw_orders,
+        cols,
+        keep=[trimmed("order_id").alias("order_id"), *[F.col(c).alias(f"_raw_{c}") for c in cols]],
+    )
     entries = F.array(*[
-        F.when(is_bad_timestamp(c), F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value")))
+        F.when(
+            is_present(f"_raw_{c}") & F.col(c).isNull(),
+            F.struct(F.lit(c).alias("column_name"), F.col(f"_raw_{c}").alias("raw_value")),
+        )
         for c in cols
     ])
-    return (
-        raw_orders.select(trimmed("order_id").alias("order_id"), F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("e"))
-        .select("order_id", "e.column_name", "e.raw_value")
-    )
+    return parsed.select(
+        "order_id", F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("e")
+    ).select("order_id", "e.column_name", "e.raw_value")
 
 
 def bad_amount_rows(raw_items: DataFrame, cols=("price", "freight_value")) -> DataFrame:
