@@ -162,8 +162,10 @@ class IncrementalFactStore:
         return attach_rollup(rows.drop(DAY), latest).select(*FACT_ORDERS.fieldNames())
 
     def fact(self) -> DataFrame:
-        """The materialized fact after the last applied day."""
-        df = self.spark.read.parquet(self._p("fact"))
+        """The materialized fact after the last applied day (empty before the first)."""
+        df = self._read("fact")
+        if df is None:
+            return self.spark.createDataFrame([], FACT_ORDERS)
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in FACT_ORDERS.fields])
 
 
