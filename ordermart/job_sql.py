@@ -515,6 +515,34 @@ UNION ALL SELECT 'raw_customers', (SELECT count(*) FROM raw_customers)
 UNION ALL SELECT 'raw_products', (SELECT count(*) FROM raw_products)
 """
 
+PERSONA_RULES_SQL = """CASE WHEN customer_unique_id IS NULL THEN 'Unattributed'
+            WHEN recency_days IS NULL THEN 'Undated'
+            WHEN frequency >= 2 AND recency_days <= 180 AND monetary >= 1000 THEN 'Champion'
+            WHEN frequency >= 2 AND recency_days <= 180 THEN 'Loyal'
+            WHEN frequency >= 2 THEN 'Lapsing Regular'
+            WHEN monetary >= 1000 THEN 'Big Spender'
+            WHEN recency_days <= 90 THEN 'Newcomer'
+            WHEN recency_days > 365 THEN 'Dormant'
+            ELSE 'Occasional' END"""
+
+CUSTOMER_PERSONAS_SQL = _with(f"""
+SELECT customer_unique_id, frequency, monetary,
+       {_ratio('total_revenue', 'joined_rows', 2)} AS avg_order_value, recency_days, tenure_days,
+       {PERSONA_RULES_SQL} AS persona
+FROM (SELECT p.*, CAST(date_diff('day', f.first_date, p.last_order_date) AS INTEGER) AS tenure_days
+      FROM people p
+      JOIN (SELECT customer_unique_id, min(order_date) AS first_date FROM fact_people GROUP BY 1) f
+        ON p.customer_unique_id IS NOT DISTINCT FROM f.customer_unique_id)
+""")
+
+PERSONA_SUMMARY_SQL = _with(f"""
+SELECT persona, count(*) AS total_customers, CAST(sum(monetary) AS DECIMAL(38,2)) AS total_monetary,
+       {_ratio('sum(total_revenue)', 'sum(joined_rows)', 2)} AS avg_order_value
+FROM (SELECT *, {PERSONA_RULES_SQL} AS persona FROM people)
+GROUP BY persona ORDER BY total_customers DESC, persona
+""")
+
+
 # Jobs that maintain or store a table they also return: their result equals the
 # batch job of the same name.
 STREAM_ORDER_ROLLUP_SQL = ORDER_REVENUE_ROLLUP_SQL
@@ -526,6 +554,8 @@ FULL_REFRESH_RUN_SQL = QUALITY_REPORT_SQL
 
 
 JOB_SQL: dict[str, str] = {
+    "customer_personas": CUSTOMER_PERSONAS_SQL,
+    "persona_summary": PERSONA_SUMMARY_SQL,
     "fact_orders": FACT_ORDERS_SQL,
     "write_fact_with_layout": WRITE_FACT_WITH_LAYOUT_SQL,
     "dim_customers": DIM_CUSTOMERS_SQL,

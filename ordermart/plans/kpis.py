@@ -323,15 +323,8 @@ PERSONAS = [
 ]
 
 
-def customer_personas(fact: DataFrame, customers: DataFrame, recent_days: int = 180,
-                      new_days: int = 90, dormant_days: int = 365, tiers=None) -> DataFrame:
-    """Assign each person a behavioural persona from frequency, recency and spend.
-
-    Recency is measured against the latest purchase in the data, so a persona
-    does not drift with the day the job runs.  The top spend tier uses the same
-    bounds as the spend segments.
-    """
-    h = customer_history(fact, customers)
+def _with_persona(h: DataFrame, recent_days: int, new_days: int, dormant_days: int, tiers) -> DataFrame:
+    """The per-person history with its ``persona`` column (rules in ``PERSONAS``)."""
     top = spend_tier("monetary") if tiers is None else spend_tier("monetary", tiers)
     top_label = (tiers or [(1000, "High Value")])[0][1]
     high = top == F.lit(top_label)
@@ -347,6 +340,18 @@ def customer_personas(fact: DataFrame, customers: DataFrame, recent_days: int =
         .when(rec > dormant_days, F.lit("Dormant"))
         .otherwise(F.lit("Occasional"))
     )
+    return h.withColumn("persona", persona)
+
+
+def customer_personas(fact: DataFrame, customers: DataFrame, recent_days: int = 180,
+                      new_days: int = 90, dormant_days: int = 365, tiers=None) -> DataFrame:
+    """Assign each person a behavioural persona from frequency, recency and spend.
+
+    Recency is measured against the latest purchase in the data, so a persona
+    does not drift with the day the job runs.  The top spend tier uses the same
+    bounds as the spend segments.
+    """
+    h = _with_persona(customer_history(fact, customers), recent_days, new_days, dormant_days, tiers)
     return h.select(
         "customer_unique_id",
         "frequency",
@@ -354,10 +359,28 @@ def customer_personas(fact: DataFrame, customers: DataFrame, recent_days: int =
         "avg_order_value",
         "recency_days",
         F.datediff("last_order_date", "first_order_date").alias("tenure_days"),
-        persona.alias("persona"),
+        "persona",
     )
 
 
+def persona_summary(fact: DataFrame, customers: DataFrame, recent_days: int = 180,
+                    new_days: int = 90, dormant_days: int = 365, tiers=None) -> DataFrame:
+    """People, summed spend and revenue per joined row for each behavioural persona."""
+    h = _with_persona(customer_history(fact, customers), recent_days, new_days, dormant_days, tiers)
+    totals = h.groupBy("persona").agg(
+        F.count(F.lit(1)).alias("total_customers"),
+        F.sum("monetary").cast("decimal(38,2)").alias("total_monetary"),
+        F.sum("total_revenue").alias("_revenue"),
+        F.sum("joined_rows").alias("_rows"),
+    )
+    return totals.select(
+        "persona",
+        "total_customers",
+        "total_monetary",
+        ratio("_revenue", "_rows", 2).alias("avg_order_value"),
+    ).orderBy(F.desc("total_customers"), F.asc("persona"))
+
+
 def delivery_performance(fact: DataFrame, dates: DataFrame | None, status: str = DELIVERED) -> DataFrame:
     """Delivery speed and lateness of delivered orders per purchase month.
 
@@ -455,3 +478,4 @@ def cohort_retention(fact: DataFrame, customers: DataFrame) -> DataFrame:
         "cohort_size",
         ratio(F.col("active_customers") * F.lit(100), "cohort_size", 2, num_scale=0).alias("retention_pct"),
     ).orderBy("cohort_month", "months_since")
+

@@ -249,6 +249,12 @@ def customer_personas(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.customer_personas(s.fact, s.customers)
 
 
+def persona_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """People, summed spend and revenue per row for each behavioural persona, largest first."""
+    s = _Star(spark, folder)
+    return kpis.persona_summary(s.fact, s.customers)
+
+
 def approx_monthly_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct orders per purchase month (HyperLogLog, about 1% error) beside exact revenue."""
     s = _Star(spark, folder)
