@@ -120,6 +120,14 @@ def kpi_reports(warehouse: Warehouse) -> dict[str, DataFrame]:
         "customer_rfm": kpis.customer_rfm(fact, customers),
         "customer_segments": kpis.customer_segments(fact, customers),
         "segment_counts": kpis.segment_counts(fact, customers),
+        "customer_rfm_all": kpis.customer_rfm_all(fact, customers),
+        "customer_personas": kpis.customer_personas(fact, customers),
+        "persona_summary": kpis.persona_summary(fact, customers),
+        "cohort_retention": kpis.cohort_retention(fact, customers),
+        "delivery_performance": kpis.delivery_performance(fact, dates),
+        "seller_revenue": kpis.seller_revenue(items),
+        "approx_monthly_orders": kpis.approx_monthly_orders(fact, dates),
+        "approx_customers_by_state": kpis.approx_customers_by_state(fact, customers),
         "quality_report": quality.quality_report(fact, customers, dates),
     }
 

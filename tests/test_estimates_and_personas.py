@@ -79,4 +79,5 @@ def test_kpi_run_stores_every_report(spark, data_dir):
     assert got["monthly_revenue"] == queries.monthly_revenue(spark, folder).count()
     assert got["top_customers"] == 20
     assert got["quality_report"] == 5
-    assert len(got) == 23
+    assert len(got) == 31
+    assert got["persona_summary"] == queries.persona_summary(spark, folder).count()
