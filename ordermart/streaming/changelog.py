@@ -81,13 +81,45 @@ def appended_rows(spark: SparkSession, path: str, schema) -> DataFrame:
     return log.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+SNAPSHOT_COLUMN = "upto"
+
+
+def _latest_snapshot(spark: SparkSession, path: str, schema):
+    """(rows, batch id) of the newest snapshot of an update log, or (None, None)."""
+    snaps = read_log(spark, f"{path}_snapshots", schema) if _exists(spark, f"{path}_snapshots") else None
+    if snaps is None or SNAPSHOT_COLUMN not in snaps.columns:
+        return None, None
+    upto = snaps.agg(F.max(SNAPSHOT_COLUMN)).first()[0]
+    if upto is None:
+        return None, None
+    rows = snaps.where(F.col(SNAPSHOT_COLUMN) == F.lit(upto)).drop(SNAPSHOT_COLUMN)
+    return rows.withColumn(BATCH_COLUMN, F.lit(upto)), upto
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return False
+        raise
+
+
 def current_rows(spark: SparkSession, path: str, keys: Sequence[str], schema) -> DataFrame:
     """The latest row per key of an update log.
 
-    One aggregate per key with ``max_by`` over the batch id: a shuffle on the
-    key, combined map-side, with no sort and no window.
+    Starts from the newest snapshot (see ``snapshot``) when there is one and
+    reads only the batches written after it; the batch id is the log's folder
+    key, so the older folders are pruned without being opened.  One aggregate
+    per key with ``max_by`` over the batch id then picks each key's latest row:
+    a shuffle on the key, combined map-side, with no sort and no window.
     """
     log = read_log(spark, path, schema)
+    base, upto = _latest_snapshot(spark, path, schema)
+    if base is not None:
+        cols = [f.name for f in schema.fields] + [BATCH_COLUMN]
+        log = log.where(F.col(BATCH_COLUMN) > F.lit(upto)).select(*cols).unionByName(base.select(*cols))
     values = [f.name for f in schema.fields if f.name not in keys]
     latest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v")
@@ -97,3 +129,21 @@ def current_rows(spark: SparkSession, path: str, keys: Sequence[str], schema) ->
           else F.col(f"_v.{f.name}").cast(f.dataType).alias(f.name)
           for f in schema.fields]
     )
+
+
+def snapshot(spark: SparkSession, path: str, keys: Sequence[str], schema) -> int | None:
+    """Record the current rows of an update log as of its newest batch.
+
+    Writes ``<path>_snapshots/upto=<batch id>``; nothing is removed, so the
+    log's history stays readable.  Take a snapshot while the stream that writes
+    the log is stopped (between available-now runs).  Returns the batch id, or
+    None for an empty log.
+    """
+    log = read_log(spark, path, schema)
+    upto = log.agg(F.max(BATCH_COLUMN)).first()[0]
+    if upto is None:
+        return None
+    current_rows(spark, path, keys, schema).write.mode("overwrite").parquet(
+        f"{path}_snapshots/{SNAPSHOT_COLUMN}={upto}"
+    )
+    return upto

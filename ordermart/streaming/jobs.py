@@ -31,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ordermart.operators.facts import attach_rollup, clean_orders, order_revenue_rollup
 from ordermart.plans import kpis
 from ordermart.schemas import FACT_ORDERS, ORDER_ROLLUP, ORDER_ROWS
-from ordermart.streaming.changelog import appended_rows, current_rows, start_log
+from ordermart.streaming.changelog import appended_rows, current_rows, snapshot, start_log
 
 
 def raw_stream(spark: SparkSession, path: str, schema=None, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -76,6 +76,10 @@ class OrderStreamStore:
             available_now=available_now,
         )
 
+    def snapshot_item_rollup(self):
+        """Record the current rollup so later reads skip the batches before it."""
+        return snapshot(self.spark, self._log("item_rollup"), ["order_id"], ORDER_ROLLUP)
+
     def item_rollup(self) -> DataFrame:
         """The current rollup: one row per trimmed order id seen so far."""
         return current_rows(self.spark, self._log("item_rollup"), ["order_id"], ORDER_ROLLUP)

@@ -121,6 +121,8 @@ def test_streams_survive_a_restart_and_match_the_batch_jobs(spark, odd):
             partial = fact_orders(orders.where(F.to_date("extracted_at") <= F.lit(cut)),
                                   items.where(F.to_date("extracted_at") <= F.lit(cut)))
             assert same_rows(store.fact_orders(), partial)
+            assert store.snapshot_item_rollup() is not None
+            assert same_rows(store.fact_orders(), partial)
     assert same_rows(store.item_rollup(), queries.order_revenue_rollup(spark, odd))
     assert same_rows(store.fact_orders(), queries.fact_orders(spark, odd))
     assert same_rows(store.monthly_revenue(), queries.monthly_revenue(spark, odd))
