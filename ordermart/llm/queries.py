@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.llm import fingerprints, lines, mixing, sharding
+from ordermart.llm import decontamination, fingerprints, lines, mixing, passages, sharding
 from ordermart.sources.tables import read_parquet_table
 
 
@@ -40,3 +40,15 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_parquet_table(spark, folder, "documents")
     return lines.drop_repeated_lines(docs).select(
         "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document its word count, how many words of repeated passages it lost, and a digest of the rest."""
+    docs = read_parquet_table(spark, folder, "documents")
+    return passages.drop_repeated_passages(docs).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain a benchmark item, with the place and similarity of the best match."""
+    return decontamination.leaks(*(read_parquet_table(spark, folder, t) for t in ("documents", "benchmark")))
