@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.llm import decontamination, fingerprints, lines, mixing, passages, sharding
+from ordermart.llm import decontamination, fingerprints, lines, mixing, passages, sharding, toxicity
 from ordermart.sources.tables import read_parquet_table
 
 
@@ -52,3 +52,14 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that contain a benchmark item, with the place and similarity of the best match."""
     return decontamination.leaks(*(read_parquet_table(spark, folder, t) for t in ("documents", "benchmark")))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learned from the labels of two thirds of the ids."""
+    docs, labels = (read_parquet_table(spark, folder, t) for t in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = toxicity.fit(docs, labels.filter(~held_out))
+    return (
+        docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(docs, model).alias("score"))
+        .withColumn("predicted", (F.col("score") >= toxicity.TOXIC).cast("int"))
+    )
