@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.llm import decontamination, fingerprints, lines, mixing, passages, sharding, toxicity
+from ordermart.llm import decontamination, fingerprints, lines, mixing, near_duplicates, passages, sharding, toxicity
 from ordermart.sources.tables import read_parquet_table
 
 
@@ -63,3 +63,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
         docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(docs, model).alias("score"))
         .withColumn("predicted", (F.col("score") >= toxicity.TOXIC).cast("int"))
     )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document, at three-word shingles and a similarity of 0.85."""
+    return near_duplicates.near_duplicates(read_parquet_table(spark, folder, "documents"), shingle=3, percent=85)
