@@ -105,6 +105,23 @@ def schedule(docs: DataFrame, block_words: int = BLOCK_WORDS, **targets) -> Data
     )
 
 
+def mixed_documents(docs: DataFrame, **options) -> DataFrame:
+    """The mix as whole documents: each row of ``docs`` as often as the schedule takes at least half of it.
+
+    ``doc_id`` is unique in ``docs`` and repeats in the result.  Columns are kept
+    as they are.  Texts without words are not part of a mix.
+    """
+    copies = (
+        schedule(docs, **options).filter("slot IS NOT NULL").groupBy("doc_id", "epoch")
+        .agg(F.sum("n_words").alias("_taken"), F.first("size").alias("_size")).filter("2 * _taken >= _size")
+        .groupBy("doc_id").agg(F.count("*").cast("int").alias("_copies"))
+    )
+    return (
+        docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+        .select(docs.columns)
+    )
+
+
 def _slots(sources: DataFrame, block_words: int) -> DataFrame:
     """(source_no, _block, slot): which slot of the schedule takes each block of a source."""
     ends = Window.partitionBy(F.lit(0)).orderBy("source_no").rowsBetween(Window.unboundedPreceding, -1)

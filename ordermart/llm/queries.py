@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.llm import decontamination, fingerprints, lines, mixing, near_duplicates, passages, sharding, toxicity
+from ordermart.llm import decontamination, fingerprints, licences, lines, mixing, near_duplicates, passages, sharding, toxicity
 from ordermart.sources.tables import read_parquet_table
 
 
@@ -68,3 +68,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document, at three-word shingles and a similarity of 0.85."""
     return near_duplicates.near_duplicates(read_parquet_table(spark, folder, "documents"), shingle=3, percent=85)
+
+
+def licence_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that are a known licence text, and lines that are a known licence notice."""
+    return licences.find_licences(read_parquet_table(spark, folder, "documents"), licences.known_licences(spark))

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.llm.common import draw, running_total
@@ -61,6 +61,21 @@ def balanced_shards(docs: DataFrame, shards: int, rounds: int = ROUNDS) -> DataF
     return placed.select("doc_id", "size", "text_crc32", F.col("shard").cast("int"), F.col("slot").cast("long"))
 
 
+def with_shards(docs: DataFrame, shards: int, rounds: int = ROUNDS) -> DataFrame:
+    """``docs`` with ``shard`` and ``slot``; a ``doc_id`` may repeat, as it does in a mix."""
+    def numbered(rows: DataFrame, crc: Column) -> DataFrame:
+        copies = Window.partitionBy("doc_id").orderBy("_crc")
+        return rows.withColumn("_crc", crc).withColumn("_copy", F.row_number().over(copies)).drop("_crc")
+
+    docs = docs.drop("shard", "slot")
+    places = balanced_shards(docs, shards, rounds).select("doc_id", "text_crc32", "shard", "slot").checkpoint()
+    return (
+        numbered(docs, F.crc32(F.coalesce("text", F.lit(""))))
+        .join(numbered(places, F.col("text_crc32")).drop("text_crc32"), ["doc_id", "_copy"])
+        .select(*docs.columns, "shard", "slot")
+    )
+
+
 def _propagate(base: DataFrame, quotas: list[int], rounds: int) -> DataFrame:
     """Add ``_label``: the shard that a linked document's group agreed on, or -1."""
     shards = len(quotas)
