@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from ordermart.llm.licence_texts import catalogue
 
+#: Up to this many known digests are sent to every task; more are joined by a shuffle.
+BROADCAST_DIGESTS = 100_000
+
 #: Spellings that count as the same, after case and punctuation are gone.
 SPELLINGS = {
     "licence": "license",
@@ -67,5 +70,5 @@ def find_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
         found.filter(F.size("lines") > 0)
         .select("doc_id", F.explode(F.concat(F.array(whole), each)).alias("at"))
         .select("doc_id", "at.line", "at.digest")
-        .join(known, "digest").select("doc_id", "line", "licence")
+        .join(F.broadcast(known) if known.count() <= BROADCAST_DIGESTS else known, "digest").select("doc_id", "line", "licence")
     )
