@@ -7,9 +7,10 @@ candidates.  The share of equal registers, corrected for chance, estimates their
 similarity; likely pairs are then confirmed on their full sets.
 
 Equal sets count as one from the start.  In a band, everyone is first compared
-with the smallest id.  Only where that leaves a band in several parts are
-documents outside its largest part compared with those of other parts.  So no
-link between parts is lost, and large groups of copies cost one comparison each.
+with the smallest id.  Only where documents that bands connect are still in
+several parts are those outside the largest part compared with all others, in
+blocks of bounded size.  So no link between parts is lost, and large groups of
+copies cost one comparison each.
 """
 
 from __future__ import annotations
@@ -38,6 +39,10 @@ CHANCE = 0.7 / (1 << MANTISSA)
 #: Estimates may fall short of the wanted similarity by this many standard errors.
 ERRORS = 5
 
+#: Documents of one block when the parts of a group are compared, and shingles in one matrix product.
+BLOCK_DOCS = 1000
+COLUMNS = 4096
+
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 31, BAND * BANDS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
@@ -123,6 +128,45 @@ def _with_both(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
     return pairs
 
 
+def _across_parts(placed: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Links (a, b) between different parts of a group, at least one for each two parts that have any.
+
+    ``placed`` has doc_id, text, group, part, the group's largest part and size.
+    A group is dealt into blocks, and each two blocks are compared in a task of
+    their own, with all common shingles counted by one matrix product.
+    """
+    def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        sets = [s for _, s in shingle_sets(rows["text"], shingle)]
+        sizes, part = np.array([len(s) for s in sets]), rows["part"].to_numpy()
+        left, block = np.flatnonzero(part != rows["largest"].to_numpy()), rows["block"].to_numpy()
+        _, number, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        owner, held = np.repeat(np.arange(len(sets)), sizes), count[number] > 1
+        number, owner = np.unique(number[held], return_inverse=True)[1], owner[held]
+        order = np.argsort(number, kind="stable")
+        number, owner = number[order], owner[order]
+        both = np.zeros((len(left), len(sets)), np.float32)
+        for first in range(0, int(number[-1]) + 1 if len(number) else 0, COLUMNS):
+            a, b = np.searchsorted(number, (first, first + COLUMNS))
+            holds = np.zeros((len(sets), COLUMNS), np.float32)
+            holds[owner[a:b], number[a:b] - first] = 1
+            both += holds[left] @ holds.T
+        linked = 100 * both >= percent * (sizes[left, None] + sizes - both)
+        linked &= (part[left, None] != part) & ((block[left, None] != block) | (key[1] == key[2]))
+        x, y = np.nonzero(linked)
+        found = pd.DataFrame({"a": rows["doc_id"].to_numpy()[left[x]], "b": rows["doc_id"].to_numpy()[y],
+                              "p": part[left[x]], "q": part[y]})
+        return found.drop_duplicates(["p", "q"])[["a", "b"]]
+
+    blocks = F.ceil(F.col("size") / BLOCK_DOCS).cast("int")
+    dealt = placed.withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks).cast("int")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    return (
+        dealt.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .select("group", "low", "high", "doc_id", "part", "largest", "block", "text")
+        .groupBy("group", "low", "high").applyInPandas(compare, "a long, b long")
+    )
+
+
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept): the group of each document and whether it stays.
 
@@ -164,26 +208,25 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
         banded.filter("doc_id != head").groupBy(F.col("head").alias("a"), F.col("doc_id").alias("b"))
         .agg(F.count("*").alias("bands"))
     )
-    heads = heads.join(likely(heads.select("a", "b")), ["a", "b"]).checkpoint()
-    best = heads.groupBy("b").agg(F.max_by("a", F.struct("bands", "a")).alias("a")).select("a", "b")
+    heads = heads.checkpoint()
+    close = heads.join(likely(heads.select("a", "b")), ["a", "b"]).checkpoint()
+    best = close.groupBy("b").agg(F.max_by("a", F.struct("bands", "a")).alias("a")).select("a", "b")
     links = confirmed(best)
     found = components(links)
-    links = links.unionAll(confirmed(apart(heads.join(best, ["a", "b"], "left_anti"), found)))
+    links = links.unionAll(confirmed(apart(close.join(best, ["a", "b"], "left_anti"), found)))
     found = components(links)
 
-    # Bands still in several parts: those outside the largest part with everyone in another part.
-    placed = banded.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
-        "band", "doc_id", "n", F.coalesce("component", "doc_id").alias("part"))
-    parts = placed.groupBy("band", "part").count().groupBy("band").agg(
-        F.max_by("part", F.struct("count", "part")).alias("largest"), F.count("*").alias("parts")).filter("parts > 1")
-    placed = placed.join(parts.drop("parts"), "band").checkpoint()
-    x, y = placed.filter("part != largest").alias("x"), placed.alias("y")
-    rest = x.join(y, F.expr(f"""
-        x.band = y.band AND x.part != y.part AND (y.part = y.largest OR x.doc_id < y.doc_id)
-        AND 100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)""")).select(
-        F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
-    rest = likely(rest.join(heads, ["a", "b"], "left_anti"))
-    last = confirmed(rest)
+    # Documents that bands connect but links do not: those outside the largest part with all others.
+    around = components(heads.select("a", "b"))
+    placed = (
+        around.select(F.col("id").alias("doc_id"), F.col("component").alias("group"))
+        .join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+        .withColumn("part", F.coalesce("component", "doc_id")).drop("component").checkpoint()
+    )
+    parts = placed.groupBy("group", "part").count().groupBy("group").agg(
+        F.max_by("part", F.struct("count", "part")).alias("largest"), F.count("*").alias("parts"),
+        F.sum("count").alias("size")).filter("parts > 1 AND size > 2")
+    last = _across_parts(placed.join(parts, "group").join(texts, "doc_id"), shingle, percent).checkpoint()
     if not last.isEmpty():
         found = components(links.unionAll(last))
 
