@@ -6,25 +6,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+#: Links that a task works on, so that few links do not leave thousands of tiny files.
+TASK_LINKS = 200_000
+
+
 def components(links: DataFrame) -> DataFrame:
     """(id, component): the smallest id that each linked id can reach.
 
-    ``links`` has the columns ``a`` and ``b``.  Each round takes the smallest
-    component among the neighbours and then that component's own component, so
-    long chains shrink by half or more a round.
+    ``links`` has the columns ``a`` and ``b`` and is read twice: pass a stored
+    table.  Each round takes the smallest component among the neighbours and then
+    that component's own component, so long chains shrink by half or more a round.
     """
-    edges = links.select("a", "b").unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).checkpoint()
+    tasks = links.count() * 2 // TASK_LINKS + 1
+    edges = links.select("a", "b").unionAll(
+        links.select(F.col("b").alias("a"), F.col("a").alias("b"))).coalesce(tasks).checkpoint()
     found = edges.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("component")).select(
-        "id", F.least("id", "component").alias("component")).checkpoint()
+        "id", F.least("id", "component").alias("component")).coalesce(tasks).checkpoint()
     while True:
         near = (
-            edges.join(found, F.col("b") == F.col("id")).groupBy("a").agg(F.min("component").alias("near"))
-            .join(found, F.col("a") == F.col("id")).select("id", "component", F.least("near", "component").alias("near"))
+            edges.join(found, F.col("b") == F.col("id")).coalesce(tasks)
+            .groupBy("a").agg(F.min("component").alias("near"))
+            .join(found, F.col("a") == F.col("id"))
+            .select("id", "component", F.least("near", "component").alias("near")).coalesce(tasks)
         )
         onward = found.select(F.col("id").alias("near"), F.col("component").alias("far"))
         step = near.join(onward, "near").select(
             "id", F.least("near", "far").alias("component"), (F.least("near", "far") < F.col("component")).alias("moved")
-        ).checkpoint()
+        ).coalesce(tasks).checkpoint()
         found = step.select("id", "component")
         if step.filter("moved").isEmpty():
             return found

@@ -184,10 +184,13 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
         .checkpoint()
     )
     firsts = members.filter("doc_id = first").select("doc_id")
-    banded = sketches.join(firsts, "doc_id").select("doc_id", "n", F.explode("bands").alias("band"))
+    banded = sketches.join(firsts, "doc_id").select("doc_id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("doc_id").alias("head"), F.count("*").alias("held")).filter("held > 1")
-    banded = banded.join(shared.drop("held"), "band").checkpoint()
-    near = banded.select("doc_id").distinct()
+    heads = (
+        banded.join(shared.drop("held"), "band").filter("doc_id != head")
+        .groupBy(F.col("head").alias("a"), F.col("doc_id").alias("b")).agg(F.count("*").alias("bands")).checkpoint()
+    )
+    near = heads.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     registers = sketches.select("doc_id", "registers").join(near, "doc_id", "left_semi")
     texts = docs.select("doc_id", "text").join(near, "doc_id", "left_semi").checkpoint()
 
@@ -204,11 +207,6 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
         return pairs.filter("coalesce(in_a, a) != coalesce(in_b, b)").select("a", "b")
 
     # Everyone with the heads of their bands: first the one most bands point to, then those still apart.
-    heads = (
-        banded.filter("doc_id != head").groupBy(F.col("head").alias("a"), F.col("doc_id").alias("b"))
-        .agg(F.count("*").alias("bands"))
-    )
-    heads = heads.checkpoint()
     close = heads.join(likely(heads.select("a", "b")), ["a", "b"]).checkpoint()
     best = close.groupBy("b").agg(F.max_by("a", F.struct("bands", "a")).alias("a")).select("a", "b")
     links = confirmed(best)
