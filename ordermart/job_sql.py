@@ -138,6 +138,12 @@ def _with(body: str) -> str:
     return f"WITH {WAREHOUSE_CTES.strip()}\n{body.strip()}"
 
 
+def _with_known_people(body: str) -> str:
+    """Like ``_with``, but a blank person id is NULL."""
+    return _with(body).replace(
+        "SELECT f.*, c.customer_unique_id", "SELECT f.*, NULLIF(c.customer_unique_id, '') AS customer_unique_id")
+
+
 def _order_metrics(source: str, keys: list[str], order_by: str) -> str:
     k = ", ".join(keys)
     return _with(f"""
@@ -466,14 +472,17 @@ UNION ALL SELECT 'fact_orders', (SELECT count(*) FROM fact_orders)
 """)
 
 DELIVERY_PERFORMANCE_SQL = _with(f"""
-SELECT d.year, d.month, count(DISTINCT f.order_id) AS delivered_orders,
-       {_ratio("sum(date_diff('day', f.order_date, CAST(f.order_delivered_customer_date AS DATE)))", 'count(*)', 2, num_scale=0)} AS avg_delivery_days,
-       count(*) FILTER (WHERE CAST(f.order_delivered_customer_date AS DATE) > CAST(f.order_estimated_delivery_date AS DATE)) AS late_deliveries,
-       {_ratio("count(*) FILTER (WHERE CAST(f.order_delivered_customer_date AS DATE) > CAST(f.order_estimated_delivery_date AS DATE)) * 100", 'count(*)', 2, num_scale=0)} AS late_share_pct
-FROM fact_orders f LEFT JOIN dim_date d ON f.order_date = d.date_key
-WHERE f.order_status = 'delivered' AND f.order_purchase_timestamp IS NOT NULL
-  AND f.order_delivered_customer_date IS NOT NULL
-GROUP BY d.year, d.month ORDER BY d.year ASC NULLS FIRST, d.month ASC NULLS FIRST
+SELECT year, month, count(*) AS delivered_orders, {_ratio('sum(days)', 'count(*)', 2, num_scale=0)} AS avg_delivery_days,
+       count(*) FILTER (WHERE late) AS late_deliveries,
+       {_ratio('count(*) FILTER (WHERE late) * 100', 'count(*)', 2, num_scale=0)} AS late_share_pct
+FROM (SELECT d.year, d.month, f.order_id,
+             max(date_diff('day', f.order_date, CAST(f.order_delivered_customer_date AS DATE))) AS days,
+             bool_or(CAST(f.order_delivered_customer_date AS DATE) > CAST(f.order_estimated_delivery_date AS DATE)) AS late
+      FROM fact_orders f LEFT JOIN dim_date d ON f.order_date = d.date_key
+      WHERE f.order_status = 'delivered' AND f.order_purchase_timestamp IS NOT NULL
+        AND f.order_delivered_customer_date IS NOT NULL
+      GROUP BY d.year, d.month, f.order_id)
+GROUP BY year, month ORDER BY year ASC NULLS FIRST, month ASC NULLS FIRST
 """)
 
 SELLER_REVENUE_SQL = f"""
@@ -485,7 +494,7 @@ FROM raw_order_items GROUP BY 1
 ORDER BY product_revenue DESC NULLS LAST, seller_id ASC NULLS FIRST
 """
 
-COHORT_RETENTION_SQL = _with(f"""
+COHORT_RETENTION_SQL = _with_known_people(f"""
 SELECT a.cohort_month, a.months_since, a.active_customers, s.cohort_size,
        {_ratio('a.active_customers * 100', 's.cohort_size', 2, num_scale=0)} AS retention_pct
 FROM (
@@ -525,7 +534,7 @@ PERSONA_RULES_SQL = """CASE WHEN customer_unique_id IS NULL THEN 'Unattributed'
             WHEN recency_days > 365 THEN 'Dormant'
             ELSE 'Occasional' END"""
 
-CUSTOMER_PERSONAS_SQL = _with(f"""
+CUSTOMER_PERSONAS_SQL = _with_known_people(f"""
 SELECT customer_unique_id, frequency, monetary,
        {_ratio('total_revenue', 'joined_rows', 2)} AS avg_order_value, recency_days, tenure_days,
        {PERSONA_RULES_SQL} AS persona
@@ -535,7 +544,7 @@ FROM (SELECT p.*, CAST(date_diff('day', f.first_date, p.last_order_date) AS INTE
         ON p.customer_unique_id IS NOT DISTINCT FROM f.customer_unique_id)
 """)
 
-PERSONA_SUMMARY_SQL = _with(f"""
+PERSONA_SUMMARY_SQL = _with_known_people(f"""
 SELECT persona, count(*) AS total_customers, CAST(sum(monetary) AS DECIMAL(38,2)) AS total_monetary,
        {_ratio('sum(total_revenue)', 'sum(joined_rows)', 2)} AS avg_order_value
 FROM (SELECT *, {PERSONA_RULES_SQL} AS persona FROM people)

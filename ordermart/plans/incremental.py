@@ -29,6 +29,8 @@ applied twice or skipped.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -59,7 +61,7 @@ class IncrementalFactStore:
     def _read(self, name: str) -> DataFrame | None:
         try:
             df = self.spark.read.parquet(self._p(name))
-            return df.drop(RUN) if RUN in df.columns else df
+            return _valid(df) if RUN in df.columns else df
         except Exception as exc:
             if any(m in str(exc) for m in _MISSING):
                 return None
@@ -77,11 +79,17 @@ class IncrementalFactStore:
 
     def applied_days(self) -> DataFrame | None:
         """The ledger: one row per applied day."""
-        return self._read("batches")
+        ledger = self._read("batches")
+        return None if ledger is None else ledger.groupBy(DAY).agg(F.max("applied_at").alias("applied_at"))
 
     def apply(self, raw_orders: DataFrame, raw_items: DataFrame, day_col: str = "extracted_at") -> DataFrame:
-        """Apply every arrived day after the last applied one; return the stored fact."""
+        """Apply every arrived day from the last applied one on; return the stored fact.
+
+        Rows of the last applied day may still have been arriving, so that day is
+        applied again: pass all of its rows, not only the new ones.
+        """
         last = self.last_applied_day()
+        last = last and last - timedelta(days=1)
 
         def pending(df: DataFrame) -> DataFrame:
             df = df.withColumn(DAY, F.to_date(F.col(day_col)))
@@ -169,6 +177,20 @@ class IncrementalFactStore:
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in FACT_ORDERS.fields])
 
 
+def _valid(rows: DataFrame) -> DataFrame:
+    """Rows of all runs without those of days that a later run applied again.
+
+    A run's folder is named after the last day it left as it was.
+    """
+    run = F.col(RUN).cast("string")
+    runs = [str(r[0]) for r in rows.select(RUN).distinct().collect()]
+    later = [F.lit(r) for r in runs if r != "start"]
+    if later:
+        rows = rows.where(~F.exists(F.array(*later), lambda r: (
+            (run == "start") | (r > run)) & (r < F.col(DAY).cast("string"))))
+    return rows.drop(RUN)
+
+
 def rollup_items_by_day(items: DataFrame) -> DataFrame:
     """Item count and revenue sums per (order id, day): the day's additions."""
     return rollup_items(items, keys=("order_id", DAY))

@@ -343,6 +343,12 @@ def _with_persona(h: DataFrame, recent_days: int, new_days: int, dormant_days: i
     return h.withColumn("persona", persona)
 
 
+def _known_people(customers: DataFrame) -> DataFrame:
+    """Customers whose blank person id is NULL: the unknown are not one person."""
+    person = F.col("customer_unique_id")
+    return customers.withColumn("customer_unique_id", F.when(person != "", person))
+
+
 def customer_personas(fact: DataFrame, customers: DataFrame, recent_days: int = 180,
                       new_days: int = 90, dormant_days: int = 365, tiers=None) -> DataFrame:
     """Assign each person a behavioural persona from frequency, recency and spend.
@@ -351,7 +357,7 @@ def customer_personas(fact: DataFrame, customers: DataFrame, recent_days: int =
     does not drift with the day the job runs.  The top spend tier uses the same
     bounds as the spend segments.
     """
-    h = _with_persona(customer_history(fact, customers), recent_days, new_days, dormant_days, tiers)
+    h = _with_persona(customer_history(fact, _known_people(customers)), recent_days, new_days, dormant_days, tiers)
     return h.select(
         "customer_unique_id",
         "frequency",
@@ -366,7 +372,7 @@ def customer_personas(fact: DataFrame, customers: DataFrame, recent_days: int =
 def persona_summary(fact: DataFrame, customers: DataFrame, recent_days: int = 180,
                     new_days: int = 90, dormant_days: int = 365, tiers=None) -> DataFrame:
     """People, summed spend and revenue per joined row for each behavioural persona."""
-    h = _with_persona(customer_history(fact, customers), recent_days, new_days, dormant_days, tiers)
+    h = _with_persona(customer_history(fact, _known_people(customers)), recent_days, new_days, dormant_days, tiers)
     totals = h.groupBy("persona").agg(
         F.count(F.lit(1)).alias("total_customers"),
         F.sum("monetary").cast("decimal(38,2)").alias("total_monetary"),
@@ -384,10 +390,11 @@ def persona_summary(fact: DataFrame, customers: DataFrame, recent_days: int = 18
 def delivery_performance(fact: DataFrame, dates: DataFrame | None, status: str = DELIVERED) -> DataFrame:
     """Delivery speed and lateness of delivered orders per purchase month.
 
-    Counts fact rows with the exact delivered status and both a purchase and a
-    customer delivery time.  ``avg_delivery_days`` is the mean number of
-    calendar days from purchase to delivery; a delivery is late when it lands
-    on a later day than the estimated delivery date.
+    Counts orders with the exact delivered status and both a purchase and a
+    customer delivery time, each once however many fact rows it has.
+    ``avg_delivery_days`` is the mean number of calendar days from purchase to the
+    order's last delivery; an order is late when any of its deliveries lands on a
+    later day than estimated.
     """
     delivered = fact.where(
         (F.col("order_status") == F.lit(status))
@@ -402,23 +409,20 @@ def delivery_performance(fact: DataFrame, dates: DataFrame | None, status: str =
     )
     joined = with_dates(delivered, dates, ["year", "month"])
     per_order = joined.groupBy("year", "month", "order_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum("days").alias("days"),
-        F.count_if(F.col("late")).alias("late"),
+        F.max("days").alias("days"), F.bool_or("late").alias("late"),
     )
     totals = per_order.groupBy("year", "month").agg(
         F.count("order_id").alias("delivered_orders"),
-        F.sum("rows").alias("rows"),
         F.sum("days").alias("days"),
-        F.sum("late").alias("late_deliveries"),
+        F.count_if("late").alias("late_deliveries"),
     )
     return totals.select(
         "year",
         "month",
         "delivered_orders",
-        ratio("days", "rows", 2, num_scale=0).alias("avg_delivery_days"),
+        ratio("days", "delivered_orders", 2, num_scale=0).alias("avg_delivery_days"),
         "late_deliveries",
-        ratio(F.col("late_deliveries") * F.lit(100), "rows", 2, num_scale=0).alias("late_share_pct"),
+        ratio(F.col("late_deliveries") * F.lit(100), "delivered_orders", 2, num_scale=0).alias("late_share_pct"),
     ).orderBy(F.asc_nulls_first("year"), F.asc_nulls_first("month"))
 
 
@@ -458,7 +462,8 @@ def cohort_retention(fact: DataFrame, customers: DataFrame) -> DataFrame:
     one row per (person, month) before anything else, so a person with a very
     large share of the orders adds at most one row per month.
     """
-    joined = with_customers(fact.select("customer_id", "order_date"), customers, ["customer_unique_id"])
+    joined = with_customers(
+        fact.select("customer_id", "order_date"), _known_people(customers), ["customer_unique_id"])
     active = (
         joined.where(F.col("customer_unique_id").isNotNull() & F.col("order_date").isNotNull())
         .select("customer_unique_id", F.trunc("order_date", "month").alias("activity_month"))

@@ -374,9 +374,15 @@ def items_without_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 # Stored tables --------------------------------------------------------------
 
+def _scratch_warehouse(spark: SparkSession, job: str) -> Warehouse:
+    """A warehouse of this run alone, so that no existing namespace is touched."""
+    folder = run_folder(spark, job)
+    return Warehouse(spark, folder, f"{job}_{folder.rsplit('/', 1)[1]}")
+
+
 def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Build the star schema into a fresh namespace; stored row counts per table."""
-    target = Warehouse(spark, run_folder(spark, "build_warehouse"), "order_warehouse")
+    target = _scratch_warehouse(spark, "build_warehouse")
     return wh.build_warehouse(read_raw_tables(spark, folder), target)
 
 
@@ -389,9 +395,9 @@ def write_fact_with_layout(spark: SparkSession, folder: str) -> DataFrame:
 
 def kpi_analysis_run(spark: SparkSession, folder: str) -> DataFrame:
     """Build and store the warehouse, then run and store every KPI report from it."""
-    target = Warehouse(spark, run_folder(spark, "kpi_analysis_run"), "order_warehouse")
+    target = _scratch_warehouse(spark, "kpi_analysis_run")
     raw = read_raw_tables(spark, folder)
     wh.land_raw_tables(raw, target).collect()
     wh.build_warehouse(target.tables(list(raw)), target).collect()
-    return wh.kpi_analysis_run(target, "order_reports")
+    return wh.kpi_analysis_run(target, f"{target.namespace}_reports")
 

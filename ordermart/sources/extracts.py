@@ -11,6 +11,7 @@ fields hold line breaks.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +38,12 @@ def read_csv_extract(
     name: str = "extract",
     multi_line: bool = False,
 ) -> DataFrame:
-    """Read one CSV extract with a header row, every column as text, blanks as ''."""
+    """Read one CSV extract, every column as text, blanks as ''.
+
+    An extract may come as several files.  Each has a header row and is read by
+    it, so files may order their columns differently; a file that lacks a required
+    column fails.  An optional column that only some files have is '' in the others.
+    """
     header = (
         spark.read.option("header", True)
         .option("inferSchema", False)
@@ -49,8 +55,16 @@ def read_csv_extract(
         .option("mode", "PERMISSIVE")
         .option("encoding", "UTF-8")
     )
-    df = header.csv(path)
-    check_columns(df, required_cols, name)
+    by_header: dict[str, list[str]] = {}
+    for file in header.csv(path).inputFiles():
+        first = spark.read.text(file).first()
+        if first:
+            by_header.setdefault(first[0], []).append(file)
+    parts = [
+        check_columns(header.csv(files), required_cols, f"{name} ({files[0]})" if len(by_header) > 1 else name)
+        for files in by_header.values()
+    ] or [check_columns(header.csv(path), required_cols, name)]
+    df = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     # Every column is text, so an empty field (NULL to the CSV reader) becomes ''.
     return df.select(*[F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in df.columns])
 

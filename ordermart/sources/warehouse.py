@@ -4,13 +4,14 @@ A namespace is a directory under a root path (normally on shared storage such
 as the cluster's checkpoint folder) and a database of the same name in the
 session catalog.  Each table is a Parquet directory registered as an external
 table, so it outlives the session and ``spark.table("ns.fact_orders")`` works
-in SQL.  A refresh replaces a table whole; a refresh must never read the table
-it overwrites, and every builder here reads only upstream tables.
+in SQL.  A refresh replaces a table whole: it writes a new version folder and only
+then points the catalog entry to it, so a failed write leaves the old table.
 """
 
 from __future__ import annotations
 
 import re
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,7 +70,9 @@ class Warehouse:
         if sort_by and not bucket_by:
             keys = [*(partition_by or []), *sort_by]
             df = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-        writer = df.write.mode("overwrite").format("parquet").option("path", self.table_path(name))
+        version, fresh = f"version-{time.time_ns()}", self.qualified(f"{name}__new")
+        self.spark.sql(f"DROP TABLE IF EXISTS {fresh}")
+        writer = df.write.format("parquet").option("path", f"{self.table_path(name)}/{version}")
         for c in bloom_filter_columns or []:
             writer = writer.option(f"parquet.bloom.filter.enabled#{c}", "true")
         for k, v in (options or {}).items():
@@ -81,11 +84,23 @@ class Warehouse:
             writer = writer.bucketBy(n, *cols)
             if sort_by:
                 writer = writer.sortBy(*sort_by)
-        writer.saveAsTable(self.qualified(name))
+        writer.saveAsTable(fresh)
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+        self.spark.sql(f"ALTER TABLE {fresh} RENAME TO {self.qualified(name)}")
+
+    def latest_version(self, name: str) -> str:
+        """The folder of the newest version of a table whose write was finished."""
+        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs
+        done = hadoop.Path(f"{self.table_path(name)}/version-*/_SUCCESS")
+        found = done.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
+        folders = [f.getPath().getParent().toString() for f in found or []]
+        if not folders:
+            raise FileNotFoundError(f"no stored table {self.table_path(name)}")
+        return max(folders)
 
     def table(self, name: str) -> DataFrame:
         """Scan a stored table by its files, whether or not this session registered it."""
-        return self.spark.read.parquet(self.table_path(name))
+        return self.spark.read.parquet(self.latest_version(name))
 
     def tables(self, names) -> dict[str, DataFrame]:
         return {n: self.table(n) for n in names}

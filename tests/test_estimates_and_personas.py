@@ -49,7 +49,9 @@ def test_every_person_gets_one_known_persona(spark, setup):
     folder, _ = setup
     personas = queries.customer_personas(spark, folder)
     rfm = queries.customer_rfm_all(spark, folder)
-    assert personas.count() == rfm.count()
+    named = "coalesce(customer_unique_id, '') != ''"
+    assert personas.where(named).count() == rfm.where(named).count()
+    assert personas.where("customer_unique_id IS NULL").count() <= 1 and personas.where("customer_unique_id = ''").isEmpty()
     assert personas.select("customer_unique_id").distinct().count() == personas.count()
     known = {name for name, _ in PERSONAS}
     assert {r.persona for r in personas.select("persona").distinct().collect()} <= known

@@ -170,3 +170,35 @@ def test_streamed_reports_are_maintained_as_deltas(spark, odd):
             assert same_rows(reports.revenue_by_status(), kpis.revenue_by_status(early))
     assert same_rows(reports.monthly_revenue(), queries.monthly_revenue(spark, odd))
     assert same_rows(reports.revenue_by_status(), queries.revenue_by_status(spark, odd))
+
+
+def test_daily_refresh_takes_rows_that_arrive_later_on_an_applied_day(spark, odd):
+    orders = spark.read.parquet(f"{odd}/raw_orders.parquet").where(F.to_date("extracted_at") <= F.lit("2019-03-31"))
+    items = spark.read.parquet(f"{odd}/raw_order_items.parquet").where(F.to_date("extracted_at") <= F.lit("2019-03-31"))
+    until = orders.agg(F.max("extracted_at")).first()[0].replace(hour=0, minute=0, second=0, microsecond=0)
+    noon = F.lit(until) + F.expr("INTERVAL 12 HOURS")
+    store = IncrementalFactStore(spark, fresh(spark, "two-parts"))
+    store.apply(orders.where(F.col("extracted_at") < noon), items.where(F.col("extracted_at") < noon))
+    assert same_rows(store.apply(orders, items), fact_orders(orders, items))
+    assert same_rows(store.fact_as_of(), fact_orders(orders, items))
+
+
+def test_csv_files_of_one_extract_are_read_by_their_own_headers(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("order_id,price\no1,1.00\n", encoding="utf-8")
+    (tmp_path / "b.csv").write_text("price,order_id\n3.00,o2\n", encoding="utf-8")
+    df = read_csv_extract(spark, str(tmp_path), ["order_id", "price"], "items")
+    assert sorted(map(tuple, df.select("order_id", "price").collect())) == [("o1", "1.00"), ("o2", "3.00")]
+    (tmp_path / "c.csv").write_text("order_id,freight_value\no3,1.00\n", encoding="utf-8")
+    with pytest.raises(MissingColumnsError, match="price"):
+        read_csv_extract(spark, str(tmp_path), ["order_id", "price"], "items")
+
+
+def test_a_failed_replacement_leaves_the_old_table(spark):
+    target = Warehouse(spark, fresh(spark, "replace"), f"replace_{uuid.uuid4().hex}")
+    target.replace_table(spark.range(100), "numbers")
+    broken = spark.range(100).select(F.when(F.col("id") == 99, F.raise_error(F.lit("made to fail"))).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception, match="made to fail"):
+        target.replace_table(broken, "numbers")
+    assert target.table("numbers").count() == spark.table(target.qualified("numbers")).count() == 100
+    target.replace_table(spark.range(5), "numbers")
+    assert target.table("numbers").count() == spark.table(target.qualified("numbers")).count() == 5
