@@ -25,14 +25,14 @@ from pyspark.sql import functions as F
 from ordermart.llm.common import draw
 
 #: Labelled documents of each class that the machine is trained on, at most.
-SAMPLE_DOCS = 2000
+SAMPLE_DOCS = 1000
 #: Words that the kernel compares others with.
 LANDMARKS = 600
 #: Distances between the three characters, and what each further place costs.
 GAPS = ((1, 1), (1, 2), (2, 1), (1, 3), (2, 2), (3, 1))
 DECAY = 0.6
 #: Subsequences are counted in this many places.
-PLACES = 1 << 16
+PLACES = 1 << 15
 #: Shares of documents well below this count as none.
 RARE = 0.01
 #: Words of each clean document that the machine learns from in a round: those it takes for the worst.
@@ -44,7 +44,7 @@ _LETTER = np.array([chr(c).isalpha() for c in range(0x3000)])
 
 
 class Subsequences:
-    """The character subsequences of a text's words: place, weight and word of each."""
+    """The character subsequences of a text's words: place, weight and word of each, held in few bytes."""
 
     def __init__(self, text: str):
         chars = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)
@@ -59,28 +59,34 @@ class Subsequences:
         joined = np.zeros(len(chars), bool)
         joined[at[1:][single[1:] & single[:-1]]] = True
         self.chars = chars[~joined]
-        self.words = np.cumsum(self.chars == 0) - 1
+        self.words = (np.cumsum(self.chars == 0) - 1).astype(np.int32)
         self.count = int(self.words[-1]) + 1
         mixed = self.chars * np.uint32(0x9E3779B1)
-        place, weight, word = [], [], []
+        place, word, self.lengths = [], [], []
         for a, b in GAPS:
             n = len(mixed) - a - b
             if n <= 0:
+                self.lengths.append(0)
                 continue
             same = self.words[:n] == self.words[a + b :]
             code = (mixed[:n] * np.uint32(31) + mixed[a : a + n]) * np.uint32(0x85EBCA6B) + mixed[a + b :]
             code ^= code >> np.uint32(15)
-            place.append((code * np.uint32(0xC2B2AE35) >> np.uint32(16))[same])
+            place.append((code * np.uint32(0xC2B2AE35) >> np.uint32(17))[same].astype(np.uint16))
             word.append(self.words[:n][same])
-            weight.append(np.full(len(word[-1]), DECAY ** (a + b), np.float32))
-        self.place, self.weight, self.word = (
-            np.concatenate([np.empty(0, t), *x]).astype(t)
-            for x, t in ((place, np.int64), (weight, np.float32), (word, np.int64)))
+            self.lengths.append(len(word[-1]))
+        self.place = np.concatenate([np.empty(0, np.uint16), *place])
+        self.word = np.concatenate([np.empty(0, np.int32), *word])
+
+    @property
+    def weight(self) -> np.ndarray:
+        """Each subsequence's weight, by its gaps."""
+        return np.repeat(np.array([DECAY ** (a + b) for a, b in GAPS], np.float32), self.lengths)
 
     def scores(self, weights: np.ndarray) -> np.ndarray:
         """Each word's score by the weights of its subsequences, whatever the word's length."""
-        total = np.bincount(self.word, self.weight * weights[self.place], self.count)
-        norm = np.bincount(self.word, self.weight**2, self.count)
+        weight = self.weight
+        total = np.bincount(self.word, weight * weights[self.place], self.count)
+        norm = np.bincount(self.word, weight**2, self.count)
         return total / np.sqrt(np.maximum(norm, 1e-9))
 
     def spelled(self) -> list[bytes]:
