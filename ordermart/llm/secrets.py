@@ -46,21 +46,22 @@ def _share(value: Column, kind: str) -> Column:
     return F.regexp_count(value, F.lit(kind)) / F.char_length(value)
 
 
-#: What the forest sees of a finding, from its columns value, before and after.
-FEATURES = {
-    "length": F.char_length("value").cast("double"),
-    "digits": _share(F.col("value"), "[0-9]"),
-    "capitals": _share(F.col("value"), "[A-Z]"),
-    "marks": _share(F.col("value"), "[^A-Za-z0-9]"),
-    "hexadecimal": F.col("value").rlike("^([0-9a-f]+|[0-9A-F]+)$").cast("double"),
-    "transitions": _share(F.col("value"), "(?<=[a-z])[^a-z]|(?<=[A-Z])[^A-Z]|(?<=[0-9])[^0-9]"),
-    "dictionary": 1 - F.char_length(F.regexp_replace(F.lower("value"), "|".join(DICTIONARY), ""))
-    / F.char_length("value"),
-    "path": F.regexp_count("value", F.lit(r"[/.][A-Za-z0-9_-]+")).cast("double"),
-    "near_secret": F.concat_ws(" ", "before", "after").rlike(SECRET_WORDS).cast("double"),
-    "near_harmless": F.concat_ws(" ", "before", "after").rlike(HARMLESS_WORDS).cast("double"),
-    "assigned": F.col("before").rlike(r"[=:]\W*$").cast("double"),
-}
+def features() -> dict[str, Column]:
+    """What the forest sees of a finding, from its columns value, before and after."""
+    return {
+        "length": F.char_length("value").cast("double"),
+        "digits": _share(F.col("value"), "[0-9]"),
+        "capitals": _share(F.col("value"), "[A-Z]"),
+        "marks": _share(F.col("value"), "[^A-Za-z0-9]"),
+        "hexadecimal": F.col("value").rlike("^([0-9a-f]+|[0-9A-F]+)$").cast("double"),
+        "transitions": _share(F.col("value"), "(?<=[a-z])[^a-z]|(?<=[A-Z])[^A-Z]|(?<=[0-9])[^0-9]"),
+        "dictionary": 1 - F.char_length(F.regexp_replace(F.lower("value"), "|".join(DICTIONARY), ""))
+        / F.char_length("value"),
+        "path": F.regexp_count("value", F.lit(r"[/.][A-Za-z0-9_-]+")).cast("double"),
+        "near_secret": F.concat_ws(" ", "before", "after").rlike(SECRET_WORDS).cast("double"),
+        "near_harmless": F.concat_ws(" ", "before", "after").rlike(HARMLESS_WORDS).cast("double"),
+        "assigned": F.col("before").rlike(r"[=:]\W*$").cast("double"),
+    }
 
 
 def findings(docs: DataFrame) -> DataFrame:
@@ -91,7 +92,7 @@ def train(labelled: DataFrame, sample: int = SAMPLE_FINDINGS) -> PipelineModel:
     """A forest for findings with a ``secret`` column of 1 or 0, from ``sample`` of them at most."""
     chosen = labelled.orderBy(draw("value", "before"), "value").limit(sample)
     forest = RandomForestClassifier(featuresCol="_features", labelCol="secret", numTrees=40, maxDepth=8, seed=5)
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="_features")
+    assembler = VectorAssembler(inputCols=list(features()), outputCol="_features")
     return Pipeline(stages=[assembler, forest]).fit(chosen.select("secret", *_features()))
 
 
@@ -103,4 +104,4 @@ def judge(found: DataFrame, model: PipelineModel) -> DataFrame:
 
 
 def _features() -> list[Column]:
-    return [F.coalesce(value, F.lit(0.0)).alias(name) for name, value in FEATURES.items()]
+    return [F.coalesce(value, F.lit(0.0)).alias(name) for name, value in features().items()]
