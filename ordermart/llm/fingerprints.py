@@ -49,7 +49,7 @@ def anchors(text: Column, keep: int = ANCHORS) -> Column:
 
     def of_words(hashes: Column) -> Column:
         # The last inner substring has no second word and is NULL.
-        inner = F.zip_with(hashes, F.slice(hashes, 2, (1 << 31) - 1),
+        inner = F.zip_with(hashes, F.slice(hashes, F.lit(2), F.size(hashes)),
                            lambda a, b: a.bitwiseXOR(F.shiftleft(b, 1)))
         return let(let(inner, closed), lambda found: F.when(F.size(found) > 0, found).otherwise(
             F.transform(hashes, anchor)))

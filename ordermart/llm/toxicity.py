@@ -197,13 +197,24 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCS) -> Model:
 
     ``labels`` has ``doc_id`` and ``toxic`` (1 or 0); other values are ignored.
     """
-    texts = []
-    for toxic in (1, 0):
-        ids = labels.filter(F.col("toxic") == toxic).select("doc_id").distinct()
-        ids = ids.orderBy(draw(F.col("doc_id")), "doc_id").limit(sample)
-        rows = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id").filter("text IS NOT NULL")
-        texts.append([r["text"] for r in rows.orderBy("doc_id", "text").select("text").collect()])
-    return train(*texts)
+    ids = [
+        labels.filter(F.col("toxic") == toxic).select("doc_id", "toxic").distinct()
+        .orderBy(draw(F.col("doc_id")), "doc_id").limit(sample)
+        for toxic in (1, 0)
+    ]
+    rows = docs.select("doc_id", "text").filter("text IS NOT NULL").join(F.broadcast(ids[0].unionAll(ids[1])), "doc_id")
+
+    def learn(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["doc_id", "text"])
+        model = train(*(rows["text"][rows["toxic"] == toxic].tolist() for toxic in (1, 0)))
+        return pd.DataFrame({"weights": [model.weights.tobytes()], "cut": [model.cut], "slope": [model.slope]})
+
+    # The sample is small enough for one task, which has more memory to spare than the driver.
+    schema = "weights binary, cut double, slope double"
+    learned = rows.select("doc_id", "text", "toxic").groupBy(F.lit(0)).applyInPandas(learn, schema).collect()
+    if not learned:
+        return train([], [])
+    return Model(np.frombuffer(learned[0]["weights"], np.float32), learned[0]["cut"], learned[0]["slope"])
 
 
 def toxicity(docs: DataFrame, model: Model) -> Column:
