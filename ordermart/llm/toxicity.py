@@ -211,7 +211,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCS) -> Model:
 
     # The sample is small enough for one task, which has more memory to spare than the driver.
     schema = "weights binary, cut double, slope double"
-    learned = rows.select("doc_id", "text", "toxic").groupBy(F.lit(0)).applyInPandas(learn, schema).collect()
+    learned = rows.select("doc_id", "text", "toxic").groupBy().applyInPandas(learn, schema).collect()
     if not learned:
         return train([], [])
     return Model(np.frombuffer(learned[0]["weights"], np.float32), learned[0]["cut"], learned[0]["slope"])
