@@ -201,10 +201,11 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
         return _with_both(pairs, texts, "text").filter(_linked(shingle, percent)).select("a", "b").checkpoint()
 
     def apart(pairs: DataFrame, found: DataFrame) -> DataFrame:
-        """The pairs that no link connects yet."""
+        """The pairs (a, b) that no link connects yet, with the part that each side belongs to."""
         for side in ("a", "b"):
-            pairs = pairs.join(found.select(F.col("id").alias(side), F.col("component").alias(f"in_{side}")), side, "left")
-        return pairs.filter("coalesce(in_a, a) != coalesce(in_b, b)").select("a", "b")
+            part = found.select(F.col("id").alias(side), F.col("component").alias(f"part_{side}"))
+            pairs = pairs.join(part, side, "left").withColumn(f"part_{side}", F.coalesce(f"part_{side}", side))
+        return pairs.filter("part_a != part_b").select("a", "b", "part_a", "part_b")
 
     # Everyone with the heads of their bands: first the one most bands point to, then those still apart.
     close = heads.join(likely(heads.select("a", "b")), ["a", "b"]).checkpoint()
@@ -214,12 +215,13 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
     links = links.unionAll(confirmed(apart(close.join(best, ["a", "b"], "left_anti"), found)))
     found = components(links)
 
-    # Documents that bands connect but links do not: those outside the largest part with all others.
-    around = components(heads.select("a", "b"))
+    # Parts that bands connect but links do not form a group: those outside its largest part with all others.
+    between = apart(heads.select("a", "b"), found).select(F.col("part_a").alias("a"), F.col("part_b").alias("b"))
+    around = components(between.distinct().checkpoint())
     placed = (
-        around.select(F.col("id").alias("doc_id"), F.col("component").alias("group"))
-        .join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-        .withColumn("part", F.coalesce("component", "doc_id")).drop("component").checkpoint()
+        near.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+        .select("doc_id", F.coalesce("component", "doc_id").alias("part"))
+        .join(around.select(F.col("id").alias("part"), F.col("component").alias("group")), "part").checkpoint()
     )
     parts = placed.groupBy("group", "part").count().groupBy("group").agg(
         F.max_by("part", F.struct("count", "part")).alias("largest"), F.count("*").alias("parts"),
