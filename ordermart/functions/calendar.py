@@ -47,8 +47,3 @@ def calendar_columns(d: Column) -> dict[str, Column]:
         "day_name": day_name(d),
         "day_of_week": F.dayofweek(d),
     }
-
-
-def add_calendar(df: DataFrame, date_col: str = "date_key") -> DataFrame:
-    """Append year, quarter, month, month_name, day, day_name and day_of_week."""
-    return df.withColumns(calendar_columns(F.col(date_col)))

@@ -115,20 +115,22 @@ def is_bad_timestamp(c: str | Column) -> Column:
     return is_present(c) & parse_day_first_timestamp(c).isNull()
 
 
+def is_bad_count(c: str | Column) -> Column:
+    """True for present text that does not parse as a whole number."""
+    return is_present(c) & parse_count(c).isNull()
+
+
 def is_blank(c: str | Column) -> Column:
     """True for '' or text made only of spaces; a tab is not blank, NULL is not blank."""
     return F.coalesce(trimmed(c) == F.lit(""), F.lit(False))
 
 
-def trim_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Trim the named columns in place."""
-    return df.withColumns({c: trimmed(c) for c in cols})
-
-
-def fill_zero(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Replace NULL with 0 in the named columns, keeping each column's type."""
-    types = dict(df.dtypes)
-    return df.withColumns({c: F.coalesce(F.col(c), F.lit(0).cast(types[c])) for c in cols})
+def _checked(name: str, parsed: Column, strict: bool) -> Column:
+    """``parsed``, or with ``strict`` a failure that names the column where its text is malformed."""
+    if not strict:
+        return parsed
+    message = F.concat(F.lit(f"malformed {name}: "), F.col(name))
+    return F.when(is_present(name) & parsed.isNull(), F.raise_error(message)).otherwise(parsed)
 
 
 def blanks_to_null(df: DataFrame, cols: Iterable[str]) -> DataFrame:
@@ -136,19 +138,27 @@ def blanks_to_null(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     return df.withColumns({c: blank_to_null(c) for c in cols})
 
 
-def parse_decimals(df: DataFrame, cols: Iterable[str], precision: int = 10, scale: int = 2) -> DataFrame:
-    """Parse the named text columns in place as exact decimals (see ``parse_amount``)."""
-    return df.withColumns({c: parse_amount(c, f"decimal({precision},{scale})") for c in cols})
+def parse_decimals(
+    df: DataFrame, cols: Iterable[str], precision: int = 10, scale: int = 2, strict: bool = False
+) -> DataFrame:
+    """Parse the named text columns in place as exact decimals (see ``parse_amount``).
+
+    Malformed text becomes NULL, or with ``strict`` fails the job; so it does in
+    the two parsers below.
+    """
+    return df.withColumns({c: _checked(c, parse_amount(c, f"decimal({precision},{scale})"), strict) for c in cols})
 
 
-def parse_counts(df: DataFrame, cols: Iterable[str]) -> DataFrame:
+def parse_counts(df: DataFrame, cols: Iterable[str], strict: bool = False) -> DataFrame:
     """Parse the named text columns in place as non-negative whole numbers."""
-    return df.withColumns({c: parse_count(c) for c in cols})
+    return df.withColumns({c: _checked(c, parse_count(c), strict) for c in cols})
 
 
-def parse_timestamps(df: DataFrame, cols: Iterable[str]) -> DataFrame:
+def parse_timestamps(df: DataFrame, cols: Iterable[str], strict: bool = False) -> DataFrame:
     """Parse the named day-first text columns in place, keeping every other column."""
     cols = list(cols)
+    if strict:
+        return df.withColumns({c: _checked(c, parse_day_first_timestamp(c), strict) for c in cols})
     others = [c for c in df.columns if c not in cols]
     parsed = with_parsed_timestamps(df, cols, keep=others)
     return parsed.select(*df.columns)

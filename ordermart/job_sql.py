@@ -554,6 +554,123 @@ GROUP BY persona ORDER BY total_customers DESC, persona
 
 # Jobs that maintain or store a table they also return: their result equals the
 # batch job of the same name.
+
+_STORED_COLUMNS = {
+    "raw_orders": ["order_id", "customer_id", "order_status", *TIMESTAMP_COLUMNS],
+    "raw_order_items": ["order_id", "order_item_id", "product_id", "seller_id", "shipping_limit_date", "price",
+                        "freight_value"],
+}
+
+
+def _latest(table: str, keys: list[str]) -> str:
+    order = ", ".join(f"{c} DESC NULLS LAST" for c in ["extracted_at", *_STORED_COLUMNS[table]])
+    return (f"latest_{table} AS (SELECT * FROM {table} QUALIFY row_number() OVER "
+            f"(PARTITION BY {', '.join(map(_trim, keys))} ORDER BY {order}) = 1)")
+
+
+CURRENT_FACT_ORDERS_SQL = (
+    f"WITH {_latest('raw_orders', ['order_id'])}, {_latest('raw_order_items', ['order_id', 'order_item_id'])}, "
+    + WAREHOUSE_CTES.replace("FROM raw_order", "FROM latest_raw_order") + f" SELECT {_FACT_COLS} FROM fact_orders"
+)
+
+ORDER_STATUS_HISTORY_SQL = f"""
+WITH seen AS (
+    SELECT {_trim('order_id')} AS order_id, extracted_at, max({_trim('order_status')}) AS order_status
+    FROM raw_orders GROUP BY 1, 2
+), compared AS (
+    SELECT *, lag(order_status) OVER (PARTITION BY order_id ORDER BY extracted_at) AS earlier FROM seen
+), periods AS (
+    SELECT order_id, order_status, extracted_at AS valid_from,
+           lead(extracted_at) OVER (PARTITION BY order_id ORDER BY extracted_at) AS valid_to
+    FROM compared WHERE earlier IS DISTINCT FROM order_status
+)
+SELECT *, valid_to IS NULL AS is_current FROM periods
+"""
+
+_SOLD_LINES = """first_dates AS (
+    SELECT order_id, min(CAST(order_purchase_timestamp AS DATE)) AS order_date FROM orders_clean GROUP BY 1
+)"""
+
+CATEGORY_MONTHLY_REVENUE_SQL = f"""
+WITH {WAREHOUSE_CTES}, {_SOLD_LINES}
+SELECT CAST(year(d.order_date) AS INTEGER) AS year, CAST(month(d.order_date) AS INTEGER) AS month,
+       p.product_category_name, count(*) AS total_items_sold,
+       CAST(sum(i.price) AS DECIMAL(20,2)) AS total_product_revenue
+FROM items_parsed i LEFT JOIN first_dates d ON i.order_id = d.order_id
+LEFT JOIN dim_products p ON i.product_id = p.product_id GROUP BY 1, 2, 3
+"""
+
+SALES_CUBE_SQL = f"""
+WITH {WAREHOUSE_CTES}, {_SOLD_LINES}, states AS (
+    SELECT order_id, min(nullif(customer_state, '')) AS customer_state FROM fact_people GROUP BY 1
+), categories AS (
+    SELECT product_id, min(product_category_name) AS product_category_name FROM dim_products GROUP BY 1
+), sold AS (
+    SELECT i.*, CAST(date_trunc('month', d.order_date) AS DATE) AS sale_month, s.customer_state, c.product_category_name
+    FROM items_parsed i LEFT JOIN first_dates d ON i.order_id = d.order_id
+    LEFT JOIN states s ON i.order_id = s.order_id LEFT JOIN categories c ON i.product_id = c.product_id
+)
+SELECT sale_month, customer_state, product_category_name, grouping(sale_month) = 1 AS all_months,
+       grouping(customer_state) = 1 AS all_states, grouping(product_category_name) = 1 AS all_categories,
+       count(*) AS total_items, count(DISTINCT order_id) AS total_orders,
+       CAST(coalesce(sum(price), 0) AS DECIMAL(28,2)) AS product_revenue,
+       CAST(coalesce(sum(freight_value), 0) AS DECIMAL(28,2)) AS freight_revenue,
+       CAST(coalesce(sum(price + freight_value), 0) AS DECIMAL(28,2)) AS total_revenue
+FROM sold GROUP BY CUBE (sale_month, customer_state, product_category_name)
+"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
+WITH bought AS (
+    SELECT DISTINCT {_trim('order_id')} AS order_id, {_trim('product_id')} AS product_id FROM raw_order_items
+    WHERE {_trim('order_id')} != '' AND {_trim('product_id')} != ''
+), sold AS (SELECT product_id, count(*) AS orders FROM bought GROUP BY 1)
+SELECT a.product_id AS product_id_a, b.product_id AS product_id_b, count(*) AS orders_together,
+       any_value(x.orders) AS orders_a, any_value(y.orders) AS orders_b,
+       CAST(count(*) * (SELECT count(DISTINCT order_id) FROM bought) AS DOUBLE)
+       / CAST(any_value(x.orders) * any_value(y.orders) AS DOUBLE) AS lift
+FROM bought a JOIN bought b ON a.order_id = b.order_id AND a.product_id < b.product_id
+JOIN sold x ON x.product_id = a.product_id JOIN sold y ON y.product_id = b.product_id GROUP BY 1, 2
+"""
+
+PRODUCT_ABC_CLASSES_SQL = f"""
+WITH {WAREHOUSE_CTES}, sold AS (
+    SELECT product_id, count(*) AS items_sold, CAST(coalesce(sum(price), 0) AS DECIMAL(20,2)) AS product_revenue
+    FROM items_parsed GROUP BY 1
+), ranked AS (
+    SELECT *, row_number() OVER (ORDER BY product_revenue DESC, product_id) AS revenue_rank,
+           sum(product_revenue) OVER (ORDER BY product_revenue DESC, product_id ROWS UNBOUNDED PRECEDING) AS upto,
+           sum(product_revenue) OVER () AS total
+    FROM sold
+)
+SELECT product_id, items_sold, product_revenue, revenue_rank,
+       CASE WHEN total != 0 THEN CAST(upto AS DOUBLE) / CAST(total AS DOUBLE) END AS cumulative_share,
+       CASE WHEN (upto - product_revenue) * 100 < total * 80 THEN 'A'
+            WHEN (upto - product_revenue) * 100 < total * 95 THEN 'B' ELSE 'C' END AS abc_class
+FROM ranked
+"""
+
+
+def _malformed(table: str, columns: list[str], parse) -> list[str]:
+    return [f"SELECT '{table}' AS table_name, '{c}' AS column_name, "
+            f"count(*) FILTER (WHERE {_trim(c)} != '' AND ({parse(c)}) IS NULL) AS malformed_values FROM {table}"
+            for c in columns]
+
+
+STRICT_WAREHOUSE_BUILD_SQL = "SELECT *, sum(malformed_values) OVER () = 0 AS published FROM (" + " UNION ALL ".join([
+    *_malformed("raw_orders", TIMESTAMP_COLUMNS, _ts),
+    *_malformed("raw_order_items", ["price", "freight_value"], _amount),
+    *_malformed("raw_products", ["product_name_length", "product_description_length", "product_photos_qty"], _count),
+    *_malformed("raw_products", ["product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm"], _amount),
+]) + ")"
+
+BUILD_WAREHOUSE_WITH_LAYOUT_SQL = f"WITH {WAREHOUSE_CTES} " + " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS row_count, count(DISTINCT {c}) AS distinct_values FROM {t}"
+    for t, c in [
+        ("dim_customers", "customer_id"), ("dim_customers", "customer_unique_id"), ("dim_products", "product_id"),
+        ("dim_date", "date_key"), ("fact_orders", "order_id"), ("fact_orders", "customer_id"),
+        ("fact_orders", "order_date"), ("fact_orders", "order_status"),
+    ])
+
 STREAM_ORDER_ROLLUP_SQL = ORDER_REVENUE_ROLLUP_SQL
 STREAM_FACT_ORDERS_SQL = FACT_ORDERS_SQL
 STREAM_MONTHLY_REVENUE_SQL = MONTHLY_REVENUE_SQL
@@ -627,4 +744,12 @@ JOB_SQL: dict[str, str] = {
     "stream_revenue_by_status": STREAM_REVENUE_BY_STATUS_SQL,
     "incremental_fact_refresh": INCREMENTAL_FACT_REFRESH_SQL,
     "full_refresh_run": FULL_REFRESH_RUN_SQL,
+    "current_fact_orders": CURRENT_FACT_ORDERS_SQL,
+    "order_status_history": ORDER_STATUS_HISTORY_SQL,
+    "category_monthly_revenue": CATEGORY_MONTHLY_REVENUE_SQL,
+    "sales_cube": SALES_CUBE_SQL,
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "product_abc_classes": PRODUCT_ABC_CLASSES_SQL,
+    "strict_warehouse_build": STRICT_WAREHOUSE_BUILD_SQL,
+    "build_warehouse_with_layout": BUILD_WAREHOUSE_WITH_LAYOUT_SQL,
 }

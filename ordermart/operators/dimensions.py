@@ -21,6 +21,9 @@ from ordermart.functions.cleaning import (
 )
 from ordermart.schemas import DIM_CUSTOMERS
 
+PRODUCT_COUNTS = ["product_name_length", "product_description_length", "product_photos_qty"]
+PRODUCT_MEASURES = ["product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm"]
+
 
 def dim_customers(raw_customers: DataFrame) -> DataFrame:
     """Trim every customer column; blanks stay '' and NULL stays NULL."""
@@ -29,13 +32,11 @@ def dim_customers(raw_customers: DataFrame) -> DataFrame:
 
 def dim_products(raw_products: DataFrame) -> DataFrame:
     """Trimmed id, category with blanks as NULL, whole-number counts, two-place measures."""
-    counts = ["product_name_length", "product_description_length", "product_photos_qty"]
-    measures = ["product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm"]
     return raw_products.select(
         trimmed("product_id").alias("product_id"),
         blank_to_null("product_category_name").alias("product_category_name"),
-        *[parse_count(c).alias(c) for c in counts],
-        *[parse_amount(c).alias(c) for c in measures],
+        *[parse_count(c).alias(c) for c in PRODUCT_COUNTS],
+        *[parse_amount(c).alias(c) for c in PRODUCT_MEASURES],
     )
 
 
@@ -49,12 +50,6 @@ def purchase_dates(raw_orders: DataFrame) -> DataFrame:
     )
 
 
-def calendar_for(dates: DataFrame, date_col: str = "order_date") -> DataFrame:
-    """Calendar rows for the distinct non-NULL dates of one date column."""
-    days = dates.select(F.col(date_col).alias("date_key")).where(F.col("date_key").isNotNull()).distinct()
-    return days.withColumns(calendar_columns(F.col("date_key")))
-
-
 def dim_date(raw_orders: DataFrame) -> DataFrame:
     """One row of calendar attributes per day with at least one purchase.
 

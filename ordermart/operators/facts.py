@@ -107,19 +107,19 @@ def fact_orders(raw_orders: DataFrame, raw_items: DataFrame) -> DataFrame:
     return attach_rollup(clean_orders(raw_orders), order_revenue_rollup(raw_items))
 
 
+def first_purchase_dates(raw_orders: DataFrame) -> DataFrame:
+    """(order_id, order_date): the earliest purchase date that parses for each trimmed order id."""
+    parsed = with_parsed_timestamps(
+        raw_orders, ["order_purchase_timestamp"], keep=[trimmed("order_id").alias("order_id")])
+    return parsed.groupBy("order_id").agg(F.min(F.col("order_purchase_timestamp").cast("date")).alias("order_date"))
+
+
 def fact_order_items(raw_items: DataFrame, raw_orders: DataFrame) -> DataFrame:
     """One typed row per raw order line, with its order's earliest purchase date.
 
     The order side is first reduced to one row per trimmed order id (its earliest
     parsed purchase date), so the join never multiplies item rows.
     """
-    first_dates = (
-        with_parsed_timestamps(
-            raw_orders, ["order_purchase_timestamp"], keep=[trimmed("order_id").alias("order_id")]
-        )
-        .groupBy("order_id")
-        .agg(F.min(F.col("order_purchase_timestamp").cast("date")).alias("order_date"))
-    )
     items = with_parsed_timestamps(
         raw_items,
         ["shipping_limit_date"],
@@ -135,4 +135,4 @@ def fact_order_items(raw_items: DataFrame, raw_orders: DataFrame) -> DataFrame:
         "order_id", "order_item_id", "product_id", "seller_id", "shipping_limit_date",
         "price", "freight_value", (F.col("price") + F.col("freight_value")).alias("item_revenue"),
     )
-    return items.join(first_dates, "order_id", "left")
+    return items.join(first_purchase_dates(raw_orders), "order_id", "left")

@@ -58,9 +58,12 @@ class IncrementalFactStore:
     def _p(self, name: str) -> str:
         return f"{self.path}/{name}"
 
-    def _read(self, name: str) -> DataFrame | None:
+    def _read(self, name: str, without_run: str | None = None) -> DataFrame | None:
+        """A stored table, or None; files of ``without_run`` are not opened."""
         try:
             df = self.spark.read.parquet(self._p(name))
+            if without_run:
+                df = df.where(F.col(RUN).cast("string") != without_run)
             return _valid(df) if RUN in df.columns else df
         except Exception as exc:
             if any(m in str(exc) for m in _MISSING):
@@ -69,8 +72,7 @@ class IncrementalFactStore:
 
     def _write_run(self, df: DataFrame, name: str, last) -> None:
         """Write one run's rows into the folder of that run, replacing it."""
-        tag = "start" if last is None else last.isoformat()
-        df.write.mode("overwrite").parquet(f"{self._p(name)}/{RUN}={tag}")
+        df.write.mode("overwrite").parquet(f"{self._p(name)}/{RUN}={_run_name(last)}")
 
     def last_applied_day(self):
         """The latest day in the ledger, or None before the first batch."""
@@ -117,13 +119,13 @@ class IncrementalFactStore:
     def _running_totals(self, items: DataFrame, last) -> DataFrame:
         """Running totals per order id for each pending day on which items arrived."""
         per_day = rollup_items_by_day(parsed_items(items, extra=[DAY])).withColumn("_carried", F.lit(False))
-        prior = self._read("order_measures")
-        if prior is not None and last is not None:
-            carried = (
-                latest_measures(prior.where(F.col(DAY) <= F.lit(last)), keep_day=True)
-                .join(per_day.select("order_id").distinct(), "order_id", "left_semi")
-                .withColumn("_carried", F.lit(True))
-            )
+        # This run's own folder may hold what an earlier run of the same day wrote, and is about to be replaced.
+        prior = None if last is None else self._read("order_measures", without_run=_run_name(last))
+        if prior is not None:
+            touched = items.select(trimmed("order_id").alias("order_id")).distinct()
+            carried = latest_measures(
+                prior.where(F.col(DAY) <= F.lit(last)).join(touched, "order_id", "left_semi"), keep_day=True
+            ).withColumn("_carried", F.lit(True))
             per_day = per_day.unionByName(carried)
         by_day = Window.partitionBy("order_id").orderBy(DAY).rowsBetween(
             Window.unboundedPreceding, Window.currentRow
@@ -177,6 +179,10 @@ class IncrementalFactStore:
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in FACT_ORDERS.fields])
 
 
+def _run_name(last) -> str:
+    return "start" if last is None else last.isoformat()
+
+
 def _valid(rows: DataFrame) -> DataFrame:
     """Rows of all runs without those of days that a later run applied again.
 

@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.cleaning import (
     is_bad_amount,
+    is_bad_count,
+    is_bad_timestamp,
     is_blank,
     is_present,
     parse_amount,
     trimmed,
     with_parsed_timestamps,
 )
+from ordermart.operators.dimensions import PRODUCT_COUNTS, PRODUCT_MEASURES
 from ordermart.schemas import ORDER_TIMESTAMP_COLUMNS
 
 
@@ -115,37 +118,50 @@ def missing_date_joins(fact: DataFrame, dates: DataFrame) -> DataFrame:
     )
 
 
-QUALITY_CHECKS = [
-    "duplicate_order_ids",
-    "missing_customer_joins",
-    "missing_date_joins",
-    "negative_revenue",
-    "missing_order_dates",
-]
+#: How a malformed value is told in each raw column that the warehouse types.
+TYPED_COLUMNS = {
+    "raw_orders": dict.fromkeys(ORDER_TIMESTAMP_COLUMNS, is_bad_timestamp),
+    "raw_order_items": dict.fromkeys(("price", "freight_value"), is_bad_amount),
+    "raw_products": dict.fromkeys(PRODUCT_COUNTS, is_bad_count) | dict.fromkeys(PRODUCT_MEASURES, is_bad_amount),
+}
 
 
 def quality_report(fact: DataFrame, customers: DataFrame, dates: DataFrame) -> DataFrame:
     """The five warehouse checks as ``(check, violations)`` rows, zeros included.
 
-    The fact's own checks run as one aggregate; the grain and orphan checks each
-    need their own shuffle.  When the fact is built in the same plan, Spark reuses
-    its exchanges across the branches instead of rebuilding it per check.
+    One aggregate per order id answers the fact's own three checks; only the two
+    orphan checks need a pass of their own, and those read a single column.
     """
-    def one(name: str, df: DataFrame, col: str) -> DataFrame:
-        return df.select(F.lit(name).alias("check"), F.col(col).cast("bigint").alias("violations"))
-
-    on_fact = fact.agg(
-        F.count_if(F.col("total_revenue") < 0).alias("negative_revenue"),
-        F.count_if(F.col("order_date").isNull()).alias("missing_order_dates"),
+    per_order = fact.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("total_revenue") < 0).alias("negative"),
+        F.count_if(F.col("order_date").isNull()).alias("undated"),
+    )
+    own = per_order.agg(
+        F.count_if((F.col("rows") > 1) & F.col("order_id").isNotNull()).alias("duplicate_order_ids"),
+        F.coalesce(F.sum("negative"), F.lit(0)).cast("bigint").alias("negative_revenue"),
+        F.coalesce(F.sum("undated"), F.lit(0)).cast("bigint").alias("missing_order_dates"),
     )
-    dup = row_count(duplicate_keys(fact.select("order_id"), "order_id"), "duplicate_order_ids")
-    parts = [
-        one("duplicate_order_ids", dup, "duplicate_order_ids"),
-        one("missing_customer_joins", missing_customer_joins(fact, customers), "missing_customer_joins"),
-        one("missing_date_joins", missing_date_joins(fact, dates), "missing_date_joins"),
-        one("negative_revenue", on_fact, "negative_revenue"),
-        one("missing_order_dates", on_fact, "missing_order_dates"),
-    ]
+    parts = [own, missing_customer_joins(fact, customers), missing_date_joins(fact, dates)]
+    return reduce(DataFrame.unionByName, [
+        part.select(F.stack(F.lit(len(part.columns)), *[x for c in part.columns for x in (F.lit(c), F.col(c))])
+                    .alias("check", "violations"))
+        for part in parts
+    ])
+
+
+def malformed_values(raw: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, column_name, malformed_values) for every raw column that the warehouse types.
+
+    A value is malformed if it is present but does not parse.  Each table is read
+    once.
+    """
+    parts = []
+    for table, columns in TYPED_COLUMNS.items():
+        counts = raw[table].agg(*[F.count_if(is_bad(c)).alias(c) for c, is_bad in columns.items()])
+        pairs = [x for c in columns for x in (F.lit(c), F.col(c))]
+        parts.append(counts.select(F.lit(table).alias("table_name"), F.stack(F.lit(len(columns)), *pairs).alias(
+            "column_name", "malformed_values")))
     return reduce(DataFrame.unionByName, parts)
 
 

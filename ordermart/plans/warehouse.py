@@ -20,6 +20,22 @@ from ordermart.sources.extracts import read_raw_extracts
 from ordermart.sources.warehouse import Warehouse
 
 
+#: Columns that joins and lookups use, by table.
+INDEXED_COLUMNS = {
+    "dim_customers": ["customer_id", "customer_unique_id"],
+    "dim_products": ["product_id"],
+    "dim_date": ["date_key"],
+    "fact_orders": ["order_id", "customer_id", "order_date", "order_status"],
+}
+#: The fact and the customers are bucketed alike, so that their join moves no row.
+BUCKETED_BY = {"dim_customers": ["customer_id"], "fact_orders": ["customer_id"]}
+SORTED_BY = {
+    "dim_customers": ["customer_id"], "dim_products": ["product_id"], "dim_date": ["date_key"],
+    "fact_orders": ["order_date", "order_status"],
+}
+BLOOM_FILTERS = {"dim_customers": ["customer_unique_id"], "fact_orders": ["order_id"]}
+
+
 def star_schema(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The four warehouse tables as lazy DataFrames over the raw tables."""
     return {
@@ -58,9 +74,11 @@ def build_warehouse(raw: dict[str, DataFrame], warehouse: Warehouse) -> DataFram
 
     Each table is checked against its declared schema before it is written, and
     the builders read only the raw tables, so a rerun on the same input leaves
-    identical tables.
+    identical tables.  They are laid out for ``INDEXED_COLUMNS``, with as many
+    buckets as the session has shuffle partitions.
     """
     tables = star_schema(raw)
+    buckets = int(warehouse.spark.conf.get("spark.sql.shuffle.partitions"))
     for name in WAREHOUSE_TABLES:
         df = tables[name]
         expected = WAREHOUSE_SCHEMAS[name]
@@ -68,10 +86,39 @@ def build_warehouse(raw: dict[str, DataFrame], warehouse: Warehouse) -> DataFram
         want = [(f.name, f.dataType) for f in expected.fields]
         if got != want:
             raise TypeError(f"{name} schema {got} differs from {want}")
-        warehouse.replace_table(df, name)
+        warehouse.replace_table(
+            df, name, sort_by=SORTED_BY[name], bloom_filter_columns=BLOOM_FILTERS.get(name),
+            bucket_by=(buckets, BUCKETED_BY[name]) if name in BUCKETED_BY else None)
     return stored_row_counts(warehouse, WAREHOUSE_TABLES)
 
 
+def indexed_columns(warehouse: Warehouse) -> DataFrame:
+    """(table_name, column_name, row_count, distinct_values) of the stored ``INDEXED_COLUMNS``; each reads one column."""
+    parts = [
+        warehouse.table(name).groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
+        .agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("row_count"), F.count(column).alias("distinct_values"))
+        .select(F.lit(name).alias("table_name"), F.lit(column).alias("column_name"), "row_count", "distinct_values")
+        for name, columns in INDEXED_COLUMNS.items() for column in columns
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def strict_warehouse_build(raw: dict[str, DataFrame], warehouse: Warehouse) -> DataFrame:
+    """Build and store the warehouse only if every typed value parses.
+
+    Returns the malformed values per typed column and whether the tables were
+    published.  If any value is malformed nothing is written, and earlier stored
+    tables stay as they were.
+    """
+    found = [tuple(r) for r in quality.malformed_values(raw).collect()]
+    clean = all(malformed == 0 for _, _, malformed in found)
+    if clean:
+        build_warehouse(raw, warehouse)
+    return warehouse.spark.createDataFrame(
+        [(*row, clean) for row in found],
+        "table_name string, column_name string, malformed_values bigint, published boolean")
+
+
 def stored_quality_report(warehouse: Warehouse) -> DataFrame:
     """The quality suite over the stored fact, customers and calendar."""
     return quality.quality_report(

@@ -12,8 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.operators import dimensions, facts, joins
-from ordermart.plans import kpis, quality
+from ordermart.operators import dimensions, facts, joins, reextracts
+from ordermart.plans import kpis, quality, sales
 from ordermart.plans import warehouse as wh
 from ordermart.session import run_folder
 from ordermart.sources import layout
@@ -90,6 +90,17 @@ def fact_order_items(spark: SparkSession, folder: str) -> DataFrame:
     return facts.fact_order_items(s.raw("raw_order_items"), s.raw("raw_orders"))
 
 
+def current_fact_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The order fact with one row per order, from the latest extract of each order and order line."""
+    s = _Star(spark, folder)
+    return reextracts.current_fact_orders(s.raw("raw_orders"), s.raw("raw_order_items"))
+
+
+def order_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The periods in which each order kept its status, by the times it was extracted."""
+    return reextracts.order_status_history(_Star(spark, folder).raw("raw_orders"))
+
+
 def orders_with_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Fact rows with the person, city and state of their customer id; unmatched rows keep NULLs."""
     s = _Star(spark, folder)
@@ -201,6 +212,28 @@ def category_revenue_all(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.category_revenue_all(s.raw("raw_order_items"), s.products)
 
 
+def category_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Items sold and product revenue for each purchase month and product category."""
+    s = _Star(spark, folder)
+    return sales.category_monthly_revenue(s.raw("raw_order_items"), s.raw("raw_orders"), s.products)
+
+
+def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Items, orders and revenue by purchase month, customer state and category, with all subtotals."""
+    s = _Star(spark, folder)
+    return sales.sales_cube(s.raw("raw_order_items"), s.raw("raw_orders"), s.customers, s.products)
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Every pair of products found in one order, with how often and how much more often than chance."""
+    return sales.products_bought_together(_Star(spark, folder).raw("raw_order_items"))
+
+
+def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sold product's revenue rank, running share of all revenue and class A, B or C."""
+    return sales.product_abc_classes(_Star(spark, folder).raw("raw_order_items"))
+
+
 def top_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty people with the highest revenue, with distinct orders and revenue per row."""
     s = _Star(spark, folder)
@@ -386,6 +419,18 @@ def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return wh.build_warehouse(read_raw_tables(spark, folder), target)
 
 
+def build_warehouse_with_layout(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the star schema into a fresh namespace; rows and distinct values per indexed column."""
+    target = _scratch_warehouse(spark, "build_warehouse_with_layout")
+    wh.build_warehouse(read_raw_tables(spark, folder), target)
+    return wh.indexed_columns(target)
+
+
+def strict_warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the star schema only if every typed value parses; malformed values per typed column."""
+    return wh.strict_warehouse_build(read_raw_tables(spark, folder), _scratch_warehouse(spark, "strict_warehouse_build"))
+
+
 def write_fact_with_layout(spark: SparkSession, folder: str) -> DataFrame:
     """Store the fact split by purchase month and sorted for lookups; read it back."""
     path = f"{run_folder(spark, 'write_fact_with_layout')}/fact_orders"

@@ -70,6 +70,9 @@ class Warehouse:
         if sort_by and not bucket_by:
             keys = [*(partition_by or []), *sort_by]
             df = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+        if bucket_by:
+            n, cols = bucket_by
+            df = df.repartition(n, *cols)  # one file for each bucket
         version, fresh = f"version-{time.time_ns()}", self.qualified(f"{name}__new")
         self.spark.sql(f"DROP TABLE IF EXISTS {fresh}")
         writer = df.write.format("parquet").option("path", f"{self.table_path(name)}/{version}")
@@ -80,7 +83,6 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         if bucket_by:
-            n, cols = bucket_by
             writer = writer.bucketBy(n, *cols)
             if sort_by:
                 writer = writer.sortBy(*sort_by)
@@ -99,8 +101,17 @@ class Warehouse:
         return max(folders)
 
     def table(self, name: str) -> DataFrame:
-        """Scan a stored table by its files, whether or not this session registered it."""
-        return self.spark.read.parquet(self.latest_version(name))
+        """Scan a stored table.
+
+        Where this session's catalog holds the newest version it is read through
+        the catalog, which knows its buckets; otherwise by its files.
+        """
+        latest = self.latest_version(name)
+        if self.spark.catalog.databaseExists(self.namespace) and self.spark.catalog.tableExists(self.qualified(name)):
+            told = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").where("col_name = 'Location'").first()
+            if told and told["data_type"] == latest:
+                return self.spark.table(self.qualified(name))
+        return self.spark.read.parquet(latest)
 
     def tables(self, names) -> dict[str, DataFrame]:
         return {n: self.table(n) for n in names}

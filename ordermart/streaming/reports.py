@@ -3,46 +3,32 @@
 Both reports are sums over fact rows, and a fact row's revenue is its order's
 item total, so they change when an order row arrives (it adds a row with the
 order's current total) and when an item arrives (every stored row of that order
-gains the item's amount).  Built-in streaming aggregations cannot express that
-product, so a stateful operator keyed by trimmed order id keeps, per order:
-
-* the running item totals (count, product, freight and total revenue), and
-* how many of its rows fall in each purchase month and each status.
-
-For every micro-batch it emits *deltas* per report key: new distinct orders,
-new fact rows and the change in revenue.  Deltas are additive, so each batch is
-summed per key into one tiny file, and a report is the sum of those files.  The
-operator's state is Spark's state store; each order's rows arrive as a stream
-of Arrow batches, so an order with a very large share of the rows is summed
-batch by batch and never held whole.
+gains the item's amount).  So each micro-batch is first summed per order: the
+revenue of its items, and its order rows per month and status.  Those sums are
+stored, and joined with the earlier sums of the orders that the batch touches;
+what the batch changes in each report goes into one small file per batch, and a
+report is the sum of those files.
+
+Everything is built-in expressions, and rows are combined per order before they
+are shuffled, so an order with a very large share of the rows is never held
+whole.  A batch that runs again after a stop reads only the batches before it and
+replaces what it had written.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-from decimal import Decimal
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from ordermart.functions.calendar import month_name
 from ordermart.functions.cleaning import parse_amount, trimmed, with_parsed_timestamps
 from ordermart.functions.measures import REVENUE_TYPE, ratio
-from ordermart.streaming.changelog import read_log, start_log
+from ordermart.streaming.changelog import BATCH_COLUMN, read_log
 
-STATE_SCHEMA = (
-    "items long, product decimal(38,2), freight decimal(38,2), total decimal(38,2), "
-    "months string, statuses string"
-)
-DELTA_SCHEMA = (
-    "report string, year int, month int, order_status string, "
-    "orders long, rows long, revenue decimal(38,2)"
-)
-_NULL = "\u0000"
+DELTAS = StructType.fromDDL(
+    "report string, year int, month int, order_status string, orders long, rows long, revenue decimal(38,2)")
 
 
 def order_events(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -72,75 +58,39 @@ def order_events(orders: DataFrame, items: DataFrame) -> DataFrame:
     return order_rows.unionByName(item_rows)
 
 
-def _key(*parts) -> str:
-    return json.dumps([_NULL if p is None or (isinstance(p, float) and pd.isna(p)) else p for p in parts])
-
-
-def _unkey(text: str) -> list:
-    return [None if p == _NULL else p for p in json.loads(text)]
-
-
-def _add(a, b):
-    if a is None:
-        return b
-    if b is None:
-        return a
-    return a + b
-
-
-def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    order_id = key[0]
-    if state.exists:
-        items, product, freight, total, months_js, statuses_js = state.get
-        months, statuses = json.loads(months_js), json.loads(statuses_js)
-    else:
-        items, product, freight, total, months, statuses = 0, None, None, None, {}, {}
-    old_value = total if total is not None else Decimal("0.00")
-
-    new_months: dict[str, int] = {}
-    new_statuses: dict[str, int] = {}
-    for pdf in batches:
-        orders = pdf[pdf["kind"] == "order"]
-        for (y, m), n in orders.groupby(["year", "month"], dropna=False).size().items():
-            k = _key(None if pd.isna(y) else int(y), None if pd.isna(m) else int(m))
-            new_months[k] = new_months.get(k, 0) + int(n)
-        for s, n in orders.groupby("order_status", dropna=False).size().items():
-            k = _key(None if pd.isna(s) else s)
-            new_statuses[k] = new_statuses.get(k, 0) + int(n)
-        lines = pdf[pdf["kind"] == "item"]
-        if len(lines):
-            items += len(lines)
-            prices = [p for p in lines["price"] if p is not None and not pd.isna(p)]
-            freights = [f for f in lines["freight_value"] if f is not None and not pd.isna(f)]
-            both = [p + f for p, f in zip(lines["price"], lines["freight_value"])
-                    if p is not None and f is not None and not pd.isna(p) and not pd.isna(f)]
-            product = _add(product, sum(prices, Decimal("0.00")) if prices else None)
-            freight = _add(freight, sum(freights, Decimal("0.00")) if freights else None)
-            total = _add(total, sum(both, Decimal("0.00")) if both else None)
-    new_value = total if total is not None else Decimal("0.00")
-    change = new_value - old_value
-
-    out = []
-    for report, old, new in (("monthly", months, new_months), ("status", statuses, new_statuses)):
-        for k in set(old) | set(new):
-            before, added = old.get(k, 0), new.get(k, 0)
-            revenue = before * change + added * new_value
-            first = 1 if before == 0 and added > 0 and order_id is not None else 0
-            if added or revenue:
-                parts = _unkey(k)
-                year, month, status = (parts[0], parts[1], None) if report == "monthly" else (None, None, parts[0])
-                out.append((report, year, month, status, first, added, revenue))
-            old[k] = before + added
-    state.update((items, product, freight, total, json.dumps(months), json.dumps(statuses)))
-    if out:
-        yield pd.DataFrame(out, columns=["report", "year", "month", "order_status", "orders", "rows", "revenue"])
-
-
-def report_deltas(events: DataFrame) -> DataFrame:
-    """Per-order stateful update of the events into report deltas."""
-    return events.groupBy("order_id").applyInPandasWithState(
-        _update, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+def report_changes(items: DataFrame, rows: DataFrame, batch_id: int) -> DataFrame:
+    """What one micro-batch changes in both reports.
+
+    ``items`` (order_id, revenue) and ``rows`` (order_id, year, month,
+    order_status, rows) hold the sums of this batch and all earlier ones.
+    """
+    new = F.col(BATCH_COLUMN) == batch_id
+    touched = items.where(new).select("order_id").union(rows.where(new).select("order_id")).distinct()
+    touched = touched.withColumnRenamed("order_id", "touched")
+
+    def of_touched(sums: DataFrame, value: str, *keys: str) -> DataFrame:
+        """The sums of touched orders before and after this batch."""
+        return (
+            sums.join(touched, F.col("order_id").eqNullSafe(F.col("touched")), "left_semi").groupBy("order_id", *keys)
+            .agg(F.coalesce(F.sum(F.when(~new, F.col(value))), F.lit(0)).alias(f"{value}_before"),
+                 F.coalesce(F.sum(value), F.lit(0)).alias(f"{value}_after"))
+        )
+
+    def worth(when: str) -> Column:
+        return F.coalesce(F.col(f"revenue_{when}"), F.lit(0)).cast(REVENUE_TYPE) * F.col(f"rows_{when}")
+
+    per_order = of_touched(rows, "rows", "year", "month", "order_status").join(
+        of_touched(items, "revenue"), "order_id", "left"
+    ).withColumn("revenue", (worth("after") - worth("before")).cast("decimal(38,2)"))
+    sums = [F.sum("rows_before").alias("rows_before"), F.sum("rows_after").alias("rows_after"), F.sum("revenue").alias("revenue")]
+    added = (F.sum("rows_after") - F.sum("rows_before")).alias("rows")
+    first = F.col("order_id").isNotNull() & (F.col("rows_before") == 0)
+    monthly = per_order.groupBy("order_id", "year", "month").agg(*sums).groupBy("year", "month").agg(
+        F.count_if(first).alias("orders"), added, F.sum("revenue").alias("revenue"))
+    by_status = per_order.groupBy("order_status").agg(F.lit(0).alias("orders"), added, F.sum("revenue").alias("revenue"))
+    both = monthly.withColumn("report", F.lit("monthly")).unionByName(
+        by_status.withColumn("report", F.lit("status")), allowMissingColumns=True)
+    return both.select(*[F.col(f.name).cast(f.dataType) for f in DELTAS.fields])
 
 
 class StreamedReports:
@@ -151,25 +101,32 @@ class StreamedReports:
         self.path = path.rstrip("/")
 
     def start(self, orders: DataFrame, items: DataFrame, available_now: bool = True) -> StreamingQuery:
-        """Maintain the report deltas from a stream of raw orders and one of raw items.
-
-        Each micro-batch's deltas are summed per report key before they are
-        written, so the stored deltas stay one row per key and batch.
-        """
-        deltas = report_deltas(order_events(orders, items))
-        return start_log(
-            deltas,
-            f"{self.path}/deltas",
-            f"{self.path}/checkpoints/deltas",
-            output_mode="append",
-            available_now=available_now,
-            prepare=lambda batch: batch.groupBy("report", "year", "month", "order_status").agg(
-                F.sum("orders").alias("orders"), F.sum("rows").alias("rows"), F.sum("revenue").alias("revenue")
-            ),
+        """Maintain the report deltas from a stream of raw orders and one of raw items."""
+        writer = (
+            order_events(orders, items).writeStream.foreachBatch(self.apply_batch)
+            .option("checkpointLocation", f"{self.path}/checkpoints/deltas")
         )
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+        return writer.start()
+
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Store a micro-batch's sums per order, then what they change in the reports."""
+        sums = {
+            "order_items": batch.where("kind = 'item'").groupBy("order_id").agg(
+                F.sum(F.col("price") + F.col("freight_value")).alias("revenue")),
+            "order_rows": batch.where("kind = 'order'").groupBy("order_id", "year", "month", "order_status").agg(
+                F.count(F.lit(1)).alias("rows")),
+        }
+        stored = []
+        for name, rows in sums.items():
+            rows.write.mode("overwrite").parquet(f"{self.path}/{name}/{BATCH_COLUMN}={batch_id}")
+            log = batch.sparkSession.read.parquet(f"{self.path}/{name}")
+            stored.append(log.where(F.col(BATCH_COLUMN) <= batch_id))
+        report_changes(*stored, batch_id).write.mode("overwrite").parquet(
+            f"{self.path}/deltas/{BATCH_COLUMN}={batch_id}")
 
     def _totals(self, report: str, keys: list[str]) -> DataFrame:
-        log = read_log(self.spark, f"{self.path}/deltas", _delta_struct())
+        log = read_log(self.spark, f"{self.path}/deltas", DELTAS)
         return (
             log.where(F.col("report") == F.lit(report))
             .groupBy(*keys)
@@ -201,17 +158,3 @@ class StreamedReports:
             "total_revenue",
             ratio("total_revenue", "_rows", 5).alias("avg_order_value"),
         ).orderBy(F.desc("total_orders"), F.asc_nulls_first("order_status"))
-
-
-def _delta_struct():
-    from pyspark.sql.types import DecimalType, IntegerType, LongType, StringType, StructField, StructType
-
-    return StructType([
-        StructField("report", StringType()),
-        StructField("year", IntegerType()),
-        StructField("month", IntegerType()),
-        StructField("order_status", StringType()),
-        StructField("orders", LongType()),
-        StructField("rows", LongType()),
-        StructField("revenue", DecimalType(38, 2)),
-    ])
