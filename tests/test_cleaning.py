@@ -61,7 +61,7 @@ def test_parse_count(spark, text, expected):
 @pytest.mark.parametrize(
     "text, expected",
     [
-        ("23/01/2018 10:32", datetime(2018, 1, 23, 10, 32)),
+        ("24/08/2018 16:47", datetime(2018, 8, 24, 16, 47)),
         ("5/3/2020 9:7", datetime(2020, 3, 5, 9, 7)),
         ("  03/09/2019 01:17 ", datetime(2019, 9, 3, 1, 17)),
         ("29/02/2020 00:00", datetime(2020, 2, 29, 0, 0)),
@@ -153,3 +153,13 @@ def test_label_by_threshold_with_other_bounds(spark):
     tiers = [(2_000_000, "High Value"), (1_000_000, "Medium Value")]
     got = [r.customer_segment for r in label_by_threshold(df, "monetary", tiers).collect()]
     assert got == ["High Value", "Medium Value", "Medium Value", "Low Value", "Low Value"]
+
+
+def test_strict_parsing_fails_on_malformed_text_only(spark):
+    from ordermart.functions.cleaning import parse_counts, parse_decimals, parse_timestamps
+
+    df = spark.createDataFrame([("1.50", "7", "1/2/2020 3:04"), ("", None, " ")], "a string, n string, t string")
+    good = parse_timestamps(parse_counts(parse_decimals(df, ["a"], strict=True), ["n"], strict=True), ["t"], strict=True)
+    assert [tuple(r) for r in good.collect()] == [(D("1.50"), 7, datetime(2020, 2, 1, 3, 4)), (None, None, None)]
+    with pytest.raises(Exception, match="malformed n: 1.5"):
+        parse_counts(df.selectExpr("'1.5' AS n"), ["n"], strict=True).collect()

@@ -40,7 +40,7 @@ PRODUCTS = [
     ("p3", "", "", "", "", "", "", "", ""),
 ]
 ORDERS = [
-    ("o1", "c1", "delivered", "23/01/2018 10:32", "23/01/2018 11:00", "25/01/2018 08:00",
+    ("o1", "c1", "delivered", "23/01/2018 13:05", "23/01/2018 14:00", "25/01/2018 08:00",
      "30/01/2018 14:10", "05/02/2018 00:00"),
     ("o2", "c2", "delivered", "5/2/2018 9:05", "", "", "", ""),
     ("o3", "c3", " delivered ", "23/01/2018 23:59", "", "", "", ""),

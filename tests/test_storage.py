@@ -172,13 +172,39 @@ def test_streamed_reports_are_maintained_as_deltas(spark, odd):
     assert same_rows(reports.revenue_by_status(), queries.revenue_by_status(spark, odd))
 
 
+def test_streamed_reports_survive_a_stop_inside_a_micro_batch(spark, odd):
+    from ordermart.streaming.reports import StreamedReports
+
+    class Stopping(StreamedReports):
+        """Stops after a batch is written and before its progress is."""
+
+        def apply_batch(self, batch, batch_id):
+            super().apply_batch(batch, batch_id)
+            raise RuntimeError("made to stop")
+
+    root = fresh(spark, "stopped-batch")
+    items = spark.read.parquet(f"{odd}/raw_order_items.parquet")
+    orders = spark.read.parquet(f"{odd}/raw_orders.parquet")
+    for first in (True, False):
+        _land(items, f"{root}/in/items", "2020-06-30", first)
+        _land(orders, f"{root}/in/orders", "2020-06-30", first)
+        streams = [raw_stream(spark, f"{root}/in/{n}", df.schema) for n, df in (("orders", orders), ("items", items))]
+        with pytest.raises(Exception, match="made to stop"):
+            run_until_caught_up(Stopping(spark, f"{root}/reports").start(*streams))
+        reports = StreamedReports(spark, f"{root}/reports")
+        run_until_caught_up(reports.start(*streams))
+    assert same_rows(reports.monthly_revenue(), queries.monthly_revenue(spark, odd))
+    assert same_rows(reports.revenue_by_status(), queries.revenue_by_status(spark, odd))
+
+
 def test_daily_refresh_takes_rows_that_arrive_later_on_an_applied_day(spark, odd):
     orders = spark.read.parquet(f"{odd}/raw_orders.parquet").where(F.to_date("extracted_at") <= F.lit("2019-03-31"))
     items = spark.read.parquet(f"{odd}/raw_order_items.parquet").where(F.to_date("extracted_at") <= F.lit("2019-03-31"))
     until = orders.agg(F.max("extracted_at")).first()[0].replace(hour=0, minute=0, second=0, microsecond=0)
-    noon = F.lit(until) + F.expr("INTERVAL 12 HOURS")
     store = IncrementalFactStore(spark, fresh(spark, "two-parts"))
-    store.apply(orders.where(F.col("extracted_at") < noon), items.where(F.col("extracted_at") < noon))
+    for hours in (6, 12, 18):
+        part = F.col("extracted_at") < F.lit(until) + F.make_interval(hours=F.lit(hours))
+        store.apply(orders.where(part), items.where(part))
     assert same_rows(store.apply(orders, items), fact_orders(orders, items))
     assert same_rows(store.fact_as_of(), fact_orders(orders, items))
 
