@@ -99,6 +99,9 @@ ORDER_ROLLUP = _schema(
     "order_id string, total_items bigint, product_revenue decimal(20,2), "
     "freight_revenue decimal(20,2), total_revenue decimal(21,2)"
 )
+REPORT_DELTAS = _schema(
+    "report string, year int, month int, order_status string, orders bigint, rows bigint, revenue decimal(38,2)"
+)
 FACT_ORDER_ITEMS = _schema(
     "order_id string, order_item_id string, product_id string, seller_id string, "
     "shipping_limit_date timestamp_ntz, price decimal(10,2), freight_value decimal(10,2), "

@@ -20,17 +20,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from ordermart.functions.calendar import month_name
 from ordermart.functions.cleaning import parse_amount, trimmed, with_parsed_timestamps
 from ordermart.functions.measures import REVENUE_TYPE, ratio
+from ordermart.schemas import REPORT_DELTAS
 from ordermart.streaming.changelog import BATCH_COLUMN, read_log
 
-DELTAS = StructType.fromDDL(
-    "report string, year int, month int, order_status string, orders long, rows long, revenue decimal(38,2)")
-
-
 def order_events(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Both raw streams as one stream of events keyed by trimmed order id."""
     order_rows = with_parsed_timestamps(
@@ -90,7 +86,7 @@ def report_changes(items: DataFrame, rows: DataFrame, batch_id: int) -> DataFram
     by_status = per_order.groupBy("order_status").agg(F.lit(0).alias("orders"), added, F.sum("revenue").alias("revenue"))
     both = monthly.withColumn("report", F.lit("monthly")).unionByName(
         by_status.withColumn("report", F.lit("status")), allowMissingColumns=True)
-    return both.select(*[F.col(f.name).cast(f.dataType) for f in DELTAS.fields])
+    return both.select(*[F.col(f.name).cast(f.dataType) for f in REPORT_DELTAS.fields])
 
 
 class StreamedReports:
@@ -126,7 +122,7 @@ class StreamedReports:
             f"{self.path}/deltas/{BATCH_COLUMN}={batch_id}")
 
     def _totals(self, report: str, keys: list[str]) -> DataFrame:
-        log = read_log(self.spark, f"{self.path}/deltas", DELTAS)
+        log = read_log(self.spark, f"{self.path}/deltas", REPORT_DELTAS)
         return (
             log.where(F.col("report") == F.lit(report))
             .groupBy(*keys)
