@@ -1,33 +1,35 @@
 """Balanced label propagation: put linked documents into one shard, with even shard sizes.
 
 Documents with equal text are linked.  Every document starts with a drawn shard
-as its label.  In each round, groups of linked documents ask for the shard that
-most of their members already have; joins bring the members there as far as the
-shard's quota allows, and groups that found no room ask for another shard.
-Unlinked documents then fill the room that is left, so that the counts of any
-two shards differ by one at most.
+as its label, and a group of linked documents asks for the shard that most of its
+members have.  The few large groups are placed first.  Joins then bring the
+others to their shards as far as there is room.  Those left over are laid end to
+end along the room that remains, and the few that reach past a shard's room look
+for other room.  Only a group that no shard has room for is split, over as few
+shards as hold it.  Unlinked documents fill what is left, so that the counts of
+any two shards differ by one at most.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from ordermart.llm.common import draw, running_total
 
-#: Rounds in which groups may ask for a shard.
-ROUNDS = 4
+#: A group is large if it holds more than this part of a shard's documents.
+LARGE_PART = 1 / 64
 
 
-def balanced_shards(docs: DataFrame, shards: int, rounds: int = ROUNDS) -> DataFrame:
+def balanced_shards(docs: DataFrame, shards: int) -> DataFrame:
     """One row per document: doc_id, size, text_crc32, shard and slot.
 
     ``slot`` numbers a shard's documents from 0 without gaps.  ``size`` is the
     text's UTF-8 bytes plus 1.  ``docs`` has ``doc_id`` and ``text``; a NULL text
     counts as empty, and rows that repeat a ``doc_id`` are documents of their own.
-    Other columns are ignored.  A group larger than a shard is split.
+    Other columns are ignored.  A group that no shard has room for is split.
     """
     text = F.coalesce("text", F.lit(""))
     base = docs.select(
@@ -40,35 +42,42 @@ def balanced_shards(docs: DataFrame, shards: int, rounds: int = ROUNDS) -> DataF
     ).checkpoint()
     n = base.count()
     quotas = [n // shards + (s < n % shards) for s in range(shards)]
-    labelled = _propagate(base, quotas, rounds).checkpoint()
-
-    # Linked documents beyond a quota and unlinked ones (shard -1) share the room that is left.
-    ranked = running_total(labelled, "_label", "_draw", "doc_id", "_one", "_rank")
-    counts = {r["_label"]: r["count"] for r in labelled.groupBy("_label").count().collect()}
-    kept = [min(quotas[s], counts.get(s, 0)) for s in range(shards)]
-    over = [counts.get(s, 0) - kept[s] for s in range(shards)]
-    fits = F.col("_rank") < _of_shard(F.col("_label"), kept)
-    waiting = F.col("_rank") + F.when(F.col("_label") < 0, 0).otherwise(
-        _of_shard(F.col("_label"), [counts.get(-1, 0) + sum(over[:s]) - kept[s] for s in range(shards)]))
-    room_from = [sum(quotas[:s]) - sum(kept[:s]) for s in range(shards)]
-    placed = (
-        ranked.withColumn("_waiting", F.when((F.col("_label") >= 0) & fits, None).otherwise(waiting))
-        .withColumn("shard", F.when(F.col("_waiting").isNull(), F.col("_label"))
-                    .otherwise(_interval(F.col("_waiting"), room_from)))
-        .withColumn("slot", F.when(F.col("_waiting").isNull(), F.col("_rank")).otherwise(
-            F.col("_waiting") + _of_shard(F.col("shard"), [k - r for k, r in zip(kept, room_from)])))
+    agreed, split, room = _propagate(base, quotas)
+    # The labels after the shards are the split groups, and the last one is the unlinked documents.
+    labelled = (
+        base.join(agreed, "_group", "left")
+        .withColumn("_label", F.coalesce("_label", F.lit(shards + len(split))))
+        .select("doc_id", "size", "text_crc32", "_draw", "_one", "_label").checkpoint()
+    )
+    whole = [quotas[s] - room[s] - sum(n for parts in split for t, n in parts if t == s) for s in range(shards)]
+    stretches = [[(s, whole[s])] for s in range(shards)] + split + [list(enumerate(room))]
+
+    # All labels' documents in one line are cut into stretches that each fill the next slots of a shard.
+    labels, starts, owners, shifts, at, filled = [], [], [], [], 0, [0] * shards
+    for parts in stretches:
+        labels.append(at)
+        for s, count in parts:
+            starts.append(at)
+            owners.append(s)
+            shifts.append(filled[s] - at)
+            at, filled[s] = at + count, filled[s] + count
+    return (
+        running_total(labelled, "_label", "_draw", "doc_id", "_one", "_rank")
+        .withColumn("_place", F.col("_rank") + _entry(labels, F.col("_label")))
+        .withColumn("_stretch", _interval(F.col("_place"), starts))
+        .select("doc_id", "size", "text_crc32", _entry(owners, F.col("_stretch")).cast("int").alias("shard"),
+                (F.col("_place") + _entry(shifts, F.col("_stretch"))).alias("slot"))
     )
-    return placed.select("doc_id", "size", "text_crc32", F.col("shard").cast("int"), F.col("slot").cast("long"))
 
 
-def with_shards(docs: DataFrame, shards: int, rounds: int = ROUNDS) -> DataFrame:
+def with_shards(docs: DataFrame, shards: int) -> DataFrame:
     """``docs`` with ``shard`` and ``slot``; a ``doc_id`` may repeat, as it does in a mix."""
     def numbered(rows: DataFrame, crc: Column) -> DataFrame:
         copies = Window.partitionBy("doc_id").orderBy("_crc")
         return rows.withColumn("_crc", crc).withColumn("_copy", F.row_number().over(copies)).drop("_crc")
 
     docs = docs.drop("shard", "slot")
-    places = balanced_shards(docs, shards, rounds).select("doc_id", "text_crc32", "shard", "slot").checkpoint()
+    places = balanced_shards(docs, shards).select("doc_id", "text_crc32", "shard", "slot").checkpoint()
     return (
         numbered(docs, F.crc32(F.coalesce("text", F.lit(""))))
         .join(numbered(places, F.col("text_crc32")).drop("text_crc32"), ["doc_id", "_copy"])
@@ -76,58 +85,80 @@ def with_shards(docs: DataFrame, shards: int, rounds: int = ROUNDS) -> DataFrame
     )
 
 
-def _propagate(base: DataFrame, quotas: list[int], rounds: int) -> DataFrame:
-    """Add ``_label``: the shard that a linked document's group agreed on, or -1."""
-    shards = len(quotas)
+def _propagate(base: DataFrame, quotas: list[int]) -> tuple[DataFrame, list[list[tuple[int, int]]], list[int]]:
+    """Place every group of linked documents: (_group, _label), the split groups and the room left.
+
+    A label is the group's shard or, from ``len(quotas)`` on, stands for a split
+    group, which has a list of (shard, documents).
+    """
+    shards, room = len(quotas), list(quotas)
     votes = base.groupBy("_group", (F.col("_draw") % shards).cast("int").alias("_label")).count()
     groups = (
         votes.groupBy("_group").agg(
-            F.sum("count").alias("_left"),
+            F.sum("count").alias("_size"),
             F.max_by("_label", F.struct("count", F.xxhash64("_group", "_label"))).alias("_label"))
-        .filter("_left > 1").withColumn("_draw", draw(F.col("_group"))).checkpoint()
-    )
-    room, agreed = list(quotas), []
-    for step in range(rounds):
-        asked = running_total(groups, "_label", "_draw", "_group", "_left", "_before")
-        free = F.greatest(_of_shard(F.col("_label"), room) - F.col("_before"), F.lit(0))
-        splits = (F.col("_left") > max(room)) | F.lit(step == rounds - 1)
-        moves = asked.withColumn("_moved", F.when(F.col("_left") <= free, F.col("_left"))
-                                 .when(splits, free).otherwise(0)).checkpoint()
-        agreed.append(moves.filter("_moved > 0").select("_group", "_label", "_moved"))
-        for r in moves.groupBy("_label").agg(F.sum("_moved").alias("n")).collect():
-            room[r["_label"]] -= r["n"]
-        starts = [sum(room[:s]) for s in range(shards)]
-        groups = (
-            moves.withColumn("_left", F.col("_left") - F.col("_moved")).filter("_left > 0")
-            .withColumn("_label", _interval(draw(F.col("_group"), F.lit(step)) % max(sum(room), 1), starts))
-            .select("_group", "_left", "_label", "_draw")
-        )
-        if sum(room) == 0 or groups.isEmpty():
-            break
-    # A split group's members choose among its shards by their draw, in proportion to what was moved.
-    parts = (
-        reduce(DataFrame.unionAll, agreed).groupBy("_group")
-        .agg(F.sort_array(F.collect_list(F.struct("_label", "_moved"))).alias("_parts"))
+        .filter("_size > 1").withColumn("_draw", draw(F.col("_group"))).checkpoint()
     )
-    share = F.xxhash64("doc_id", "_draw").bitwiseAND(F.lit((1 << 31) - 1)) / float(1 << 31)
-    start = F.struct(F.lit(0).cast("long").alias("seen"), F.lit(-1).alias("label"))
-    total = F.aggregate("_parts", F.lit(0).cast("long"), lambda a, p: a + p["_moved"])
-    chosen = F.aggregate("_parts", start, lambda a, p: F.struct(
-        (a["seen"] + p["_moved"]).alias("seen"),
-        F.when(a["seen"] <= share * total, p["_label"]).otherwise(a["label"]).alias("label")))
-    return (
-        base.join(parts, "_group", "left")
-        .withColumn("_label", F.coalesce(chosen["label"], F.lit(-1)))
-        .select("doc_id", "size", "text_crc32", "_draw", "_one", "_label")
+    large = F.col("_size") > max(quotas) * LARGE_PART
+    packed = _pack(groups.filter(large).collect(), room)
+
+    asked = running_total(groups.filter(~large), "_label", "_draw", "_group", "_size", "_before")
+    asked = asked.withColumn("_fits", F.col("_before") + F.col("_size") <= _entry(room, F.col("_label"))).checkpoint()
+    _take(asked, room)
+
+    starts = [sum(room[:s]) for s in range(shards)]
+    rest = asked.filter("NOT _fits").select("_group", "_size", "_draw", F.lit(0).alias("_line"))
+    laid = (
+        running_total(rest, "_line", "_draw", "_group", "_size", "_before")
+        .withColumn("_label", _interval(F.col("_before"), starts))
+        .withColumn("_fits", _interval(F.col("_before") + F.col("_size") - 1, starts) == F.col("_label")).checkpoint()
     )
+    _take(laid, room)
+    packed += _pack(laid.filter("NOT _fits").collect(), room)
 
+    split = [parts for _, parts in packed if len(parts) > 1]
+    later = iter(range(shards, shards + len(split)))
+    rows = [(group, parts[0][0] if len(parts) == 1 else next(later)) for group, parts in packed]
+    agreed = [found.filter("_fits").select("_group", "_label") for found in (asked, laid)]
+    agreed.append(base.sparkSession.createDataFrame(rows, "_group binary, _label int"))
+    return reduce(DataFrame.unionAll, agreed), split, room
 
-def _of_shard(shard: Column, values: list[int]) -> Column:
-    """The entry of ``values`` that belongs to ``shard``."""
-    return F.get(F.array(*[F.lit(v).cast("long") for v in values]), shard)
+
+def _take(groups: DataFrame, room: list[int]) -> None:
+    """Take the room of the groups that fit."""
+    for r in groups.filter("_fits").groupBy("_label").agg(F.sum("_size").alias("n")).collect():
+        room[r["_label"]] -= r["n"]
+
+
+def _pack(groups: list[Row], room: list[int]) -> list[tuple[bytearray, list[tuple[int, int]]]]:
+    """Take room for all of these groups, the largest first: each with its (shard, documents).
+
+    A group goes to the shard it asks for or else to the fullest one that has room
+    for it.  If none has, it fills the emptiest shard and the rest looks on.
+    """
+    packed = []
+    for g in sorted(groups, key=lambda g: (-g["_size"], g["_group"])):
+        left, parts = g["_size"], []
+        while left:
+            fitting = [s for s, free in enumerate(room) if free >= left]
+            if fitting:
+                shard = g["_label"] if g["_label"] in fitting else min(fitting, key=room.__getitem__)
+            else:
+                shard = max(range(len(room)), key=room.__getitem__)
+            count = min(left, room[shard])
+            parts.append((shard, count))
+            room[shard] -= count
+            left -= count
+        packed.append((g["_group"], parts))
+    return packed
+
+
+def _entry(values: list[int], at: Column) -> Column:
+    """The entry of ``values`` at this place."""
+    return F.get(F.array(*[F.lit(v).cast("long") for v in values]), at)
 
 
 def _interval(at: Column, starts: list[int]) -> Column:
-    """The last shard whose room starts at or before ``at``; shards without room are passed over."""
+    """The last stretch that starts at or before ``at``; empty stretches are passed over."""
     bounds = F.array(*[F.lit(v).cast("long") for v in starts])
     return F.size(F.filter(bounds, lambda s: s <= at)) - 1

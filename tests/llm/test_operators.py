@@ -156,6 +156,18 @@ def test_shards_are_even_and_keep_copies_together(spark, docs, empty):
     assert sharding.balanced_shards(empty, 4).count() == 0
 
 
+@pytest.mark.parametrize("large_part", [1 / 64, 1])
+def test_copies_share_a_shard_beside_a_group_larger_than_shards(spark, monkeypatch, large_part):
+    monkeypatch.setattr(sharding, "LARGE_PART", large_part)
+    texts = ["hot"] * 534 + [f"pair {i // 2}" for i in range(800)] + [f"text {i}" for i in range(266)]
+    got = sharding.balanced_shards(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 16).collect()
+    assert sorted((r.shard, r.slot) for r in got) == [(s, n) for s in range(16) for n in range(100)]
+    spread = {}
+    for r in got:
+        spread.setdefault(texts[r.doc_id], set()).add(r.shard)
+    assert len(spread.pop("hot")) == 6 and all(len(shards) == 1 for shards in spread.values())
+
+
 def test_toxic_words_are_learned_with_gaps(docs):
     # Made-up insults.
     toxic = [f"{prose(30, 200 + i)} {['grobnik', 'splurfo', 'grobnikel'][i % 3]} {prose(10, i)}" for i in range(60)]
