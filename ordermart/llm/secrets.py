@@ -1,9 +1,9 @@
 """Find leaked secrets and sort out false alarms with a random forest, without Python on the way.
 
-Long words with a digit in them are candidates.  A forest trained on labelled
-findings judges each by its length, how often the kind of character changes, how
-much of it dictionary words cover, whether it looks like a path, and the words
-around it.
+Every run of characters that secrets are made of is a candidate, wherever it
+stands in a word.  A forest trained on labelled findings judges each by its
+length, its digits, how often the kind of character changes, how much of it
+dictionary words cover, whether it looks like a path, and the words around it.
 """
 
 from __future__ import annotations
@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from ordermart.llm.common import draw
 from ordermart.llm.fingerprints import let
 
-#: Shorter words are no candidates.
-MIN_CHARS = 16
-#: The candidate inside a word, without quotes and what is assigned to.
-VALUE = r"([A-Za-z0-9+/_.~-]{16,}=*)[^A-Za-z0-9]*$"
+#: A candidate, with the padding that ends an encoded value.
+VALUE = r"[A-Za-z0-9+/_.~-]+(?:={1,2}(?![A-Za-z0-9+/_.~=-]))?"
+#: Words, or candidates of the same word, that count as standing before a candidate.
+NEAR = 3
 #: Labelled findings that the forest is trained on, at most.
 SAMPLE_FINDINGS = 20_000
 
@@ -65,26 +65,39 @@ def features() -> dict[str, Column]:
 
 
 def findings(docs: DataFrame) -> DataFrame:
-    """(doc_id, word, value, before, after): every candidate with three words before and one after it.
-
-    ``word`` is the candidate's place among the words of the text, from 0.  NULL
-    and empty texts have none.  ``docs`` has ``doc_id`` and ``text``; other columns
-    are ignored, and repeated rows are searched each.
+    """(doc_id, word, value, before, after): every candidate with what stands before and after it.
+
+    ``word`` is the place of the candidate's word in the text, from 0; a word can
+    hold several.  ``before`` has the three candidates before it in its word, and
+    the three words before that one if there are fewer.  ``after`` is the next
+    candidate of the word, or the next word.  NULL and empty texts have none.
+    ``docs`` has ``doc_id`` and ``text``; other columns are ignored, and repeated
+    rows are searched each.
     """
-    def candidates(words: Column) -> Column:
-        return F.array_compact(F.transform(words, lambda word, i: F.when(
-            (F.char_length(word) >= MIN_CHARS) & word.rlike("[0-9]"),
-            F.struct(i.alias("word"), word.alias("text"),
-                     F.concat_ws(" ", *[F.get(words, i - k) for k in (3, 2, 1)]).alias("before"),
-                     F.coalesce(F.get(words, i + 1), F.lit("")).alias("after")))))
+    def in_context(words: Column) -> Column:
+        return F.transform(words, lambda word, i: F.struct(
+            i.alias("word"), word.alias("text"),
+            F.concat_ws(" ", *[F.get(words, i - k) for k in range(NEAR, 0, -1)]).alias("before"),
+            F.coalesce(F.get(words, i + 1), F.lit("")).alias("after")))
+
+    def candidates(at: Column) -> Column:
+        def candidate(value: Column, i: Column) -> Column:
+            near = [F.coalesce(part, F.lit("")) for k in range(NEAR, 0, -1)
+                    for part in (F.get(at["values"], i - k), F.get(at["gaps"], i - k + 1))]
+            return F.struct(
+                value.alias("value"),
+                F.concat_ws(" ", F.when(i < NEAR, at["before"]), F.concat(*near)).alias("before"),
+                F.coalesce(F.get(at["values"], i + 1), at["after"]).alias("after"))
+
+        return F.transform(at["values"], candidate)
 
     words = F.array_remove(F.split("text", r"[\x20\x09-\x0D]+"), "")
-    value = F.regexp_extract("at.text", VALUE, 1)
+    parts = F.struct(F.regexp_extract_all("at.text", F.lit(VALUE), F.lit(0)).alias("values"),
+                     F.split("at.text", VALUE).alias("gaps"), "at.before", "at.after")
     return (
-        docs.select("doc_id", F.explode(let(words, candidates)).alias("at"))
-        .select("doc_id", "at.word", value.alias("value"), F.concat_ws(
-            " ", "at.before", F.call_function("substring_index", F.col("at.text"), value, F.lit(1))).alias("before"), "at.after")
-        .filter(F.col("value").rlike("[0-9]"))
+        docs.select("doc_id", F.explode(let(words, in_context)).alias("at"))
+        .select("doc_id", "at.word", F.explode(let(parts, candidates)).alias("at"))
+        .select("doc_id", "word", "at.value", "at.before", "at.after")
     )
 
 

@@ -192,7 +192,24 @@ def test_forest_tells_secrets_from_digests(spark, empty):
     made = [(i, hashlib.sha1(str(i).encode()).hexdigest()) for i in range(200)]
     rows = [(i, f"some words {'token = ' if i % 2 else 'commit '}{v} more") for i, v in made] + [(900, None), (901, "")]
     found = secrets.findings(spark.createDataFrame(rows, "doc_id long, text string"))
-    assert {(r.doc_id, r.value) for r in found.collect()} == set(made)
-    model = secrets.train(found.filter("doc_id < 100").selectExpr("*", "double(doc_id % 2) AS secret"))
-    assert all(r.secret == (r.doc_id % 2 == 1) for r in secrets.judge(found, model).collect())
+    assert {(r.doc_id, r.value) for r in found.collect() if len(r.value) == 40} == set(made)
+    labelled = found.filter("doc_id < 100").selectExpr("*", "double(doc_id % 2 = 1 AND length(value) = 40) AS secret")
+    model = secrets.train(labelled)
+    judged = secrets.judge(found, model).filter("secret").collect()
+    assert sorted((r.doc_id, r.value) for r in judged) == [(i, v) for i, v in made if i % 2]
     assert secrets.judge(secrets.findings(empty), model).count() == 0
+
+
+def test_secrets_are_candidates_wherever_they_stand_in_a_word(spark):
+    # Invented credentials.
+    key = hashlib.md5(b"made up").hexdigest()
+    rows = [
+        (f'a {{"token":"{key}","user":"bob"}} b', key, 'a {"token":"', "user"),
+        (f"https://example.com/a?api_key={key}&lang=en", key, "https://example.com/a?api_key=", "lang"),
+        (f'token="{key}";ttl=60', key, 'token="', "ttl"),
+        ("password=kuTrewop; next", "kuTrewop", "password=", "next"),
+        ("a:b:c:d:e0Fg==", "e0Fg==", "b:c:d:", ""),
+    ]
+    found = secrets.findings(spark.createDataFrame([(i, r[0]) for i, r in enumerate(rows)], "doc_id long, text string"))
+    got = {(r.doc_id, r.value, r.before.strip(), r.after) for r in found.collect()}
+    assert {(i, *r[1:]) for i, r in enumerate(rows)} <= got
