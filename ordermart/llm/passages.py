@@ -134,7 +134,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                     if w not in seen:
                         seen.add(w)
                     elif out and out[-1][0] == doc and out[-1][1] <= i <= out[-1][2]:
-                        out[-1] = (doc, out[-1][1], i + window)
+                        out[-1] = (doc, out[-1][1], max(out[-1][2], i + window))
                     else:
                         out.append((doc, i, i + window))
             yield pd.DataFrame(out, columns=["doc_id", "first", "past"])

@@ -87,6 +87,14 @@ def test_passages_match_a_plain_scan(docs, empty, texts):
     assert passages.drop_repeated_passages(empty).count() == 0
 
 
+def test_a_copy_read_by_another_task_goes_entirely(spark):
+    # The windows of this text are judged in an order that comes back to the middle of a longer passage.
+    text = prose(60, 2829)
+    two = spark.createDataFrame([(1, text), (2, text)], "doc_id long, text string").repartitionByRange(2, "doc_id")
+    got = passages.drop_repeated_passages(two).collect()
+    assert {r.doc_id: (r.text, r.n_removed) for r in got} == {1: (text, 0), 2: ("", 60)}
+
+
 def test_near_duplicates_match_all_pairs(docs, empty, texts):
     sets = {}
     for i, t in texts.items():
