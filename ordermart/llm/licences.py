@@ -47,9 +47,21 @@ def digest(text: Column) -> Column:
     return F.sha2(text, 256)
 
 
-def known_licences(spark, texts: list[tuple[str, str]] | None = None) -> DataFrame:
-    """(digest, licence) of a list of (licence, text); by default that of :mod:`licence_texts`."""
+def licence_files(spark, folder: str) -> DataFrame:
+    """(licence, text) of a folder of whole licence texts, each file named like ``Apache-2.0.txt``."""
+    files = spark.read.text(folder, wholetext=True)
+    return files.select(F.regexp_replace("_metadata.file_name", r"\.(txt|md)$", "").alias("licence"),
+                        F.col("value").alias("text"))
+
+
+def known_licences(spark, texts: list[tuple[str, str]] | None = None, more: DataFrame | None = None) -> DataFrame:
+    """(digest, licence) of a list of (licence, text); by default that of :mod:`licence_texts`.
+
+    ``more`` is a table of further ones with ``licence`` and ``text``, such as :func:`licence_files`.
+    """
     rows = spark.createDataFrame(texts or catalogue(), "licence string, text string")
+    if more is not None:
+        rows = rows.unionByName(more.select("licence", "text"))
     whole = F.array_join(canonical_lines(F.col("text")), " ")
     return rows.select(digest(whole).alias("digest"), "licence").groupBy("digest").agg(F.min("licence").alias("licence"))
 

@@ -195,6 +195,16 @@ def test_licences_match_as_a_whole_or_by_a_notice(spark, empty):
     assert licences.find_licences(empty, licences.known_licences(spark)).count() == 0
 
 
+def test_whole_licences_are_found_from_a_folder_of_files(spark, tmp_path):
+    # A made-up licence.
+    text = "Sample Licence\n\nYou may read this work.\nYou may copy it, too.\n"
+    (tmp_path / "Sample-1.0.txt").write_text(text)
+    known = licences.known_licences(spark, more=licences.licence_files(spark, str(tmp_path)))
+    docs = spark.createDataFrame([(1, text.upper()), (2, TEXTS["ISC"]), (3, text + "not")], "doc_id long, text string")
+    found = licences.find_licences(docs, known).collect()
+    assert sorted(map(tuple, found)) == [(1, None, "Sample-1.0"), (2, None, "ISC")]
+
+
 def test_forest_tells_secrets_from_digests(spark, empty):
     # Invented credentials and digests.
     made = [(i, hashlib.sha1(str(i).encode()).hexdigest()) for i in range(200)]
