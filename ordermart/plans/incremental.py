@@ -1,211 +1,152 @@
-"""Keep the stored order fact current as raw rows arrive in daily batches.
-
-A batch is every raw order and item row whose ``extracted_at`` falls on one
-calendar day; batches are applied in day order.  The store keeps the fact in a
-temporal form, so the fact after any applied batch can be read back and a late
-item updates its order without rewriting history:
-
-* ``order_rows``: the cleaned order rows with the day they arrived;
-* ``order_measures``: for each order id and each day on which items for it
-  arrived, the item count and revenue sums of every item received up to and
-  including that day (running totals);
-* ``batches``: the ledger of applied days, written after the data;
-* ``fact``: the fact after the latest applied day, materialized for readers and
-  split by purchase month; a run rewrites only the months it changed.
-
-The fact after day *d* is the order rows that arrived by *d*, each joined to the
-latest running totals of its order id up to *d* and zero-filled, exactly as the
-full build computes it from the rows received so far.
-
-A run applies every pending day, in day order.  Item rows are first summed per
-(order id, day), so however many lines one order or one day holds, the running
-totals come from at most one row per order and day, carried forward by a window
-over days per order id.  A run writes its rows into one folder per table named
-after the last day applied before it, and the ledger is written last.  A run
-stopped at any point has not changed the ledger, so the next run writes into
-the same folders, replacing whatever the stopped run left there, and no day is
-applied twice or skipped.
+"""Keep the stored order fact current as raw rows arrive, whatever their order.
+
+Rows usually arrive in daily batches, but a day may come in parts, and a row may
+come long after its day.  Each call of :meth:`IncrementalFactStore.apply` stores:
+
+* ``raw_orders`` and ``raw_order_items``: the rows that were new, as received;
+* ``fact``: the purchase months that hold an order the new rows touch, rewritten;
+* ``waiting``: revenue sums of the items whose order has not arrived yet;
+* ``runs``: the days and months of the call, written last.
+
+A call works from the new rows and the stored fact.  Revenue only adds up, so an
+order's new measures are its stored ones plus those of the new items; no earlier
+raw row is read again, but for those of the same days, to tell which rows are new.
+
+Every call writes into folders of its own, and only those named in ``runs`` are
+ever read.  So a call that stopped midway has changed nothing and can be repeated.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
+import time
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.functions.cleaning import trimmed
-from ordermart.operators.facts import attach_rollup, clean_orders, parsed_items, rollup_items
-from ordermart.operators.joins import broadcast_if_small
+from ordermart.operators.facts import attach_rollup, clean_orders, fact_orders, order_revenue_rollup
 from ordermart.schemas import FACT_ORDERS, ORDER_ROLLUP
 
 DAY = "batch_day"
-RUN = "applied_after"
 MONTH = "purchase_month"
-# Bound on the distinct purchase months a run may rewrite (10,000 years).
-MAX_MONTHS = 120_000
 MEASURES = ["total_items", "product_revenue", "freight_revenue", "total_revenue"]
-_MISSING = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+RAW = ("raw_orders", "raw_order_items")
+_RUNS = "days array<date>, months array<date>, applied_at timestamp, run long"
+#: Folder name that Spark gives to the NULL value of a column that splits a table.
+_NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 
 
 class IncrementalFactStore:
-    """The temporal fact store under ``path``."""
+    """The stored fact and what it was built from, under ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, day_col: str = "extracted_at"):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.day_col = day_col
 
-    def _p(self, name: str) -> str:
-        return f"{self.path}/{name}"
-
-    def _read(self, name: str, without_run: str | None = None) -> DataFrame | None:
-        """A stored table, or None; files of ``without_run`` are not opened."""
+    def _runs(self) -> DataFrame:
+        """The finished calls: their days, the months they wrote and their number."""
         try:
-            df = self.spark.read.parquet(self._p(name))
-            if without_run:
-                df = df.where(F.col(RUN).cast("string") != without_run)
-            return _valid(df) if RUN in df.columns else df
-        except Exception as exc:
-            if any(m in str(exc) for m in _MISSING):
-                return None
-            raise
-
-    def _write_run(self, df: DataFrame, name: str, last) -> None:
-        """Write one run's rows into the folder of that run, replacing it."""
-        df.write.mode("overwrite").parquet(f"{self._p(name)}/{RUN}={_run_name(last)}")
-
-    def last_applied_day(self):
-        """The latest day in the ledger, or None before the first batch."""
-        ledger = self._read("batches")
-        return None if ledger is None else ledger.agg(F.max(DAY)).first()[0]
-
-    def applied_days(self) -> DataFrame | None:
-        """The ledger: one row per applied day."""
-        ledger = self._read("batches")
-        return None if ledger is None else ledger.groupBy(DAY).agg(F.max("applied_at").alias("applied_at"))
-
-    def apply(self, raw_orders: DataFrame, raw_items: DataFrame, day_col: str = "extracted_at") -> DataFrame:
-        """Apply every arrived day from the last applied one on; return the stored fact.
-
-        Rows of the last applied day may still have been arriving, so that day is
-        applied again: pass all of its rows, not only the new ones.
+            return self.spark.read.parquet(f"{self.path}/runs")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], _RUNS)
+
+    def applied_days(self) -> DataFrame:
+        """(batch_day, applied_at): every day of which rows were applied, and when last."""
+        days = self._runs().select(F.explode("days").alias(DAY), "applied_at")
+        return days.groupBy(DAY).agg(F.max("applied_at").alias("applied_at"))
+
+    def received(self, name: str) -> DataFrame | None:
+        """Every raw row applied so far, as it was received; None before the first."""
+        runs = self._runs().select("run")
+        if runs.isEmpty():
+            return None
+        return self.spark.read.parquet(f"{self.path}/{name}").join(F.broadcast(runs), "run", "left_semi").drop("run")
+
+    def _new_rows(self, name: str, rows: DataFrame) -> DataFrame:
+        """The rows that were not applied before, with repeats counted."""
+        known = self.received(name)
+        if known is None:
+            return rows
+        first, last = rows.agg(F.min(self.day_col), F.max(self.day_col)).first()
+        same_time = F.col(self.day_col).between(F.lit(first), F.lit(last)) | F.col(self.day_col).isNull()
+        return rows.exceptAll(known.where(same_time).select(*rows.columns))
+
+    def apply(self, raw_orders: DataFrame, raw_items: DataFrame) -> DataFrame:
+        """Add the rows that were not applied before; return the stored fact.
+
+        Pass only what arrived since the last call, or everything received so far:
+        a row is skipped if an equal one, arrival time included, was applied by an
+        earlier call.  So exact repeats of a row count only if they come in one call.
         """
-        last = self.last_applied_day()
-        last = last and last - timedelta(days=1)
-
-        def pending(df: DataFrame) -> DataFrame:
-            df = df.withColumn(DAY, F.to_date(F.col(day_col)))
-            return df if last is None else df.where(F.col(DAY) > F.lit(last))
-
-        orders, items = pending(raw_orders), pending(raw_items)
-        days = orders.select(DAY).unionByName(items.select(DAY)).distinct()
-        upto = days.agg(F.max(DAY)).first()[0]
-        if upto is None:
-            return self.fact()
-        self._write_run(clean_orders(orders, extra=[DAY]), "order_rows", last)
-        self._write_run(self._running_totals(items, last), "order_measures", last)
-        touched = (
-            orders.select(trimmed("order_id").alias("order_id"))
-            .unionByName(items.select(trimmed("order_id").alias("order_id")))
-            .distinct()
-        )
-        self._materialize(upto, touched if last is not None else None)
-        # The ledger is the commit: one file per run, appended after the data.
-        days.withColumn("applied_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(
-            self._p("batches")
-        )
+        run = time.time_ns()
+        new = {}
+        for name, rows in zip(RAW, (raw_orders, raw_items)):
+            path = f"{self.path}/{name}/run={run}"
+            self._new_rows(name, rows).write.parquet(path)
+            new[name] = self.spark.read.schema(rows.schema).parquet(path)
+        arrived = [r.select(F.to_date(self.day_col).alias(DAY)) for r in new.values()]
+        days = [r[0] for r in arrived[0].union(arrived[1]).distinct().collect()]
+        if days:
+            months = self._update(run, *new.values())
+            self.spark.createDataFrame([(days, months)], "days array<date>, months array<date>").coalesce(1).withColumn(
+                "applied_at", F.current_timestamp()).write.parquet(f"{self.path}/runs/run={run}")
         return self.fact()
 
-    def _running_totals(self, items: DataFrame, last) -> DataFrame:
-        """Running totals per order id for each pending day on which items arrived."""
-        per_day = rollup_items_by_day(parsed_items(items, extra=[DAY])).withColumn("_carried", F.lit(False))
-        # This run's own folder may hold what an earlier run of the same day wrote, and is about to be replaced.
-        prior = None if last is None else self._read("order_measures", without_run=_run_name(last))
-        if prior is not None:
-            touched = items.select(trimmed("order_id").alias("order_id")).distinct()
-            carried = latest_measures(
-                prior.where(F.col(DAY) <= F.lit(last)).join(touched, "order_id", "left_semi"), keep_day=True
-            ).withColumn("_carried", F.lit(True))
-            per_day = per_day.unionByName(carried)
-        by_day = Window.partitionBy("order_id").orderBy(DAY).rowsBetween(
-            Window.unboundedPreceding, Window.currentRow
-        )
-        types = {f.name: f.dataType for f in ORDER_ROLLUP.fields}
-        running = per_day.select(
-            "order_id", DAY, "_carried",
-            *[F.sum(c).over(by_day).cast(types[c]).alias(c) for c in MEASURES],
-        )
-        return running.where(~F.col("_carried")).drop("_carried")
-
-    def _materialize(self, upto, touched: DataFrame | None) -> None:
-        """Rewrite the fact's purchase months that hold an order touched by this run.
-
-        Rows stored for days past ``upto`` can only be leftovers of a stopped
-        run; they are not part of this fact and are replaced when their day is
-        applied.  With ``touched=None`` (the first run) every month is written.
-        """
-        fact = self.fact_as_of(upto).withColumn(MONTH, F.trunc("order_date", "month"))
-        if touched is not None:
-            months = fact.join(touched, "order_id", "left_semi").select(MONTH).distinct()
-            # One row per month: broadcast it (after checking) rather than shuffle the fact by month.
-            months = broadcast_if_small(months, MAX_MONTHS)
-            fact = fact.join(months, fact[MONTH].eqNullSafe(months[MONTH]), "left_semi")
-        (
-            fact.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(MONTH)
-            .parquet(self._p("fact"))
-        )
-
-    def fact_as_of(self, day=None) -> DataFrame:
-        """The fact after the batch of ``day``; after every stored day when None."""
-        rows = self._read("order_rows")
-        measures = self._read("order_measures")
-        if day is not None:
-            rows = rows.where(F.col(DAY) <= F.lit(day))
-            if measures is not None:
-                measures = measures.where(F.col(DAY) <= F.lit(day))
-        if measures is None:
-            latest = self.spark.createDataFrame([], ORDER_ROLLUP)
-        else:
-            latest = latest_measures(measures)
-        return attach_rollup(rows.drop(DAY), latest).select(*FACT_ORDERS.fieldNames())
-
-    def fact(self) -> DataFrame:
-        """The materialized fact after the last applied day (empty before the first)."""
-        df = self._read("fact")
-        if df is None:
+    def _update(self, run: int, raw_orders: DataFrame, raw_items: DataFrame) -> list[date | None]:
+        """Write the months and the waiting items that the new rows change; return the months."""
+        orders = attach_rollup(clean_orders(raw_orders), self.spark.createDataFrame([], ORDER_ROLLUP))
+        added, waiting = order_revenue_rollup(raw_items), self._waiting()
+        touched = orders.select("order_id").union(added.select("order_id")).distinct()
+        month = F.trunc("order_date", "month").alias(MONTH)
+        # Of the whole stored fact, only the ids and dates are looked up.
+        held = self.fact().select("order_id", "order_date").join(touched, "order_id", "left_semi")
+        months = [r[0] for r in held.select(month).union(orders.select(month)).distinct().collect()]
+        stored = self._months(months)
+        known = stored.join(touched, "order_id", "left_semi").groupBy("order_id").agg(
+            *[F.max(m).alias(m) for m in MEASURES])  # an order's rows agree on its measures
+        totals = known.unionByName(waiting).unionByName(added).groupBy("order_id").agg(
+            *[F.sum(m).alias(m) for m in MEASURES])
+        rows = stored.unionByName(orders)
+        fresh = rows.join(totals.select("order_id", F.struct(*MEASURES).alias("_sums")), "order_id", "left").withColumns(
+            {m: F.coalesce(f"_sums.{m}", m) for m in MEASURES}).select(*_typed(FACT_ORDERS), month)
+        fresh.hint("rebalance", MONTH).write.partitionBy(MONTH).parquet(f"{self.path}/fact/run={run}")
+        arrived = known.select("order_id").union(orders.select("order_id"))
+        totals.join(arrived, "order_id", "left_anti").select(*_typed(ORDER_ROLLUP)).write.parquet(
+            f"{self.path}/waiting/run={run}")
+        return months
+
+    def _waiting(self) -> DataFrame:
+        last = self._runs().agg(F.max("run")).first()[0]
+        if last is None:
+            return self.spark.createDataFrame([], ORDER_ROLLUP)
+        return self.spark.read.schema(ORDER_ROLLUP).parquet(f"{self.path}/waiting/run={last}")
+
+    def _months(self, wanted: list[date | None] | None = None) -> DataFrame:
+        """The stored fact rows of some purchase months, or of all, each from the last call that wrote it."""
+        written = self._runs().select(F.explode("months").alias(MONTH), "run").groupBy(MONTH).agg(F.max("run"))
+        paths = [f"{self.path}/fact/run={run}/{MONTH}={month or _NO_MONTH}"
+                 for month, run in written.collect() if wanted is None or month in wanted]
+        if not paths:
             return self.spark.createDataFrame([], FACT_ORDERS)
-        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in FACT_ORDERS.fields])
-
-
-def _run_name(last) -> str:
-    return "start" if last is None else last.isoformat()
-
-
-def _valid(rows: DataFrame) -> DataFrame:
-    """Rows of all runs without those of days that a later run applied again.
-
-    A run's folder is named after the last day it left as it was.
-    """
-    run = F.col(RUN).cast("string")
-    runs = [str(r[0]) for r in rows.select(RUN).distinct().collect()]
-    later = [F.lit(r) for r in runs if r != "start"]
-    if later:
-        rows = rows.where(~F.exists(F.array(*later), lambda r: (
-            (run == "start") | (r > run)) & (r < F.col(DAY).cast("string"))))
-    return rows.drop(RUN)
+        return self.spark.read.schema(FACT_ORDERS).parquet(*paths)
 
+    def fact(self) -> DataFrame:
+        """The stored fact after the last finished call (empty before the first)."""
+        return self._months()
 
-def rollup_items_by_day(items: DataFrame) -> DataFrame:
-    """Item count and revenue sums per (order id, day): the day's additions."""
-    return rollup_items(items, keys=("order_id", DAY))
+    def fact_as_of(self, day=None) -> DataFrame:
+        """The fact of the rows that arrived up to ``day``, or of all, built anew from the received rows."""
+        received = [self.received(name) for name in RAW]
+        if received[0] is None:
+            return self.fact()
+        if day is not None:
+            received = [rows.where(F.to_date(self.day_col) <= F.lit(day)) for rows in received]
+        return fact_orders(*received)
 
 
-def latest_measures(measures: DataFrame, keep_day: bool = False) -> DataFrame:
-    """The running totals of each order id from its latest day."""
-    latest = measures.groupBy("order_id").agg(
-        F.max_by(F.struct(*MEASURES), F.col(DAY)).alias("m"), F.max(DAY).alias(DAY)
-    )
-    cols = ["order_id", *([DAY] if keep_day else []), *[F.col(f"m.{c}").alias(c) for c in MEASURES]]
-    return latest.select(*cols)
+def _typed(schema) -> list:
+    return [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]

@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.functions.cleaning import trimmed
+from ordermart.operators.customers import customer_history
 from ordermart.operators.dimensions import dim_customers, dim_date, dim_products
 from ordermart.operators.facts import fact_orders
 from ordermart.plans import kpis, quality
@@ -33,6 +35,9 @@ SORTED_BY = {
     "dim_customers": ["customer_id"], "dim_products": ["product_id"], "dim_date": ["date_key"],
     "fact_orders": ["order_date", "order_status"],
 }
+#: Rows that a bucket should hold at most, and rows of one customer that may be too many for a bucket.
+BUCKET_ROWS = 2_000_000
+HOT_ROWS = 1_000
 BLOOM_FILTERS = {"dim_customers": ["customer_unique_id"], "fact_orders": ["order_id"]}
 
 
@@ -49,10 +54,10 @@ def star_schema(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
 def stored_row_counts(warehouse: Warehouse, names) -> DataFrame:
     """``(table_name, row_count)`` for each stored table, counted from its files."""
     parts = [
-        warehouse.table(n).agg(F.count(F.lit(1)).alias("row_count")).select(
+        table.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(n).alias("table_name"), "row_count"
         )
-        for n in names
+        for n, table in warehouse.tables(names).items()
     ]
     return reduce(DataFrame.unionByName, parts)
 
@@ -69,16 +74,34 @@ def ingest_raw_extracts(spark: SparkSession, csv_paths: dict[str, str], warehous
     return land_raw_tables(read_raw_extracts(spark, csv_paths), warehouse)
 
 
+def bucket_count(raw_orders: DataFrame) -> int | None:
+    """Buckets by customer id for the orders; None if one customer would overfill its bucket.
+
+    There are as many as the session has shuffle partitions, and more for large
+    tables.  A bucket is read by one task, so where one customer id holds more rows
+    than a bucket should, the tables are split into ranges instead: then several
+    files share that customer, and adaptive execution splits it in joins.
+    """
+    conf = raw_orders.sparkSession.conf
+    rows, heaviest = (
+        raw_orders.groupBy(trimmed("customer_id")).agg(F.count(F.lit(1)).alias("rows"))
+        .agg(F.coalesce(F.sum("rows"), F.lit(0)), F.coalesce(F.max("rows"), F.lit(0))).first()
+    )
+    buckets = max(int(conf.get("spark.sql.shuffle.partitions")), -(-rows // BUCKET_ROWS))
+    buckets = min(buckets, int(conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    return None if heaviest > HOT_ROWS and heaviest * buckets > rows else buckets
+
+
 def build_warehouse(raw: dict[str, DataFrame], warehouse: Warehouse) -> DataFrame:
     """Build and store the dimensions and the fact as a full refresh.
 
     Each table is checked against its declared schema before it is written, and
     the builders read only the raw tables, so a rerun on the same input leaves
-    identical tables.  They are laid out for ``INDEXED_COLUMNS``, with as many
-    buckets as the session has shuffle partitions.
+    identical tables.  They are laid out for ``INDEXED_COLUMNS``: the fact and the
+    customers alike by customer id, in buckets or ranges (see ``bucket_count``).
     """
     tables = star_schema(raw)
-    buckets = int(warehouse.spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = bucket_count(raw["raw_orders"])
     for name in WAREHOUSE_TABLES:
         df = tables[name]
         expected = WAREHOUSE_SCHEMAS[name]
@@ -86,16 +109,18 @@ def build_warehouse(raw: dict[str, DataFrame], warehouse: Warehouse) -> DataFram
         want = [(f.name, f.dataType) for f in expected.fields]
         if got != want:
             raise TypeError(f"{name} schema {got} differs from {want}")
+        keys = BUCKETED_BY.get(name, []) if buckets is None else []
         warehouse.replace_table(
-            df, name, sort_by=SORTED_BY[name], bloom_filter_columns=BLOOM_FILTERS.get(name),
-            bucket_by=(buckets, BUCKETED_BY[name]) if name in BUCKETED_BY else None)
+            df, name, sort_by=list(dict.fromkeys(keys + SORTED_BY[name])), bloom_filter_columns=BLOOM_FILTERS.get(name),
+            bucket_by=(buckets, BUCKETED_BY[name]) if buckets and name in BUCKETED_BY else None)
     return stored_row_counts(warehouse, WAREHOUSE_TABLES)
 
 
 def indexed_columns(warehouse: Warehouse) -> DataFrame:
     """(table_name, column_name, row_count, distinct_values) of the stored ``INDEXED_COLUMNS``; each reads one column."""
+    tables = warehouse.tables(INDEXED_COLUMNS)
     parts = [
-        warehouse.table(name).groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
+        tables[name].groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
         .agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("row_count"), F.count(column).alias("distinct_values"))
         .select(F.lit(name).alias("table_name"), F.lit(column).alias("column_name"), "row_count", "distinct_values")
         for name, columns in INDEXED_COLUMNS.items() for column in columns
@@ -121,9 +146,7 @@ def strict_warehouse_build(raw: dict[str, DataFrame], warehouse: Warehouse) -> D
 
 def stored_quality_report(warehouse: Warehouse) -> DataFrame:
     """The quality suite over the stored fact, customers and calendar."""
-    return quality.quality_report(
-        warehouse.table("fact_orders"), warehouse.table("dim_customers"), warehouse.table("dim_date")
-    )
+    return quality.quality_report(*warehouse.tables(["fact_orders", "dim_customers", "dim_date"]).values())
 
 
 def full_refresh_run(spark: SparkSession, csv_paths: dict[str, str], warehouse: Warehouse) -> DataFrame:
@@ -139,11 +162,8 @@ def full_refresh_run(spark: SparkSession, csv_paths: dict[str, str], warehouse:
 
 def kpi_reports(warehouse: Warehouse) -> dict[str, DataFrame]:
     """Every KPI report over the stored warehouse, by name."""
-    fact = warehouse.table("fact_orders")
-    customers = warehouse.table("dim_customers")
-    dates = warehouse.table("dim_date")
-    products = warehouse.table("dim_products")
-    items = warehouse.table("raw_order_items")
+    fact, customers, dates, products, items = warehouse.tables(
+        ["fact_orders", "dim_customers", "dim_date", "dim_products", "raw_order_items"]).values()
     return {
         "business_summary": kpis.business_summary(fact),
         "executive_summary": kpis.executive_summary(fact),
@@ -190,9 +210,12 @@ def kpi_analysis_run(warehouse: Warehouse, report_namespace: str | None = None)
     if report_namespace:
         root = warehouse.path.rsplit("/", 1)[0]
         target = Warehouse(warehouse.spark, root, report_namespace)
+    # Spark finds this per-person history in the plans of the customer reports and reads it from there.
+    history = customer_history(*warehouse.tables(["fact_orders", "dim_customers"]).values()).persist()
     reports = kpi_reports(warehouse)
     for name, df in reports.items():
         target.replace_table(df, f"report_{name}")
+    history.unpersist()
     counts = stored_row_counts(target, [f"report_{n}" for n in reports])
     return counts.select(
         F.regexp_replace("table_name", "^report_", "").alias("report_name"), "row_count"

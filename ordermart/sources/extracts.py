@@ -10,8 +10,10 @@ fields hold line breaks.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,10 @@ from pyspark.sql import functions as F
 from ordermart.schemas import RAW_REQUIRED_COLUMNS
 
 
+#: Files whose headers one job reads.
+HEADERS_PER_JOB = 100
+
+
 class MissingColumnsError(ValueError):
     """An extract lacks a column the warehouse build needs."""
 
@@ -31,6 +37,20 @@ def check_columns(df: DataFrame, required: Iterable[str], name: str = "extract")
     return df
 
 
+def _first_lines(spark: SparkSession, files: list[str]) -> list[tuple[str, str]]:
+    """(path, first line) of each file that has one, in one job for up to ``HEADERS_PER_JOB`` files.
+
+    A listed name is a URL, so it is decoded; characters that would make it a
+    pattern are escaped.  Only the start of each file is read.
+    """
+    paths = [re.sub(r"([\\\[\]{}*?])", r"\\\1", unquote(f)) for f in files]
+    found = []
+    for i in range(0, len(paths), HEADERS_PER_JOB):
+        lines = [spark.read.text(p).limit(1).select(F.lit(p).alias("path"), "value") for p in paths[i : i + HEADERS_PER_JOB]]
+        found += [tuple(row) for row in reduce(DataFrame.union, lines).collect()]
+    return found
+
+
 def read_csv_extract(
     spark: SparkSession,
     path: str,
@@ -56,10 +76,8 @@ def read_csv_extract(
         .option("encoding", "UTF-8")
     )
     by_header: dict[str, list[str]] = {}
-    for file in header.csv(path).inputFiles():
-        first = spark.read.text(file).first()
-        if first:
-            by_header.setdefault(first[0], []).append(file)
+    for file, first in _first_lines(spark, header.csv(path).inputFiles()):
+        by_header.setdefault(first, []).append(file)
     parts = [
         check_columns(header.csv(files), required_cols, f"{name} ({files[0]})" if len(by_header) > 1 else name)
         for files in by_header.values()

@@ -2,21 +2,28 @@
 
 A namespace is a directory under a root path (normally on shared storage such
 as the cluster's checkpoint folder) and a database of the same name in the
-session catalog.  Each table is a Parquet directory registered as an external
-table, so it outlives the session and ``spark.table("ns.fact_orders")`` works
-in SQL.  A refresh replaces a table whole: it writes a new version folder and only
-then points the catalog entry to it, so a failed write leaves the old table.
+session catalog.  A refresh replaces a table whole: it writes a new version into
+a folder of its own, records it, and only then points the table's name to it.
+The name is a catalog view over the newest version, and a view is replaced in one
+step, so ``spark.table("ns.fact_orders")`` always finds the old rows or the new
+ones, and a failed write leaves the old table.
 """
 
 from __future__ import annotations
 
 import re
 import time
+from collections import defaultdict
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
+#: Newest versions that keep their catalog entry: a reader may just have looked up the one before.
+KEPT_ENTRIES = 2
+
 
 def _checked(name: str) -> str:
     if not _NAME.match(name):
@@ -31,6 +38,7 @@ class Warehouse:
         self.spark = spark
         self.namespace = _checked(namespace)
         self.path = f"{root.rstrip('/')}/{namespace}"
+        self._written: dict[str, list[int]] = defaultdict(list)
 
     def create_namespace(self) -> "Warehouse":
         """Create the namespace if it is absent; existing tables are left alone."""
@@ -39,8 +47,8 @@ class Warehouse:
         )
         return self
 
-    def table_path(self, name: str) -> str:
-        return f"{self.path}/{_checked(name)}"
+    def version_path(self, name: str, version: int) -> str:
+        return f"{self.path}/{_checked(name)}/version-{version}"
 
     def qualified(self, name: str) -> str:
         return f"`{self.namespace}`.`{_checked(name)}`"
@@ -62,7 +70,7 @@ class Warehouse:
         narrow key range that Parquet statistics can skip; and
         ``bloom_filter_columns`` adds Parquet bloom filters for point lookups; and
         ``bucket_by=(n, cols)`` hashes rows into ``n`` buckets so that joins on
-        ``cols`` between tables bucketed the same way, read through the catalog,
+        ``cols`` between tables bucketed the same way, read through this class,
         need no shuffle (rows are then sorted within buckets by ``sort_by``).
         None of them changes a row.
         """
@@ -73,9 +81,8 @@ class Warehouse:
         if bucket_by:
             n, cols = bucket_by
             df = df.repartition(n, *cols)  # one file for each bucket
-        version, fresh = f"version-{time.time_ns()}", self.qualified(f"{name}__new")
-        self.spark.sql(f"DROP TABLE IF EXISTS {fresh}")
-        writer = df.write.format("parquet").option("path", f"{self.table_path(name)}/{version}")
+        version = time.time_ns()
+        writer = df.write.format("parquet").option("path", self.version_path(name, version))
         for c in bloom_filter_columns or []:
             writer = writer.option(f"parquet.bloom.filter.enabled#{c}", "true")
         for k, v in (options or {}).items():
@@ -86,32 +93,68 @@ class Warehouse:
             writer = writer.bucketBy(n, *cols)
             if sort_by:
                 writer = writer.sortBy(*sort_by)
-        writer.saveAsTable(fresh)
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-        self.spark.sql(f"ALTER TABLE {fresh} RENAME TO {self.qualified(name)}")
-
-    def latest_version(self, name: str) -> str:
-        """The folder of the newest version of a table whose write was finished."""
-        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs
-        done = hadoop.Path(f"{self.table_path(name)}/version-*/_SUCCESS")
-        found = done.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
-        folders = [f.getPath().getParent().toString() for f in found or []]
-        if not folders:
-            raise FileNotFoundError(f"no stored table {self.table_path(name)}")
-        return max(folders)
+        writer.saveAsTable(self._entry(name, version))
+        self._written[name].append(version)
+        self.spark.range(1).coalesce(1).select(F.current_timestamp().alias("written_at")).write.parquet(
+            f"{self.path}/versions/table_name={name}/version={version}")
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.qualified(name)} AS SELECT * FROM {self._entry(name, version)}")
+        entries = self.spark.sql(f"SHOW TABLES IN `{self.namespace}` LIKE '{name}__version_*'").collect()
+        for entry in sorted(e["tableName"] for e in entries)[:-KEPT_ENTRIES]:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(entry)}")
+
+    def _entry(self, name: str, version: int) -> str:
+        """The catalog entry of one version; dropping it leaves the files."""
+        return self.qualified(f"{name}__version_{version}")
+
+    def versions(self) -> DataFrame:
+        """(table_name, version, written_at, current): every version whose write was finished."""
+        try:
+            found = self.spark.read.parquet(f"{self.path}/versions")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            found = self.spark.createDataFrame([], "written_at timestamp, table_name string, version long")
+        latest = found.groupBy("table_name").agg(F.max("version").alias("latest"))
+        return found.join(latest, "table_name").select(
+            "table_name", "version", "written_at", (F.col("version") == F.col("latest")).alias("current"))
+
+    def remove_old_versions(self, name: str | None = None) -> int:
+        """Empty the superseded versions of a table, or of all, that this object wrote; how many they are.
+
+        Versions of earlier runs are never touched: ``versions`` lists them, for the
+        storage's own retention rules.  Queries that still read an old version fail.
+        """
+        removed = 0
+        for table in [name] if name else list(self._written):
+            *old, newest = self._written[table] or [0]
+            for version in old:
+                path = self.version_path(table, version)
+                self.spark.sql(f"DROP TABLE IF EXISTS {self._entry(table, version)}")
+                self.spark.createDataFrame([], self.spark.read.parquet(path).schema).write.mode("overwrite").parquet(path)
+                removed += 1
+            self._written[table] = [newest] if newest else []
+        return removed
 
     def table(self, name: str) -> DataFrame:
-        """Scan a stored table.
+        """Scan the newest version of a stored table."""
+        return self.tables([name])[name]
+
+    def tables(self, names) -> dict[str, DataFrame]:
+        """Scan stored tables.
 
         Where this session's catalog holds the newest version it is read through
         the catalog, which knows its buckets; otherwise by its files.
         """
-        latest = self.latest_version(name)
-        if self.spark.catalog.databaseExists(self.namespace) and self.spark.catalog.tableExists(self.qualified(name)):
-            told = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").where("col_name = 'Location'").first()
-            if told and told["data_type"] == latest:
-                return self.spark.table(self.qualified(name))
-        return self.spark.read.parquet(latest)
-
-    def tables(self, names) -> dict[str, DataFrame]:
-        return {n: self.table(n) for n in names}
+        names = list(names)
+        newest = dict(self.versions().where("current").where(F.col("table_name").isin(names)).select(
+            "table_name", "version").collect())
+        if missing := [n for n in names if n not in newest]:
+            raise FileNotFoundError(f"no stored table {', '.join(missing)} under {self.path}")
+        return {n: self._scan(n, newest[n]) for n in names}
+
+    def _scan(self, name: str, version: int) -> DataFrame:
+        entry = self._entry(name, version)
+        if self.spark.catalog.databaseExists(self.namespace) and self.spark.catalog.tableExists(entry):
+            return self.spark.table(entry)
+        return self.spark.read.parquet(self.version_path(name, version))

@@ -209,6 +209,47 @@ def test_daily_refresh_takes_rows_that_arrive_later_on_an_applied_day(spark, odd
     assert same_rows(store.fact_as_of(), fact_orders(orders, items))
 
 
+def test_days_parts_of_a_day_and_late_rows_add_up_to_the_full_build(spark, odd):
+    upto, day = "2019-02-28", F.to_date("extracted_at")
+    raw = [spark.read.parquet(f"{odd}/{n}.parquet").where(day <= F.lit(upto)) for n in RAW_TABLES[:2]]
+    late = F.xxhash64("order_id") % 7 == 0
+    days = [r[0] for r in raw[0].select(day).distinct().orderBy(day).tail(3)]
+    parts = [day < F.lit(days[0]), day == F.lit(days[0]),
+             (day == F.lit(days[1])) & (F.hour("extracted_at") < 12),
+             (day == F.lit(days[1])) & (F.hour("extracted_at") >= 12), day > F.lit(days[1])]
+    path = fresh(spark, "daily")
+    for part in [p & ~late for p in parts] + [late, late]:
+        stored = IncrementalFactStore(spark, path).apply(*[r.where(part) for r in raw])
+    assert same_rows(stored, fact_orders(*raw))
+
+
+def test_a_refresh_that_stopped_changes_nothing_and_can_be_repeated(spark, odd):
+    class Stopping(IncrementalFactStore):
+        """Stops when everything is written but the record of the call."""
+
+        def _update(self, *args):
+            super()._update(*args)
+            raise RuntimeError("made to stop")
+
+    raw = [spark.read.parquet(f"{odd}/{n}.parquet") for n in RAW_TABLES[:2]]
+    early = [r.where(F.to_date("extracted_at") <= F.lit("2020-06-30")) for r in raw]
+    path = fresh(spark, "stopped")
+    IncrementalFactStore(spark, path).apply(*early)
+    with pytest.raises(RuntimeError, match="made to stop"):
+        Stopping(spark, path).apply(*raw)
+    assert same_rows(IncrementalFactStore(spark, path).fact(), fact_orders(*early))
+    assert same_rows(IncrementalFactStore(spark, path).apply(*raw), fact_orders(*raw))
+
+
+def test_csv_extract_in_a_folder_with_unusual_characters(spark, tmp_path):
+    folder = tmp_path / "my extracts [1] 50%20"
+    folder.mkdir()
+    (folder / "part {a}.csv").write_text("order_id,price\no1,1.00\n", encoding="utf-8")
+    (folder / "part b.csv").write_text("price,order_id\n3.00,o2\n", encoding="utf-8")
+    df = read_csv_extract(spark, str(folder).replace("[", "\\[").replace("]", "\\]"), ["order_id", "price"], "items")
+    assert sorted(map(tuple, df.select("order_id", "price").collect())) == [("o1", "1.00"), ("o2", "3.00")]
+
+
 def test_csv_files_of_one_extract_are_read_by_their_own_headers(spark, tmp_path):
     (tmp_path / "a.csv").write_text("order_id,price\no1,1.00\n", encoding="utf-8")
     (tmp_path / "b.csv").write_text("price,order_id\n3.00,o2\n", encoding="utf-8")
@@ -228,3 +269,54 @@ def test_a_failed_replacement_leaves_the_old_table(spark):
     assert target.table("numbers").count() == spark.table(target.qualified("numbers")).count() == 100
     target.replace_table(spark.range(5), "numbers")
     assert target.table("numbers").count() == spark.table(target.qualified("numbers")).count() == 5
+
+
+def test_readers_always_find_a_table_that_is_being_replaced(spark):
+    import threading
+
+    target = Warehouse(spark, fresh(spark, "read"), f"read_{uuid.uuid4().hex}")
+    target.replace_table(spark.range(1), "numbers")
+    seen, done = set(), threading.Event()
+
+    def read():
+        while not done.is_set():
+            seen.add(spark.table(target.qualified("numbers")).count())
+
+    reader = threading.Thread(target=read)
+    reader.start()
+    for n in range(2, 7):
+        target.replace_table(spark.range(n), "numbers")
+    done.set()
+    reader.join()
+    assert seen and seen <= set(range(1, 7))
+
+
+def test_old_versions_are_removed_on_request_only(spark):
+    root, name = fresh(spark, "versions"), f"versions_{uuid.uuid4().hex}"
+    Warehouse(spark, root, name).replace_table(spark.range(3), "numbers")
+    target = Warehouse(spark, root, name)
+    for n in (4, 5):
+        target.replace_table(spark.range(n), "numbers")
+    listed = [r.version for r in target.versions().orderBy("version").collect()]
+    assert target.remove_old_versions() == 1
+    held = [spark.read.parquet(target.version_path("numbers", v)).count() for v in listed]
+    assert held == [3, 0, 5]  # the first was written by another object
+    assert target.remove_old_versions() == 0
+    assert target.table("numbers").count() == 5
+
+
+def test_a_hot_customer_is_spread_over_files(spark):
+    # Made-up orders: one customer id holds a fifth of them.
+    orders = spark.range(20_000).select(
+        F.col("id").cast("string").alias("order_id"),
+        F.when(F.col("id") % 5 == 0, "hot").otherwise(F.concat(F.lit("c"), "id")).alias("customer_id"))
+    assert wh.bucket_count(orders) is None
+    assert wh.bucket_count(orders.where("customer_id != 'hot'")) == 8
+    target = Warehouse(spark, fresh(spark, "hot"), f"hot_{uuid.uuid4().hex}")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        target.replace_table(orders, "orders", sort_by=["customer_id", "order_id"])
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    hot = target.table("orders").where("customer_id = 'hot'").groupBy(F.input_file_name()).count().collect()
+    assert len(hot) >= 2 and sum(r["count"] for r in hot) == 4000
