@@ -568,11 +568,98 @@ def _latest(table: str, keys: list[str]) -> str:
             f"(PARTITION BY {', '.join(map(_trim, keys))} ORDER BY {order}) = 1)")
 
 
-CURRENT_FACT_ORDERS_SQL = (
-    f"WITH {_latest('raw_orders', ['order_id'])}, {_latest('raw_order_items', ['order_id', 'order_item_id'])}, "
-    + WAREHOUSE_CTES.replace("FROM raw_order", "FROM latest_raw_order") + f" SELECT {_FACT_COLS} FROM fact_orders"
+_CURRENT_CTES = (
+    f"{_latest('raw_orders', ['order_id'])}, {_latest('raw_order_items', ['order_id', 'order_item_id'])}, "
+    + WAREHOUSE_CTES.replace("FROM raw_order", "FROM latest_raw_order")
 )
 
+CURRENT_FACT_ORDERS_SQL = f"WITH {_CURRENT_CTES} SELECT {_FACT_COLS} FROM fact_orders"
+
+_CHANGING_COLUMNS = [c.strip() for c in """customer_id, order_date, order_status, order_purchase_timestamp,
+    order_approved_at, order_delivered_carrier_date, order_delivered_customer_date, order_estimated_delivery_date,
+    total_items, product_revenue, freight_revenue, total_revenue""".split(",")]
+
+ORDER_CHANGE_FEED_SQL = f"""
+WITH later AS ({CURRENT_FACT_ORDERS_SQL}),
+raw_orders AS (SELECT * FROM main.raw_orders WHERE extracted_at < TIMESTAMP '2021-07-01'),
+raw_order_items AS (SELECT * FROM main.raw_order_items WHERE extracted_at < TIMESTAMP '2021-07-01'),
+earlier AS ({CURRENT_FACT_ORDERS_SQL}),
+compared AS (
+    SELECT l.*, CASE WHEN e.order_id IS NULL THEN 'inserted' ELSE 'updated' END AS change_type,
+           CASE WHEN e.order_id IS NOT NULL THEN concat_ws(',', {', '.join(
+               f"CASE WHEN l.{c} IS DISTINCT FROM e.{c} THEN '{c}' END" for c in _CHANGING_COLUMNS)}) END AS changed_columns
+    FROM later l LEFT JOIN earlier e ON l.order_id = e.order_id
+)
+SELECT * FROM compared WHERE changed_columns IS DISTINCT FROM ''
+"""
+
+PRODUCT_PRICE_CHANGES_SQL = f"""
+WITH {_CURRENT_CTES}, sales AS (
+    SELECT i.order_id, i.order_item_id, i.product_id, o.order_purchase_timestamp AS sold_at, i.price
+    FROM (SELECT {_trim('order_id')} AS order_id, {_trim('order_item_id')} AS order_item_id,
+                 {_trim('product_id')} AS product_id, {_amount('price')} AS price FROM latest_raw_order_items) i
+    JOIN orders_clean o ON i.order_id = o.order_id
+    WHERE i.price IS NOT NULL AND o.order_purchase_timestamp IS NOT NULL
+)
+SELECT *, lag(sold_at) OVER w AS previous_sold_at, lag(price) OVER w AS previous_price,
+       price - lag(price) OVER w AS price_change
+FROM sales WINDOW w AS (PARTITION BY product_id ORDER BY sold_at, order_id, order_item_id)
+"""
+
+ORDERS_IN_TRANSIT_SQL = f"""
+WITH {_CURRENT_CTES}, sent AS (
+    SELECT CAST(order_delivered_carrier_date AS DATE) AS handed, CAST(order_delivered_customer_date AS DATE) AS came
+    FROM orders_clean WHERE order_delivered_carrier_date IS NOT NULL
+      AND (order_delivered_customer_date IS NULL OR order_delivered_customer_date >= order_delivered_carrier_date)
+), days AS (
+    SELECT CAST(unnest(generate_series(min(handed), max(greatest(handed, coalesce(came, handed))), INTERVAL 1 DAY)) AS DATE) AS day
+    FROM sent
+)
+SELECT day, count(*) FILTER (WHERE handed = day) AS handed_over, count(*) FILTER (WHERE came = day) AS arrived,
+       count(*) FILTER (WHERE handed <= day AND (came IS NULL OR came > day)) AS in_transit,
+       count(*) FILTER (WHERE handed <= day AND came IS NULL) AS no_arrival_known
+FROM days, sent GROUP BY day
+"""
+
+CUSTOMER_BUYING_SPELLS_SQL = f"""
+WITH {_CURRENT_CTES}, known AS (
+    SELECT DISTINCT customer_id, customer_unique_id FROM dim_customers WHERE customer_id != '' AND customer_unique_id != ''
+), placed AS (
+    SELECT k.customer_unique_id, f.order_purchase_timestamp AS placed_at, f.total_revenue,
+           lag(f.order_purchase_timestamp) OVER (PARTITION BY k.customer_unique_id ORDER BY f.order_purchase_timestamp) AS before
+    FROM fact_orders f JOIN known k ON f.customer_id = k.customer_id WHERE f.order_purchase_timestamp IS NOT NULL
+), numbered AS (
+    SELECT *, sum(CASE WHEN before IS NULL OR placed_at > before + INTERVAL 168 HOUR THEN 1 ELSE 0 END)
+              OVER (PARTITION BY customer_unique_id ORDER BY placed_at RANGE UNBOUNDED PRECEDING) AS spell
+    FROM placed
+), spells AS (
+    SELECT customer_unique_id, min(placed_at) AS started_at, max(placed_at) AS ended_at, count(*) AS total_orders,
+           CAST(sum(total_revenue) AS DECIMAL(28,2)) AS total_revenue
+    FROM numbered GROUP BY customer_unique_id, spell
+)
+SELECT *, CAST(CAST(started_at AS DATE) - CAST(lag(ended_at) OVER (PARTITION BY customer_unique_id ORDER BY started_at) AS DATE)
+               AS INTEGER) AS days_since_previous
+FROM spells
+"""
+
+CITY_SPELLING_VARIANTS_SQL = f"""
+WITH names AS (
+    SELECT upper({_trim('customer_state')}) AS customer_state, lower({_trim('customer_city')}) AS city,
+           count(DISTINCT {_trim('customer_id')}) AS customers
+    FROM raw_customers WHERE {_trim('customer_state')} != '' AND {_trim('customer_city')} != '' GROUP BY 1, 2
+)
+SELECT r.customer_state, r.city AS city_name, c.city AS suggested_name, r.customers, c.customers AS suggested_customers
+FROM names r JOIN names c ON r.customer_state = c.customer_state AND r.city != c.city
+WHERE (r.customers < c.customers OR (r.customers = c.customers AND c.city < r.city))
+  AND abs(length(r.city) - length(c.city)) <= 1
+  AND CASE WHEN length(r.city) = length(c.city)
+      THEN len([i FOR i IN range(1, length(r.city) + 1) IF substring(r.city, i, 1) != substring(c.city, i, 1)]) = 1
+      WHEN length(r.city) > length(c.city)
+      THEN list_contains([substring(r.city, 1, i - 1) || substring(r.city, i + 1) FOR i IN range(1, length(r.city) + 1)], c.city)
+      ELSE list_contains([substring(c.city, 1, i - 1) || substring(c.city, i + 1) FOR i IN range(1, length(c.city) + 1)], r.city)
+      END
+"""
+
 ORDER_STATUS_HISTORY_SQL = f"""
 WITH seen AS (
     SELECT {_trim('order_id')} AS order_id, extracted_at, max({_trim('order_status')}) AS order_status
@@ -746,6 +833,11 @@ JOB_SQL: dict[str, str] = {
     "full_refresh_run": FULL_REFRESH_RUN_SQL,
     "current_fact_orders": CURRENT_FACT_ORDERS_SQL,
     "order_status_history": ORDER_STATUS_HISTORY_SQL,
+    "order_change_feed": ORDER_CHANGE_FEED_SQL,
+    "product_price_changes": PRODUCT_PRICE_CHANGES_SQL,
+    "orders_in_transit": ORDERS_IN_TRANSIT_SQL,
+    "customer_buying_spells": CUSTOMER_BUYING_SPELLS_SQL,
+    "city_spelling_variants": CITY_SPELLING_VARIANTS_SQL,
     "category_monthly_revenue": CATEGORY_MONTHLY_REVENUE_SQL,
     "sales_cube": SALES_CUBE_SQL,
     "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,

@@ -35,6 +35,31 @@ def current_fact_orders(raw_orders: DataFrame, raw_items: DataFrame) -> DataFram
     return fact_orders(latest_rows(raw_orders, ["order_id"]), latest_rows(raw_items, ["order_id", "order_item_id"]))
 
 
+def order_change_feed(raw_orders: DataFrame, raw_items: DataFrame, since) -> DataFrame:
+    """Orders that rows extracted from ``since`` on added to or changed in :func:`current_fact_orders`.
+
+    Each comes with its present values, whether it was ``inserted`` or ``updated``,
+    and the names of the columns that changed.  Only orders that have a new row or a
+    new line are built and compared; all others are equal by construction.
+    """
+    new = F.col(EXTRACTED_AT) >= F.lit(since).cast("timestamp_ntz")
+    key = trimmed("order_id").alias("_touched")
+    touched = raw_orders.where(new).select(key).union(raw_items.where(new).select(key)).distinct()
+    raw = [r.join(touched, trimmed("order_id") == F.col("_touched"), "left_semi") for r in (raw_orders, raw_items)]
+    after = current_fact_orders(*raw)
+    values = [c for c in after.columns if c != "order_id"]
+    before = current_fact_orders(*[r.where(~new) for r in raw]).select("order_id", F.struct(*values).alias("_before"))
+    changed = F.array_compact(F.array(*[
+        F.when(~F.col(c).eqNullSafe(F.col(f"_before.{c}")), F.lit(c)) for c in values]))
+    inserted = F.col("_before").isNull()
+    return (
+        after.join(before, "order_id", "left").withColumns({
+            "change_type": F.when(inserted, "inserted").otherwise("updated"),
+            "changed_columns": F.when(~inserted, F.array_join(changed, ",")),
+        }).where(inserted | (F.size(changed) > 0)).drop("_before")
+    )
+
+
 def order_status_history(raw_orders: DataFrame) -> DataFrame:
     """One row per period in which an order kept its status, by the times it was extracted.
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.operators import dimensions, facts, joins, reextracts
-from ordermart.plans import kpis, quality, sales
+from ordermart.plans import activity, corrections, deliveries, kpis, products, quality, sales
 from ordermart.plans import warehouse as wh
 from ordermart.session import run_folder
 from ordermart.sources import layout
@@ -101,6 +101,12 @@ def order_status_history(spark: SparkSession, folder: str) -> DataFrame:
     return reextracts.order_status_history(_Star(spark, folder).raw("raw_orders"))
 
 
+def order_change_feed(spark: SparkSession, folder: str, since: str = "2021-07-01") -> DataFrame:
+    """Orders that rows extracted since a time added or changed, with the columns that changed."""
+    s = _Star(spark, folder)
+    return reextracts.order_change_feed(s.raw("raw_orders"), s.raw("raw_order_items"), since)
+
+
 def orders_with_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Fact rows with the person, city and state of their customer id; unmatched rows keep NULLs."""
     s = _Star(spark, folder)
@@ -234,6 +240,28 @@ def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
     return sales.product_abc_classes(_Star(spark, folder).raw("raw_order_items"))
 
 
+def product_price_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sold order line with the price at its product's previous sale."""
+    s = _Star(spark, folder)
+    return products.product_price_changes(s.raw("raw_order_items"), s.raw("raw_orders"))
+
+
+def product_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """Every product's importance in the network of products bought together."""
+    return products.product_importance(_Star(spark, folder).raw("raw_order_items"))
+
+
+def order_value_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Median and upper percentiles of order value for each purchase month and customer state."""
+    s = _Star(spark, folder)
+    return activity.order_value_percentiles(s.fact, s.own_calendar, s.customers)
+
+
+def orders_in_transit(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders handed over, arrived and on their way for every day."""
+    return deliveries.orders_in_transit(_Star(spark, folder).raw("raw_orders"))
+
+
 def top_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty people with the highest revenue, with distinct orders and revenue per row."""
     s = _Star(spark, folder)
@@ -317,6 +345,23 @@ def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.cohort_retention(s.fact, s.customers)
 
 
+def active_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Different people who bought in the week, month and year up to each day, from stored daily summaries."""
+    s, path = _Star(spark, folder), f"{run_folder(spark, 'active_customers')}/daily_people"
+    activity.daily_people(s.fact, s.customers).write.parquet(path)
+    return activity.active_customers(spark.read.parquet(path), s.dates)
+
+
+def customer_buying_spells(spark: SparkSession, folder: str) -> DataFrame:
+    """Each person's orders grouped into spells of buying, with the days since the spell before."""
+    return activity.customer_buying_spells(current_fact_orders(spark, folder), _Star(spark, folder).raw("raw_customers"))
+
+
+def city_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """City names that are one character away from a more common one in the same state."""
+    return corrections.city_spelling_variants(_Star(spark, folder).raw("raw_customers"))
+
+
 # Quality checks -------------------------------------------------------------
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
