@@ -15,6 +15,10 @@ from ordermart.operators.facts import clean_orders, first_purchase_dates
 CLASS_BOUNDS = (("A", 80), ("B", 95))
 LAST_CLASS = "C"
 
+#: Months before a forecast that set a category's level, and that show how the shop's revenue grows.
+LEVEL_MONTHS = 6
+TREND_MONTHS = 24
+
 CUBE_SUMS = ("total_items", "total_orders", "product_revenue", "freight_revenue", "total_revenue")
 
 
@@ -39,6 +43,42 @@ def category_monthly_revenue(raw_items: DataFrame, raw_orders: DataFrame, produc
     )
 
 
+def category_revenue_forecast(
+    raw_items: DataFrame, raw_orders: DataFrame, products: DataFrame, start: str, months: int = 3
+) -> DataFrame:
+    """Each category's predicted revenue for the ``months`` from ``start`` on, beside what was sold.
+
+    ``start`` is the first day of a month.  A category keeps its average of the last
+    ``LEVEL_MONTHS``, which evens out the ups and downs of small categories, and
+    moves with the straight line through the shop's total revenue of the last
+    ``TREND_MONTHS``.  Nothing bought from ``start`` on has an influence.
+    """
+    first = F.to_date(F.lit(start))
+    ahead = F.months_between("month", first).cast("int")
+    monthly = (
+        category_monthly_revenue(raw_items, raw_orders, products).where("year IS NOT NULL")
+        .select("product_category_name", F.make_date("year", "month", F.lit(1)).alias("month"),
+                F.coalesce("total_product_revenue", F.lit(0)).alias("revenue"))
+        .withColumn("ahead", ahead).checkpoint()
+    )
+    recent = F.col("ahead").between(-LEVEL_MONTHS, -1)
+    trend = (
+        monthly.where(F.col("ahead").between(-TREND_MONTHS, -1)).groupBy("ahead").agg(F.sum("revenue").cast("double").alias("revenue"))
+        .agg(F.struct(F.regr_slope("revenue", "ahead").alias("slope"), F.regr_intercept("revenue", "ahead").alias("base"),
+                      (F.sum(F.when(recent, F.col("revenue"))) / LEVEL_MONTHS).alias("level"))).scalar()
+    )
+    growth = F.greatest(F.lit(0.0), (trend["base"] + trend["slope"] * F.col("_.ahead")) / F.nullif(trend["level"], F.lit(0.0)))
+    per_category = monthly.groupBy("product_category_name").agg(
+        F.count_if(F.col("ahead") < 0).alias("months_sold"),
+        (F.coalesce(F.sum(F.when(recent, F.col("revenue"))), F.lit(0)).cast("double") / LEVEL_MONTHS).alias("level"),
+        F.array(*[F.struct(F.lit(i).alias("ahead"), F.coalesce(F.sum(F.when(F.col("ahead") == i, F.col("revenue"))), F.lit(0))
+                           .cast("decimal(20,2)").alias("revenue")) for i in range(months)]).alias("actual"),
+    ).where("months_sold > 0")
+    return per_category.select("product_category_name", "level", F.explode("actual").alias("_")).select(
+        "product_category_name", F.add_months(first, F.col("_.ahead")).alias("forecast_month"),
+        (F.col("level") * F.coalesce(growth, F.lit(1.0))).alias("forecast_revenue"), F.col("_.revenue").alias("actual_revenue"))
+
+
 def sales_cube(raw_items: DataFrame, raw_orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Items, distinct orders and revenue for every subset of purchase month, customer state and category.
 

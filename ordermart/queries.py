@@ -224,6 +224,12 @@ def category_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return sales.category_monthly_revenue(s.raw("raw_order_items"), s.raw("raw_orders"), s.products)
 
 
+def category_revenue_forecast(spark: SparkSession, folder: str, start: str = "2021-10-01") -> DataFrame:
+    """Every category's predicted revenue for the three months from a month on, beside what was sold."""
+    s = _Star(spark, folder)
+    return sales.category_revenue_forecast(s.raw("raw_order_items"), s.raw("raw_orders"), s.products, start)
+
+
 def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Items, orders and revenue by purchase month, customer state and category, with all subtotals."""
     s = _Star(spark, folder)

@@ -102,6 +102,10 @@ ORDER_ROLLUP = _schema(
 REPORT_DELTAS = _schema(
     "report string, year int, month int, order_status string, orders bigint, rows bigint, revenue decimal(38,2)"
 )
+OVERDUE_ITEMS = _schema(
+    "order_id string, order_item_id string, item_arrived_at timestamp_ntz, order_arrived_at timestamp_ntz"
+)
+LATE_ORDERS = _schema("order_id string, arrived_at timestamp_ntz")
 FACT_ORDER_ITEMS = _schema(
     "order_id string, order_item_id string, product_id string, seller_id string, "
     "shipping_limit_date timestamp_ntz, price decimal(10,2), freight_value decimal(10,2), "

@@ -34,11 +34,13 @@ def _checked(name: str) -> str:
 class Warehouse:
     """Tables stored as Parquet under ``root/namespace`` and registered in the catalog."""
 
+    #: Versions that this process wrote and has not removed, by path and table.
+    _written: dict[tuple[str, str], list[int]] = defaultdict(list)
+
     def __init__(self, spark: SparkSession, root: str, namespace: str = "order_warehouse"):
         self.spark = spark
         self.namespace = _checked(namespace)
         self.path = f"{root.rstrip('/')}/{namespace}"
-        self._written: dict[str, list[int]] = defaultdict(list)
 
     def create_namespace(self) -> "Warehouse":
         """Create the namespace if it is absent; existing tables are left alone."""
@@ -94,7 +96,7 @@ class Warehouse:
             if sort_by:
                 writer = writer.sortBy(*sort_by)
         writer.saveAsTable(self._entry(name, version))
-        self._written[name].append(version)
+        self._written[self.path, name].append(version)
         self.spark.range(1).coalesce(1).select(F.current_timestamp().alias("written_at")).write.parquet(
             f"{self.path}/versions/table_name={name}/version={version}")
         self.spark.sql(
@@ -119,21 +121,22 @@ class Warehouse:
         return found.join(latest, "table_name").select(
             "table_name", "version", "written_at", (F.col("version") == F.col("latest")).alias("current"))
 
-    def remove_old_versions(self, name: str | None = None) -> int:
-        """Empty the superseded versions of a table, or of all, that this object wrote; how many they are.
+    def remove_old_versions(self) -> int:
+        """Empty the superseded versions that this process wrote; return how many there were.
 
-        Versions of earlier runs are never touched: ``versions`` lists them, for the
-        storage's own retention rules.  Queries that still read an old version fail.
+        Versions of other processes are never touched: ``versions`` lists them, for
+        the storage's own retention rules.  Queries that still read an old version fail.
         """
         removed = 0
-        for table in [name] if name else list(self._written):
-            *old, newest = self._written[table] or [0]
+        for (path, name), (*old, newest) in list(self._written.items()):
+            if path != self.path:
+                continue
             for version in old:
-                path = self.version_path(table, version)
-                self.spark.sql(f"DROP TABLE IF EXISTS {self._entry(table, version)}")
-                self.spark.createDataFrame([], self.spark.read.parquet(path).schema).write.mode("overwrite").parquet(path)
+                files = self.version_path(name, version)
+                self.spark.sql(f"DROP TABLE IF EXISTS {self._entry(name, version)}")
+                self.spark.createDataFrame([], self.spark.read.parquet(files).schema).write.mode("overwrite").parquet(files)
                 removed += 1
-            self._written[table] = [newest] if newest else []
+            self._written[path, name] = [newest]
         return removed
 
     def table(self, name: str) -> DataFrame:

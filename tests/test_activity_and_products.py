@@ -105,3 +105,27 @@ def test_the_row_before_is_found_across_ranges_of_a_hot_group(spark):
 def test_spells_need_a_gap_of_a_day_or_more(spark):
     with pytest.raises(ValueError, match="24"):
         activity.customer_buying_spells(None, None, gap_hours=5)
+
+
+def test_forecasts_beat_last_years_months_and_ignore_later_sales(spark, data_dir):
+    folder = str(data_dir / "sf0.01")
+    found = {(r.product_category_name, r.forecast_month): r for r in queries.category_revenue_forecast(spark, folder).collect()}
+    sold = {(r.product_category_name, dt.date(r.year, r.month, 1)): float(r.total_product_revenue or 0)
+            for r in queries.category_monthly_revenue(spark, folder).where("year IS NOT NULL").collect()}
+    start = dt.date(2021, 10, 1)
+    assert {c for c, _ in found} == {c for c, month in sold if month < start}
+    assert {m for _, m in found} == {start, dt.date(2021, 11, 1), dt.date(2021, 12, 1)}
+    assert all(float(r.actual_revenue) == sold.get(key, 0) for key, r in found.items())
+    error = sum(abs(r.forecast_revenue - float(r.actual_revenue)) for r in found.values())
+    repeated = sum(abs(sold.get((c, m.replace(year=m.year - 1)), 0) - float(r.actual_revenue)) for (c, m), r in found.items())
+    assert error < repeated
+
+    from ordermart.plans.sales import category_revenue_forecast
+
+    s = queries._Star(spark, folder)
+    early = s.raw("raw_orders").where(~F.trim("order_purchase_timestamp").rlike("/1[0-2]/2021 "))
+    kept = s.raw("raw_order_items").join(early.select(F.trim("order_id").alias("id")), F.trim("order_id") == F.col("id"), "left_semi")
+    again = category_revenue_forecast(kept, early, s.products, "2021-10-01").collect()
+    assert {(r.product_category_name, r.forecast_month): round(r.forecast_revenue, 6) for r in again} == {
+        key: round(r.forecast_revenue, 6) for key, r in found.items()}
+    assert not any(r.actual_revenue for r in again)

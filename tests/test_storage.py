@@ -293,14 +293,15 @@ def test_readers_always_find_a_table_that_is_being_replaced(spark):
 
 def test_old_versions_are_removed_on_request_only(spark):
     root, name = fresh(spark, "versions"), f"versions_{uuid.uuid4().hex}"
-    Warehouse(spark, root, name).replace_table(spark.range(3), "numbers")
     target = Warehouse(spark, root, name)
+    target.replace_table(spark.range(3), "numbers")
+    Warehouse._written.clear()  # as if another process had written it
     for n in (4, 5):
         target.replace_table(spark.range(n), "numbers")
     listed = [r.version for r in target.versions().orderBy("version").collect()]
     assert target.remove_old_versions() == 1
     held = [spark.read.parquet(target.version_path("numbers", v)).count() for v in listed]
-    assert held == [3, 0, 5]  # the first was written by another object
+    assert held == [3, 0, 5]
     assert target.remove_old_versions() == 0
     assert target.table("numbers").count() == 5
 
@@ -320,3 +321,88 @@ def test_a_hot_customer_is_spread_over_files(spark):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     hot = target.table("orders").where("customer_id = 'hot'").groupBy(F.input_file_name()).count().collect()
     assert len(hot) >= 2 and sum(r["count"] for r in hot) == 4000
+
+
+def test_erased_people_leave_no_row_even_after_a_stop(spark):
+    from ordermart.plans.erasure import erase_customers
+
+    class Stopping(Warehouse):
+        """Stops when the orders are to be replaced."""
+
+        def replace_table(self, df, name, **layout):
+            if name == "raw_orders":
+                raise RuntimeError("made to stop")
+            super().replace_table(df, name, **layout)
+
+    def rows(schema, *values):  # made-up rows; columns that do not matter are NULL
+        names = [f.name for f in schema.fields]
+        return spark.createDataFrame([tuple(v.get(n) for n in names) for v in values], schema)
+
+    empty = {n: spark.read.parquet(f"{queries_folder(spark)}/{n}.parquet").schema for n in RAW_TABLES}
+    raw = {
+        "raw_customers": rows(empty["raw_customers"], *[
+            {"customer_id": c, "customer_unique_id": p} for c, p in
+            [(" c1", "ann "), ("c2", "ann"), ("c3", "bob"), ("", "ann"), ("c5", "")]]),
+        "raw_orders": rows(empty["raw_orders"], *[
+            {"order_id": o, "customer_id": c, "order_status": "created"} for o, c in
+            [("o1", "c1"), (" o1", "c3"), ("o2", "c2 "), ("o3", "c3"), ("o4", ""), ("", "c5")]]),
+        "raw_order_items": rows(empty["raw_order_items"], *[
+            {"order_id": o, "order_item_id": "1"} for o in ["o1 ", "o2", "o2", "o3", "o4", ""]]),
+        "raw_products": rows(empty["raw_products"], {"product_id": "p"}),
+    }
+    root, name = fresh(spark, "erase"), f"erase_{uuid.uuid4().hex}"
+    target = Warehouse(spark, root, name)
+    wh.land_raw_tables(raw, target)
+    wh.build_warehouse(raw, target)
+    asked = spark.createDataFrame([("ann",), ("",), ("nobody",)], "customer_unique_id string")
+    with pytest.raises(RuntimeError, match="made to stop"):
+        erase_customers(Stopping(spark, root, name), asked)
+    done = {r.table_name: (r.rows_before, r.rows_after) for r in erase_customers(target, asked).collect()}
+    assert done == {"raw_orders": (6, 3), "raw_order_items": (3, 3), "raw_customers": (5, 2), "raw_products": (1, 1),
+                    "dim_customers": (5, 2), "dim_products": (1, 1), "dim_date": (0, 0), "fact_orders": (6, 3)}
+    assert {r.order_id for r in target.table("fact_orders").collect()} == {"o3", "o4", ""}
+    again = erase_customers(target, asked).collect()
+    assert all(r.rows_before == r.rows_after for r in again)
+    for r in target.versions().where("NOT current").collect():
+        assert spark.read.parquet(target.version_path(r.table_name, r.version)).count() == 0
+
+
+def queries_folder(spark):
+    import os
+
+    return f"{os.environ['TEST_DATA_DIR']}/odd"
+
+
+def test_overdue_lines_follow_the_streams(spark):
+    from ordermart.streaming.overdue import OverdueItems
+
+    # Made-up arrivals, in days: the orders' stream lags behind at first.
+    def land(folder, name, *rows):
+        made = spark.createDataFrame(list(rows), f"{name}, day int").withColumn(
+            "extracted_at", F.expr("make_timestamp_ntz(2020, 1, 1, 0, 0, 0) + make_dt_interval(day)")).drop("day")
+        made.coalesce(1).write.mode("append").parquet(folder)
+        return made.schema
+
+    root = fresh(spark, "overdue")
+    watch = OverdueItems(spark, f"{root}/reports")
+
+    def report():
+        start = spark.sql("SELECT make_timestamp_ntz(2020, 1, 1, 0, 0, 0)").first()[0]
+        return {(r.order_id, r.order_item_id): tuple(t and (t - start).days for t in r[2:]) for r in watch.report().collect()}
+
+    def run():
+        streams = [raw_stream(spark, f"{root}/{n}", s) for n, s in schemas.items()]
+        run_until_caught_up(watch.start(*streams))
+
+    item, order = "order_id string, order_item_id string", "order_id string"
+    schemas = {"orders": land(f"{root}/orders", order, ("early", 0)),
+               "items": land(f"{root}/items", item, ("early", "1", 5), ("late", "1", 1), (" late", "1 ", 2), ("never", "1", 1),
+                             ("lagging", "1", 1), ("new", "1", 12))}
+    run()
+    assert report() == {("late", "1"): (1, None), ("never", "1"): (1, None), ("lagging", "1"): (1, None)}
+    land(f"{root}/orders", order, ("lagging", 8), ("late", 9), ("late", 11))
+    run()
+    assert report() == {("late", "1"): (1, 9), ("never", "1"): (1, None)}
+    land(f"{root}/items", item, ("new", "2", 19))
+    run()
+    assert report() == {("late", "1"): (1, 9), ("never", "1"): (1, None), ("new", "1"): (12, None)}
