@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.llm import decontamination, fingerprints, licences, lines, mixing, near_duplicates, passages, sharding, toxicity
+from ordermart.llm import decontamination, fingerprints, licences, lines, mixing, near_duplicates, passages, sharding, simhash
+from ordermart.llm import tokenizers, toxicity
+from ordermart.session import run_folder
 from ordermart.sources.tables import read_parquet_table
 
 
@@ -73,3 +75,21 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def licence_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that are a known licence text, and lines that are a known licence notice."""
     return licences.find_licences(read_parquet_table(spark, folder, "documents"), licences.known_licences(spark))
+
+
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The SimHash fingerprint of every document, and the group of those that near ones connect."""
+    found = simhash.simhash_groups(read_parquet_table(spark, folder, "documents"))
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers' tokens line up in every document, and how usual its links are in the corpus."""
+    aligned = tokenizers.aligned_tokens(read_parquet_table(spark, folder, "documents"))
+    path = f"{run_folder(spark, 'token_alignment')}/aligned"
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned.withColumn("groups_sha256", digest).drop("groups").write.parquet(path)
+    stored = spark.read.parquet(path)
+    return stored.select("doc_id", "n_a", "n_b", "n_groups", "groups_sha256").join(
+        tokenizers.link_counts(stored), "doc_id").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
