@@ -2,7 +2,7 @@
 
 Tokens of both are cut into groups wherever two of them end at the same byte; the
 two that do are linked.  Both tokenizers start anew at a blank after a word, so a
-text is worked on word by word, and what is found for a word is remembered.
+text is put together from its words, and words that many texts share are read once.
 
 A very long text is cut into pieces of fixed size that many tasks work on.  A piece
 does not know how its first and last word go on.  So it is turned into a fragment:
@@ -16,9 +16,9 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -33,8 +33,9 @@ FIRST, SECOND = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Characters of a text that are worked on as one piece, and fragments that are joined at once.
 PIECE_CHARS = 1 << 20
 FAN_IN = 16
-#: Words that a task remembers before it starts over.
-REMEMBERED = 500_000
+#: Characters of texts whose words are looked up together, and of distinct words that are read as one text.
+PORTION_CHARS = 1 << 23
+READ_CHARS = 1 << 15
 #: Linked token pairs that may be sent to every task.
 SMALL_PAIRS = 2_000_000
 
@@ -56,6 +57,21 @@ class Tokens(NamedTuple):
     counts: np.ndarray
 
 
+NOTHING = Tokens(0, 0, 0, True, "", np.zeros(0, np.int64), np.zeros(0, np.int64))
+
+
+class Words(NamedTuple):
+    """What is known of distinct words: counts, groups and the place of each word's first link in ``pairs``."""
+
+    n_a: np.ndarray
+    n_b: np.ndarray
+    n_groups: np.ndarray
+    same: np.ndarray
+    groups: list[str]
+    pairs: np.ndarray
+    starts: np.ndarray
+
+
 class Fragment(NamedTuple):
     """A part of a text: unless it is ``open`` throughout, whole words between an open head and an open tail."""
 
@@ -76,7 +92,7 @@ def _byte_values() -> dict[str, int]:
 
 
 class Aligner:
-    """Both tokenizers, and the words they have met."""
+    """Both tokenizers, with the bytes of their tokens."""
 
     def __init__(self, folder: str):
         import sentencepiece
@@ -89,49 +105,118 @@ class Aligner:
         with open(path, encoding="utf-8") as file:
             vocabulary = json.load(file)["model"]["vocab"]
         values = _byte_values()
-        self.first_bytes = {i: bytes(map(values.__getitem__, token)) for token, i in vocabulary.items()}
+        self.first_bytes = [b""] * (max(vocabulary.values()) + 1)
+        for token, i in vocabulary.items():
+            self.first_bytes[i] = bytes(map(values.__getitem__, token))
         pieces = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
         if any(re.search("[^▁]▁", piece) for piece in pieces):
             raise ValueError(f"{SECOND} has pieces that reach across words")
         self.second_bytes = [bytes([int(p[1:-1], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode()
                              for i, p in enumerate(pieces)]
-        self.words: dict[str, tuple[int, int, int, bool, str, list[int]]] = {}
-
-    def _learn(self, words: list[str]) -> None:
-        """Align the tokens of new words, each of which starts with a blank."""
-        if len(self.words) > REMEMBERED:
-            self.words.clear()
+        self.sizes = [np.array([len(t) for t in tokens]) for tokens in (self.first_bytes, self.second_bytes)]
+        # A token's number as text, with what follows it inside its group and at the end of its half.
+        self.names = [[np.array([f"{i}{mark}" for i in range(len(tokens))], object) for mark in "," + end]
+                      for tokens, end in ((self.first_bytes, "|"), (self.second_bytes, ";"))]
+
+    def _encode(self, texts: list[str]) -> list[tuple[list[int], list[int]] | None]:
+        """The tokens of texts that start with a blank; None where a tokenizer changes the text."""
+        found = []
         # The second tokenizer adds the blank itself, unless nothing follows it.
-        seconds = self.second.encode([w[1:] for w in words], num_threads=1)
-        for word, first, b in zip(words, self.first.encode_batch(words, add_special_tokens=False), seconds):
+        seconds = self.second.encode([t[1:] for t in texts], num_threads=1)
+        for text, first, b in zip(texts, self.first.encode_batch_fast(texts, add_special_tokens=False), seconds):
             a, b = first.ids, b or [self.second.piece_to_id("▁")]
-            parts_a, parts_b = [self.first_bytes[i] for i in a], [self.second_bytes[i] for i in b]
-            whole = word.encode("utf-8", "surrogatepass")
-            if b"".join(parts_a) != whole or b"".join(parts_b) != whole:
-                self.words[word] = (0, 0, 0, False, "", [])
-                continue
-            ends_a, ends_b = (np.cumsum([len(p) for p in parts]) for parts in (parts_a, parts_b))
-            _, i, j = np.intersect1d(ends_a, ends_b, return_indices=True)
-            cuts = [(0, 0), *zip((i + 1).tolist(), (j + 1).tolist())]
-            groups = ";".join(f"{','.join(map(str, a[x0:x1]))}|{','.join(map(str, b[y0:y1]))}"
-                              for (x0, y0), (x1, y1) in zip(cuts, cuts[1:]))
-            self.words[word] = (len(a), len(b), len(i), True, groups, [a[x - 1] << 32 | b[y - 1] for x, y in cuts[1:]])
-
-    def closed(self, text: str) -> Tokens:
-        """Align whole words: ``text`` starts with a blank and ends where a word does."""
-        words = WORD_START.split(text)
-        often = Counter(words)
-        if new := [w for w in often if w and w not in self.words]:
-            self._learn(new)
-        known = [(*self.words[w], n) for w, n in often.items() if w]
-        n_a, n_b, n_groups = (sum(k[i] * k[-1] for k in known) for i in range(3))
-        links: Counter[int] = Counter()
-        for *_, pairs, n in known:
-            for pair in pairs:
-                links[pair] += n
-        groups = ";".join([self.words[w][4] for w in words if w])
-        return Tokens(n_a, n_b, n_groups, all(k[3] for k in known), groups,
-                      np.fromiter(links, np.int64, len(links)), np.fromiter(links.values(), np.int64, len(links)))
+            same = b"".join(map(self.first_bytes.__getitem__, a)) == b"".join(map(self.second_bytes.__getitem__, b)) == text.encode()
+            found.append((a, b) if same else None)
+        return found
+
+    def _learn(self, words: list[str]) -> Words:
+        """Align the tokens of distinct words, each of which starts with a blank.
+
+        Words are read many at a time, as a text.  Only one that ends in white space
+        could change the next, so it is read alone; so are words next to one that a
+        tokenizer changes.
+        """
+        order, texts, text, held = [], [], [], 0
+        alone = [i for i, w in enumerate(words) if w[-1].isspace()]
+        single = set(alone)
+        for i, word in enumerate(words):
+            if i not in single:
+                text.append(i)
+                held += len(word)
+                if held >= READ_CHARS:
+                    texts.append(text)
+                    text, held = [], 0
+        texts += [text] * bool(text) + [[i] for i in alone]
+        same, firsts, seconds = np.ones(len(words), bool), [], []
+        while texts:
+            again = []
+            for members, tokens in zip(texts, self._encode(["".join([words[i] for i in t]) for t in texts])):
+                if tokens:
+                    order += members
+                    firsts.append(tokens[0])
+                    seconds.append(tokens[1])
+                elif len(members) > 1:
+                    again += [members[: len(members) // 2], members[len(members) // 2 :]]
+                else:
+                    same[members] = False
+            texts = again
+        a, b = (np.fromiter(chain.from_iterable(t), np.int64) for t in (firsts, seconds))
+        ends_a, ends_b = (np.cumsum(size[t]) for size, t in zip(self.sizes, (a, b)))
+        word_ends = np.cumsum([len(words[i].encode()) for i in order], dtype=np.int64)
+        common, i, j = np.intersect1d(ends_a, ends_b, assume_unique=True, return_indices=True)
+
+        # In the text of the groups, a group's first tokens stand before its second ones.
+        group_a, group_b = np.searchsorted(common, ends_a), np.searchsorted(common, ends_b)
+        parts = np.empty(len(a) + len(b), object)
+        for tokens, group, last, at, names in (
+            (a, group_a, i, np.concatenate(([0], j[:-1] + 1))[: len(j)], self.names[0]), (b, group_b, j, i + 1, self.names[1])):
+            named = names[0][tokens]
+            named[last] = names[1][tokens[last]]
+            parts[np.arange(len(tokens)) + at[group]] = named
+        text = "".join(parts.tolist())
+        upto = np.concatenate(([0], np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)))))[i + j + 2]
+
+        counts = [np.zeros(len(words), np.int64) for _ in range(3)]
+        for count, ends in zip(counts, (ends_a, ends_b, common)):
+            count[order] = np.bincount(np.searchsorted(word_ends, ends), minlength=len(order))
+        groups, starts, first, at = [""] * len(words), np.zeros(len(words), np.int64), 0, 0
+        for word, n in zip(order, counts[2][order].tolist()):
+            starts[word], first = first, first + n
+            at, start = upto[first - 1], at
+            groups[word] = text[start:at]
+        return Words(*counts, same, groups, a[i] << 32 | b[j], starts)
+
+    def closed(self, texts: list[str]) -> list[Tokens]:
+        """Align texts of whole words: each starts with a blank, or is empty."""
+        split = [WORD_START.split(t) if t else [] for t in texts]
+        index = {w: i for i, w in enumerate(dict.fromkeys(chain.from_iterable(split)))}
+        if not index:
+            return [NOTHING] * len(texts)
+        known = self._learn(list(index))
+        sizes = np.array([len(s) for s in split])
+        doc, word = np.repeat(np.arange(len(texts)), sizes), np.fromiter(map(index.__getitem__, chain.from_iterable(split)), np.int64)
+        bounds = np.concatenate(([0], np.cumsum(sizes)))
+        sums = [np.diff(np.concatenate(([0], np.cumsum(k[word])))[bounds]) for k in (known.n_a, known.n_b, known.n_groups, ~known.same)]
+
+        # How often each text has each word, and from that each pair.
+        once, often = np.unique(doc * len(index) + word, return_counts=True)
+        doc, word = np.divmod(once, len(index))
+        n = known.n_groups[word]
+        place = np.repeat(known.starts[word] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        pairs, number = np.unique(known.pairs, return_inverse=True)
+        keys, where = np.unique(np.repeat(doc, n) * len(pairs) + number[place], return_inverse=True)
+        counts = np.bincount(where, np.repeat(often, n), len(keys)).astype(np.int64)
+        doc, pair = np.divmod(keys, max(len(pairs), 1))
+        cuts = np.searchsorted(doc, np.arange(len(texts) + 1))
+        found = []
+        for d, words in enumerate(split):
+            part = slice(cuts[d], cuts[d + 1])
+            groups = "".join([known.groups[index[w]] for w in words])[:-1]
+            found.append(Tokens(*(int(s[d]) for s in sums[:3]), not sums[3][d], groups, pairs[pair[part]], counts[part]))
+        return found
+
+    def _one(self, text: str) -> Tokens:
+        return self.closed([text])[0]
 
     def fragment(self, text: str) -> Fragment:
         """The fragment of a piece of text."""
@@ -140,7 +225,7 @@ class Aligner:
         last = text.rfind(" ")
         while not WORD_START.match(text, last):
             last = text.rfind(" ", 0, last)
-        return Fragment(False, text[: first.start()], self.closed(text[first.start() : last]), text[last:])
+        return Fragment(False, text[: first.start()], self._one(text[first.start() : last]), text[last:])
 
     def join(self, left: Fragment, right: Fragment) -> Fragment:
         """The fragment of two neighbouring ones; how several are bracketed makes no difference."""
@@ -149,18 +234,18 @@ class Aligner:
         if left.open:
             start = self.fragment(left.head + right.head)
             return right._replace(head=start.head) if start.open else Fragment(
-                False, start.head, _sum([start.closed, self.closed(start.tail), right.closed]), right.tail)
+                False, start.head, _sum([start.closed, self._one(start.tail), right.closed]), right.tail)
         if right.open:
             end = self.fragment(left.tail + right.head)
             return left._replace(tail=end.head) if end.open else Fragment(
-                False, left.head, _sum([left.closed, self.closed(end.head), end.closed]), end.tail)
-        return Fragment(False, left.head, _sum([left.closed, self.closed(left.tail + right.head), right.closed]), right.tail)
+                False, left.head, _sum([left.closed, self._one(end.head), end.closed]), end.tail)
+        return Fragment(False, left.head, _sum([left.closed, self._one(left.tail + right.head), right.closed]), right.tail)
 
     def whole(self, part: Fragment) -> Tokens:
         """The tokens of a text that is complete, so that its first and last word are closed too."""
         if part.open:
-            return self.closed(part.head)
-        return _sum([self.closed(part.head), part.closed, self.closed(part.tail)])
+            return self._one(part.head)
+        return _sum([self._one(part.head), part.closed, self._one(part.tail)])
 
 
 def _sum(parts: Iterable[Tokens]) -> Tokens:
@@ -178,7 +263,7 @@ def _aligner(folder: str | None) -> Aligner:
 
 
 def _row(doc: int, piece: int, part: Fragment) -> tuple:
-    t = part.closed or Tokens(0, 0, 0, True, "", np.zeros(0, np.int64), np.zeros(0, np.int64))
+    t = part.closed or NOTHING
     return doc, piece, t.n_a, t.n_b, t.n_groups, t.same, part.open, part.head, t.groups, part.tail, t.pairs, t.counts
 
 
@@ -213,8 +298,12 @@ def aligned_tokens(docs: DataFrame, folder: str | None = None, piece_chars: int
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tools = _aligner(folder)
         for batch in batches:
-            yield pd.DataFrame([_finished(d, tools.closed(" " + t if t else "")) for d, t in zip(batch["doc_id"], batch["text"])],
-                               columns=out)
+            texts = [" " + t if t else "" for t in batch["text"]]
+            portion = np.cumsum([len(t) for t in texts]) // PORTION_CHARS
+            for p in np.unique(portion):
+                rows = np.flatnonzero(portion == p)
+                found = tools.closed([texts[i] for i in rows])
+                yield pd.DataFrame([_finished(d, t) for d, t in zip(batch["doc_id"].iloc[rows], found)], columns=out)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

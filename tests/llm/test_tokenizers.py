@@ -68,7 +68,7 @@ def test_fragments_join_in_any_order(tools, texts):
         text = " " + text
         cuts = sorted(made.sample(range(len(text) + 1), min(5, len(text))))
         parts = [tools.fragment(text[i:j]) for i, j in zip([0, *cuts], [*cuts, len(text)])]
-        want = tools.closed(text)
+        want = tools.closed([text])[0]
         while len(parts) > 1:
             i = made.randrange(len(parts) - 1)
             parts[i : i + 2] = [tools.join(*parts[i : i + 2])]
