@@ -26,16 +26,20 @@ SPELLINGS = {
     "copyright owner": "copyright holder",
     "favour": "favor",
 }
-#: A line that states an owner, or a licence's title, says nothing about its terms.
-OWNER_LINE = r"^\W*(copyright\b|\(c\)|©|all rights reserved\W*$|(?!.*\bunder\b)[\w -]{1,30} licen[sc]e( \([\w -]+\))?\W*$)"
+#: A line that states an owner, or a licence's title, says nothing about its terms.  After the word
+#: "copyright" an owner has a year, a sign or a capitalised name; else a wrapped sentence goes on there.
+OWNER_LINE = (
+    r"^\W*((?i:copyright)\b(?=\W*(\d|(?i:\(c\))|©|[<\[{]|\p{Lu}\p{Ll}))"
+    r"|(?i:\(c\)|©|all rights reserved\W*$|(?!.*\bunder\b)[\w -]{1,30} licen[sc]e( \([\w -]+\))?\W*$))"
+)
 
 
 def canonical_lines(text: Column) -> Column:
     """The canonical form of each line of a text that has one."""
-    lines = F.filter(F.split(F.lower(text), "\n"), lambda line: ~line.rlike(OWNER_LINE))
+    lines = F.filter(F.split(text, "\n"), lambda line: ~line.rlike(OWNER_LINE))
 
     def canonical(line: Column) -> Column:
-        line = F.trim(F.regexp_replace(line, r"[^\p{L}\p{N}]+", " "))
+        line = F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
         for known, usual in SPELLINGS.items():
             line = F.replace(line, F.lit(known), F.lit(usual))
         return line

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Iterator
+from functools import reduce
 from hashlib import blake2b
 
 import numpy as np
@@ -43,32 +44,32 @@ class LineIndex:
 
     Each level is a bit array.  A key that alone claims its bit stays on the
     level, and the bits set before it give its place; the others go on to the
-    next level.
+    next level.  Every other level looks at the key's mark too, so that keys which
+    agree in these 64 bits part there.
     """
 
     def __init__(self, keys: np.ndarray, marks: np.ndarray, docs: np.ndarray, last: np.ndarray):
         self.levels: list[tuple[np.ndarray, np.ndarray]] = []
-        rest, offset = keys.view(np.uint64), 0
+        rest, offset = np.arange(len(keys)), 0
         while len(rest):
             bits = 64 * (len(rest) // 32 + 1)
-            at = _spread(rest, len(self.levels)) % np.uint64(bits)
+            at = _spread(keys[rest], marks[rest], len(self.levels)) % np.uint64(bits)
             alone = np.bincount(at.astype(np.int64), minlength=bits) == 1
             words = np.packbits(alone, bitorder="little").view(np.uint64)
             before = offset + np.concatenate(([0], np.cumsum(np.bitwise_count(words))[:-1])).astype(np.int64)
             self.levels.append((words, before))
             offset += int(alone.sum())
             rest = rest[~alone[at.astype(np.int64)]]
-        place = self.places(keys)
+        place = self.places(keys, marks)
         self.marks, self.docs, self.last = (np.empty_like(x) for x in (marks, docs, last))
         self.marks[place], self.docs[place], self.last[place] = marks, docs, last
 
-    def places(self, keys: np.ndarray) -> np.ndarray:
+    def places(self, keys: np.ndarray, marks: np.ndarray) -> np.ndarray:
         """Each key's place; any place, or -1, for a key that is not in the index."""
-        keys = keys.view(np.uint64)
         found = np.full(len(keys), -1, np.int64)
         open_ = np.arange(len(keys))
         for level, (words, before) in enumerate(self.levels):
-            at = _spread(keys[open_], level) % np.uint64(64 * len(words))
+            at = _spread(keys[open_], marks[open_], level) % np.uint64(64 * len(words))
             word, bit = (at >> np.uint64(6)).astype(np.int64), at & np.uint64(63)
             hit = (words[word] >> bit) & np.uint64(1) == 1
             below = words[word] & ((np.uint64(1) << bit) - np.uint64(1))
@@ -80,14 +81,15 @@ class LineIndex:
         """Whether a line goes: enough documents hold its key, and this is not the last of them."""
         if not len(self.last):
             return np.zeros(len(keys), bool)
-        place = self.places(keys)
+        place = self.places(keys, marks)
         known = (place >= 0) & (self.marks[place] == marks)
         return known & (self.docs[place] >= min_docs) & (self.last[place] != docs)
 
 
-def _spread(keys: np.ndarray, level: int) -> np.ndarray:
+def _spread(keys: np.ndarray, marks: np.ndarray, level: int) -> np.ndarray:
     """Another hash of the keys for each level."""
-    x = (keys + np.uint64((level * 0x9E3779B97F4A7C15) & (1 << 64) - 1)) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (keys ^ marks if level % 2 else keys).view(np.uint64)
+    x = (x + np.uint64((level * 0x9E3779B97F4A7C15) & (1 << 64) - 1)) * np.uint64(0xBF58476D1CE4E5B9)
     x ^= x >> np.uint64(31)
     x *= np.uint64(0x94D049BB133111EB)
     return x ^ (x >> np.uint64(29))
@@ -120,8 +122,9 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = MIN_DOCS, min_chars: in
     replaced.
 
     The arrays are sent to the workers while they are small.  Beyond
-    ``BROADCAST_KEYS`` repeated keys, each document instead gets the keys that
-    it must drop by a join, with the same result.
+    ``BROADCAST_KEYS`` repeated keys the index is sent in portions, one after the
+    other.  Each portion is probed by the keys that fall into it, and what a document
+    must drop is then gathered by its id.
     """
     keys = line_keys(docs, min_chars)
     frequent = (
@@ -130,10 +133,8 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = MIN_DOCS, min_chars: in
     )
     n_keys = frequent.count()
     if n_keys > BROADCAST_KEYS:
-        drops = (
-            keys.join(frequent, ["key", "mark"]).filter("doc_id != last")
-            .groupBy("doc_id").agg(F.collect_list("key").alias("_drops"))
-        )
+        drops = _probe_in_portions(keys.checkpoint(), frequent, n_keys, min_docs).groupBy("doc_id").agg(
+            F.collect_list("key").alias("_drops"))
         docs = docs.join(drops, "doc_id", "left")
         found = _rewriter(None, min_docs, min_chars)("doc_id", "text", "_drops")
     else:
@@ -147,6 +148,36 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = MIN_DOCS, min_chars: in
     )
 
 
+def _probe_in_portions(keys: DataFrame, frequent: DataFrame, n_keys: int, min_docs: int) -> DataFrame:
+    """(doc_id, key): the keys whose lines each document loses, with one portion of the index in memory at a time."""
+    portions = n_keys // BROADCAST_KEYS + 1
+    found = []
+    for portion in range(portions):
+        # The upper bits choose the portion, as the lower ones choose the shard in it.
+        own = F.pmod(F.shiftright("key", 32), F.lit(portions)) == portion
+        part = frequent.filter(own)
+        index = keys.sparkSession.sparkContext.broadcast(build_index(part, part.count()))
+
+        def probe(batches: Iterator[pd.DataFrame], index=index) -> Iterator[pd.DataFrame]:
+            shards = [pickle.loads(x) for x in index.value]
+            for batch in batches:
+                key, mark, doc = (batch[c].to_numpy(np.int64) for c in ("key", "mark", "doc_id"))
+                yield batch.loc[_dropped(shards, key, mark, doc, min_docs), ["doc_id", "key"]]
+
+        found.append(keys.filter(own).mapInPandas(probe, "doc_id long, key long").checkpoint())
+        index.destroy()
+    return reduce(DataFrame.unionAll, found)
+
+
+def _dropped(shards: list[LineIndex], keys: np.ndarray, marks: np.ndarray, docs: np.ndarray, min_docs: int) -> np.ndarray:
+    """Whether each line goes, looked up in the shard of its key."""
+    gone = np.zeros(len(keys), bool)
+    for s, shard in enumerate(shards):
+        own = keys % len(shards) == s
+        gone[own] = shard.dropped(keys[own], marks[own], docs[own], min_docs)
+    return gone
+
+
 def build_index(frequent: DataFrame, n_keys: int) -> list[bytes]:
     """The index of the keys in ``frequent``, one pickled :class:`LineIndex` for each shard."""
     shards = n_keys // SHARD_KEYS + 1
@@ -181,10 +212,7 @@ def _rewriter(index, min_docs: int, min_chars: int):
             row, at, key, mark = np.array(keyed, np.int64).reshape(-1, 4).T
             gone = np.zeros(len(row), bool)
             if index:
-                doc = docs.to_numpy(np.int64)[row]
-                for s, shard in enumerate(shards):
-                    own = key % len(shards) == s
-                    gone[own] = shard.dropped(key[own], mark[own], doc[own], min_docs)
+                gone = _dropped(shards, key, mark, docs.to_numpy(np.int64)[row], min_docs)
             else:
                 sets = {r: set(x) for r, x in enumerate(drops) if x is not None}
                 gone[:] = [k in sets.get(r, ()) for r, k in zip(row.tolist(), key.tolist())]
