@@ -16,9 +16,10 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, count
 from typing import NamedTuple
 
 import numpy as np
@@ -34,13 +35,19 @@ FIRST, SECOND = "byte_bpe_50k.json", "piece_bpe_32k.model"
 PIECE_CHARS = 1 << 20
 FAN_IN = 16
 #: Characters of texts whose words are looked up together, and of distinct words that are read as one text.
-PORTION_CHARS = 1 << 23
+PORTION_CHARS = 1 << 22
 READ_CHARS = 1 << 15
 #: Linked token pairs that may be sent to every task.
 SMALL_PAIRS = 2_000_000
 
 #: A blank right after a word: no token of either tokenizer reaches across.
 WORD_START = re.compile(r"(?<=\S)(?= )")
+#: White space before a blank, which makes that blank no word start.
+BLANK_RUN = re.compile(r"\s ")
+#: How the first tokenizer splits text before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Beyond these, libraries may differ in what they take for a letter, so the tokenizer's own is asked.
+NOT_LATIN = re.compile("[^\x00-\u024f]")
 _FRAGMENT = ("doc_id long, piece long, n_a long, n_b long, n_groups long, same boolean, open boolean, head string, "
              "groups string, tail string, pairs array<long>, counts array<long>")
 
@@ -67,7 +74,7 @@ class Words(NamedTuple):
     n_b: np.ndarray
     n_groups: np.ndarray
     same: np.ndarray
-    groups: list[str]
+    groups: np.ndarray
     pairs: np.ndarray
     starts: np.ndarray
 
@@ -91,11 +98,19 @@ def _byte_values() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def _words(text: str) -> list[str]:
+    """The words of a text, each without the blank that it starts with."""
+    if BLANK_RUN.search(text):
+        return [w[1:] for w in WORD_START.split(text)]
+    return text.split(" ")[1:]
+
+
 class Aligner:
     """Both tokenizers, with the bytes of their tokens."""
 
     def __init__(self, folder: str):
         import sentencepiece
+        import tiktoken
         from tokenizers import Tokenizer
 
         path = os.path.join(folder, FIRST)
@@ -108,6 +123,8 @@ class Aligner:
         self.first_bytes = [b""] * (max(vocabulary.values()) + 1)
         for token, i in vocabulary.items():
             self.first_bytes[i] = bytes(map(values.__getitem__, token))
+        self.quick = tiktoken.Encoding("first", pat_str=SPLIT, special_tokens={}, mergeable_ranks={
+            t: i for i, t in enumerate(self.first_bytes) if t})
         pieces = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
         if any(re.search("[^▁]▁", piece) for piece in pieces):
             raise ValueError(f"{SECOND} has pieces that reach across words")
@@ -123,21 +140,22 @@ class Aligner:
         found = []
         # The second tokenizer adds the blank itself, unless nothing follows it.
         seconds = self.second.encode([t[1:] for t in texts], num_threads=1)
-        for text, first, b in zip(texts, self.first.encode_batch_fast(texts, add_special_tokens=False), seconds):
-            a, b = first.ids, b or [self.second.piece_to_id("▁")]
+        for text, b in zip(texts, seconds):
+            a = self.first.encode(text, add_special_tokens=False).ids if NOT_LATIN.search(text) else self.quick.encode_ordinary(text)
+            b = b or [self.second.piece_to_id("▁")]
             same = b"".join(map(self.first_bytes.__getitem__, a)) == b"".join(map(self.second_bytes.__getitem__, b)) == text.encode()
             found.append((a, b) if same else None)
         return found
 
     def _learn(self, words: list[str]) -> Words:
-        """Align the tokens of distinct words, each of which starts with a blank.
+        """Align the tokens of distinct words, given without the blank that each starts with.
 
         Words are read many at a time, as a text.  Only one that ends in white space
         could change the next, so it is read alone; so are words next to one that a
         tokenizer changes.
         """
         order, texts, text, held = [], [], [], 0
-        alone = [i for i, w in enumerate(words) if w[-1].isspace()]
+        alone = [i for i, w in enumerate(words) if not w or w[-1].isspace()]
         single = set(alone)
         for i, word in enumerate(words):
             if i not in single:
@@ -150,7 +168,7 @@ class Aligner:
         same, firsts, seconds = np.ones(len(words), bool), [], []
         while texts:
             again = []
-            for members, tokens in zip(texts, self._encode(["".join([words[i] for i in t]) for t in texts])):
+            for members, tokens in zip(texts, self._encode([" " + " ".join([words[i] for i in t]) for t in texts])):
                 if tokens:
                     order += members
                     firsts.append(tokens[0])
@@ -162,7 +180,7 @@ class Aligner:
             texts = again
         a, b = (np.fromiter(chain.from_iterable(t), np.int64) for t in (firsts, seconds))
         ends_a, ends_b = (np.cumsum(size[t]) for size, t in zip(self.sizes, (a, b)))
-        word_ends = np.cumsum([len(words[i].encode()) for i in order], dtype=np.int64)
+        word_ends = np.cumsum([len(words[i].encode()) + 1 for i in order], dtype=np.int64)
         common, i, j = np.intersect1d(ends_a, ends_b, assume_unique=True, return_indices=True)
 
         # In the text of the groups, a group's first tokens stand before its second ones.
@@ -177,9 +195,9 @@ class Aligner:
         upto = np.concatenate(([0], np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)))))[i + j + 2]
 
         counts = [np.zeros(len(words), np.int64) for _ in range(3)]
-        for count, ends in zip(counts, (ends_a, ends_b, common)):
-            count[order] = np.bincount(np.searchsorted(word_ends, ends), minlength=len(order))
-        groups, starts, first, at = [""] * len(words), np.zeros(len(words), np.int64), 0, 0
+        for held, ends in zip(counts, (ends_a, ends_b, common)):
+            held[order] = np.bincount(np.searchsorted(word_ends, ends), minlength=len(order))
+        groups, starts, first, at = np.full(len(words), "", object), np.zeros(len(words), np.int64), 0, 0
         for word, n in zip(order, counts[2][order].tolist()):
             starts[word], first = first, first + n
             at, start = upto[first - 1], at
@@ -188,19 +206,22 @@ class Aligner:
 
     def closed(self, texts: list[str]) -> list[Tokens]:
         """Align texts of whole words: each starts with a blank, or is empty."""
-        split = [WORD_START.split(t) if t else [] for t in texts]
-        index = {w: i for i, w in enumerate(dict.fromkeys(chain.from_iterable(split)))}
-        if not index:
+        split = [_words(t) for t in texts]
+        sizes = np.array([len(words) for words in split])
+        index: dict[str, int] = defaultdict(count().__next__)  # numbers words as they come
+        word = np.fromiter(map(index.__getitem__, chain.from_iterable(split)), np.int64, sizes.sum())
+        distinct = list(index)
+        del split, index
+        if not distinct:
             return [NOTHING] * len(texts)
-        known = self._learn(list(index))
-        sizes = np.array([len(s) for s in split])
-        doc, word = np.repeat(np.arange(len(texts)), sizes), np.fromiter(map(index.__getitem__, chain.from_iterable(split)), np.int64)
+        known, doc = self._learn(distinct), np.repeat(np.arange(len(texts)), sizes)
         bounds = np.concatenate(([0], np.cumsum(sizes)))
+        groups = known.groups[word]
         sums = [np.diff(np.concatenate(([0], np.cumsum(k[word])))[bounds]) for k in (known.n_a, known.n_b, known.n_groups, ~known.same)]
 
         # How often each text has each word, and from that each pair.
-        once, often = np.unique(doc * len(index) + word, return_counts=True)
-        doc, word = np.divmod(once, len(index))
+        once, often = np.unique(doc * len(distinct) + word, return_counts=True)
+        doc, word = np.divmod(once, len(distinct))
         n = known.n_groups[word]
         place = np.repeat(known.starts[word] - np.cumsum(n) + n, n) + np.arange(n.sum())
         pairs, number = np.unique(known.pairs, return_inverse=True)
@@ -209,10 +230,9 @@ class Aligner:
         doc, pair = np.divmod(keys, max(len(pairs), 1))
         cuts = np.searchsorted(doc, np.arange(len(texts) + 1))
         found = []
-        for d, words in enumerate(split):
-            part = slice(cuts[d], cuts[d + 1])
-            groups = "".join([known.groups[index[w]] for w in words])[:-1]
-            found.append(Tokens(*(int(s[d]) for s in sums[:3]), not sums[3][d], groups, pairs[pair[part]], counts[part]))
+        for d in range(len(texts)):
+            part, text = slice(cuts[d], cuts[d + 1]), "".join(groups[bounds[d] : bounds[d + 1]].tolist())[:-1]
+            found.append(Tokens(*(int(s[d]) for s in sums[:3]), not sums[3][d], text, pairs[pair[part]], counts[part]))
         return found
 
     def _one(self, text: str) -> Tokens:
