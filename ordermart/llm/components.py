@@ -18,8 +18,7 @@ def components(links: DataFrame) -> DataFrame:
     that component's own component, so long chains shrink by half or more a round.
     """
     tasks = links.count() * 2 // TASK_LINKS + 1
-    edges = links.select("a", "b").unionAll(
-        links.select(F.col("b").alias("a"), F.col("a").alias("b"))).coalesce(tasks).checkpoint()
+    edges = links.select("a", "b").unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).coalesce(tasks)
     found = edges.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("component")).select(
         "id", F.least("id", "component").alias("component")).coalesce(tasks).checkpoint()
     while True:
@@ -34,5 +33,5 @@ def components(links: DataFrame) -> DataFrame:
             "id", F.least("near", "far").alias("component"), (F.least("near", "far") < F.col("component")).alias("moved")
         ).coalesce(tasks).checkpoint()
         found = step.select("id", "component")
-        if step.filter("moved").isEmpty():
+        if not step.agg(F.count_if("moved")).first()[0]:
             return found

@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.llm.common import draw
-from ordermart.llm.fingerprints import let
 
 #: A candidate, with the padding that ends an encoded value.
 VALUE = r"[A-Za-z0-9+/_.~-]+(?:={1,2}(?![A-Za-z0-9+/_.~=-]))?"
@@ -40,14 +39,18 @@ DICTIONARY = (
 SECRET_WORDS = r"(?i)(token|secret|passw|pwd|credential|auth|bearer|api.?key|access.?key|private.?key)"
 HARMLESS_WORDS = r"(?i)(commit|sha\d*|md5|checksum|digest|revision|uuid|card|phone|isbn|order|invoice|etag)"
 
+#: Every match of the patterns above holds one of these, so texts without them need no closer look.
+SECRET_HINT = r"(?i)token|secret|passw|pwd|credential|auth|bearer|key"
+HARMLESS_HINT = r"(?i)commit|sha|md5|checksum|digest|revision|uuid|card|phone|isbn|order|invoice|etag"
+
 
 def _share(value: Column, kind: str) -> Column:
     """Share of the characters that are of this kind."""
     return F.regexp_count(value, F.lit(kind)) / F.char_length(value)
 
 
-def features() -> dict[str, Column]:
-    """What the forest sees of a finding, from its columns value, before and after."""
+def value_features() -> dict[str, Column]:
+    """What the forest sees of a finding's ``value`` itself."""
     return {
         "length": F.char_length("value").cast("double"),
         "digits": _share(F.col("value"), "[0-9]"),
@@ -58,63 +61,105 @@ def features() -> dict[str, Column]:
         "dictionary": 1 - F.char_length(F.regexp_replace(F.lower("value"), "|".join(DICTIONARY), ""))
         / F.char_length("value"),
         "path": F.regexp_count("value", F.lit(r"[/.][A-Za-z0-9_-]+")).cast("double"),
-        "near_secret": F.concat_ws(" ", "before", "after").rlike(SECRET_WORDS).cast("double"),
-        "near_harmless": F.concat_ws(" ", "before", "after").rlike(HARMLESS_WORDS).cast("double"),
+    }
+
+
+def context_features() -> dict[str, Column]:
+    """What the forest sees of the words around a finding, from ``before`` and ``after``."""
+    around = F.concat_ws(" ", "before", "after")
+    return {
+        "near_secret": around.rlike(SECRET_WORDS).cast("double"),
+        "near_harmless": around.rlike(HARMLESS_WORDS).cast("double"),
         "assigned": F.col("before").rlike(r"[=:]\W*$").cast("double"),
     }
 
 
-def findings(docs: DataFrame) -> DataFrame:
+def findings(docs: DataFrame, *carried: str) -> DataFrame:
     """(doc_id, word, value, before, after): every candidate with what stands before and after it.
 
     ``word`` is the place of the candidate's word in the text, from 0; a word can
     hold several.  ``before`` has the three candidates before it in its word, and
     the three words before that one if there are fewer.  ``after`` is the next
     candidate of the word, or the next word.  NULL and empty texts have none.
-    ``docs`` has ``doc_id`` and ``text``; other columns are ignored, and repeated
-    rows are searched each.
+    ``docs`` has ``doc_id`` and ``text``; columns named in ``carried`` are kept,
+    others are ignored, and repeated rows are searched each.
     """
-    def in_context(words: Column) -> Column:
-        return F.transform(words, lambda word, i: F.struct(
-            i.alias("word"), word.alias("text"),
-            F.concat_ws(" ", *[F.get(words, i - k) for k in range(NEAR, 0, -1)]).alias("before"),
-            F.coalesce(F.get(words, i + 1), F.lit("")).alias("after")))
-
-    def candidates(at: Column) -> Column:
-        def candidate(value: Column, i: Column) -> Column:
-            near = [F.coalesce(part, F.lit("")) for k in range(NEAR, 0, -1)
-                    for part in (F.get(at["values"], i - k), F.get(at["gaps"], i - k + 1))]
-            return F.struct(
-                value.alias("value"),
-                F.concat_ws(" ", F.when(i < NEAR, at["before"]), F.concat(*near)).alias("before"),
-                F.coalesce(F.get(at["values"], i + 1), at["after"]).alias("after"))
-
-        return F.transform(at["values"], candidate)
-
-    words = F.array_remove(F.split("text", r"[\x20\x09-\x0D]+"), "")
-    parts = F.struct(F.regexp_extract_all("at.text", F.lit(VALUE), F.lit(0)).alias("values"),
-                     F.split("at.text", VALUE).alias("gaps"), "at.before", "at.after")
+    def moved(places: int) -> Column:
+        """The words, each ``places`` later in the array."""
+        return F.concat(F.array_repeat(F.lit(None).cast("string"), places), "words").alias(f"before{places}")
+
+    earlier = range(NEAR, 0, -1)
+    words = (
+        docs.select("doc_id", *carried, _words().alias("words"))
+        .select("doc_id", *carried, *[moved(k) for k in earlier], F.col("words").alias("text"),
+                F.slice("words", F.lit(2), F.size("words")).alias("next"))
+        .select("doc_id", *carried,
+                F.posexplode(F.arrays_zip(*[f"before{k}" for k in earlier], "text", "next")).alias("word", "at"))
+        .filter("at.text IS NOT NULL")
+    )
+    near = [F.coalesce(part, F.lit("")) for k in earlier
+            for part in (F.get("values", F.col("i") - k), F.get("gaps", F.col("i") - k + 1))]
     return (
-        docs.select("doc_id", F.explode(let(words, in_context)).alias("at"))
-        .select("doc_id", "at.word", F.explode(let(parts, candidates)).alias("at"))
-        .select("doc_id", "word", "at.value", "at.before", "at.after")
+        words.select("doc_id", *carried, "word", "at.next", _values("at.text").alias("values"),
+                     F.split("at.text", VALUE).alias("gaps"), F.concat_ws(" ", *[f"at.before{k}" for k in earlier]).alias("words_before"))
+        .select("*", F.posexplode("values").alias("i", "value"))
+        .select("doc_id", "word", "value",
+                F.concat_ws(" ", F.when(F.col("i") < NEAR, F.col("words_before")), F.concat(*near)).alias("before"),
+                F.coalesce(F.get("values", F.col("i") + 1), "next", F.lit("")).alias("after"), *carried)
     )
 
 
 def train(labelled: DataFrame, sample: int = SAMPLE_FINDINGS) -> PipelineModel:
     """A forest for findings with a ``secret`` column of 1 or 0, from ``sample`` of them at most."""
     chosen = labelled.orderBy(draw("value", "before"), "value").limit(sample)
+    features = value_features() | context_features()
     forest = RandomForestClassifier(featuresCol="_features", labelCol="secret", numTrees=40, maxDepth=8, seed=5)
-    assembler = VectorAssembler(inputCols=list(features()), outputCol="_features")
-    return Pipeline(stages=[assembler, forest]).fit(chosen.select("secret", *_features()))
+    assembler = VectorAssembler(inputCols=list(features), outputCol="_features")
+    # The forest reads its sample once for each level of its trees.
+    return Pipeline(stages=[assembler, forest]).fit(chosen.select("secret", *_filled(features)).checkpoint())
 
 
 def judge(found: DataFrame, model: PipelineModel) -> DataFrame:
     """``found`` with ``score``, the forest's share of votes for a secret, and ``secret``, whether it is more than half."""
-    voted = model.transform(found.select("*", *_features()))
-    return voted.withColumn("score", F.get(vector_to_array("probability"), F.lit(1))).select(
-        *found.columns, "score", (F.col("score") > 0.5).alias("secret"))
+    return _voted(found.select("*", *_filled(value_features() | context_features())), model).select(
+        *found.columns, "score", "secret")
+
+
+def leaked(docs: DataFrame, model: PipelineModel) -> DataFrame:
+    """The findings of ``docs`` that the forest takes for secrets, with their score.
+
+    The same as judging all :func:`findings`, but each value is judged once for
+    each kind of surroundings, however often the documents repeat it.  Then the
+    places of the values that can be secrets are looked up.
+    """
+    hinted = docs.select("doc_id", "text", F.col("text").rlike(SECRET_HINT).alias("near_secret"),
+                         F.col("text").rlike(HARMLESS_HINT).alias("near_harmless"))
+    around = context_features()
+    around |= {name: F.when(F.col(name), around[name]) for name in ("near_secret", "near_harmless")}
+    kinds = findings(hinted, "near_secret", "near_harmless").select("value", *_filled(around)).distinct()
+    kinds = kinds.select("*", *_filled(value_features()))
+    values = _voted(kinds, model).filter("secret").select("value").distinct().checkpoint()
+    held = (
+        docs.select("doc_id", F.explode(_words()).alias("word")).select("doc_id", F.explode(_values("word")).alias("value"))
+        .join(values, "value", "left_semi").select(F.col("doc_id").alias("holder")).distinct().checkpoint()
+    )
+    holders = docs.select("doc_id", "text").join(held, F.col("doc_id").eqNullSafe(F.col("holder")), "left_semi")
+    return judge(findings(holders).join(values, "value", "left_semi").select(
+        "doc_id", "word", "value", "before", "after"), model).filter("secret")
+
+
+def _words() -> Column:
+    return F.array_remove(F.split("text", r"[\x20\x09-\x0D]+"), "")
+
+
+def _values(word: str) -> Column:
+    return F.regexp_extract_all(word, F.lit(VALUE), F.lit(0))
+
+
+def _filled(features: dict[str, Column]) -> list[Column]:
+    return [F.coalesce(value, F.lit(0.0)).alias(name) for name, value in features.items()]
 
 
-def _features() -> list[Column]:
-    return [F.coalesce(value, F.lit(0.0)).alias(name) for name, value in features().items()]
+def _voted(rows: DataFrame, model: PipelineModel) -> DataFrame:
+    score = F.get(vector_to_array("probability"), F.lit(1))
+    return model.transform(rows).withColumn("score", score).withColumn("secret", F.col("score") > 0.5)
