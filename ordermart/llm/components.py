@@ -13,8 +13,8 @@ TASK_LINKS = 200_000
 def components(links: DataFrame) -> DataFrame:
     """(id, component): the smallest id that each linked id can reach.
 
-    ``links`` has the columns ``a`` and ``b`` and is read twice: pass a stored
-    table.  Each round takes the smallest component among the neighbours and then
+    ``links`` has the columns ``a`` and ``b`` and is read in every round: pass a
+    stored table.  Each round takes the smallest component among the neighbours and then
     that component's own component, so long chains shrink by half or more a round.
     """
     tasks = links.count() * 2 // TASK_LINKS + 1

@@ -216,6 +216,9 @@ def test_forest_tells_secrets_from_digests(spark, empty):
     judged = secrets.judge(found, model).filter("secret").collect()
     assert sorted((r.doc_id, r.value) for r in judged) == [(i, v) for i, v in made if i % 2]
     assert secrets.judge(secrets.findings(empty), model).count() == 0
+    docs = spark.createDataFrame([*rows, *rows[:3], (None, rows[0][1]), (-1, None), (-2, "")], "doc_id long, text string")
+    every = secrets.judge(secrets.findings(docs), model).filter("secret")
+    assert sorted(map(str, secrets.leaked(docs, model).collect())) == sorted(map(str, every.collect()))
 
 
 def test_secrets_are_candidates_wherever_they_stand_in_a_word(spark):
