@@ -2,36 +2,59 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.llm.common import draw
 
-#: Links that a task works on, so that few links do not leave thousands of tiny files.
-TASK_LINKS = 200_000
+#: Links that one task can connect in about 150 MB of memory.
+TASK_LINKS = 500_000
 
 
-def components(links: DataFrame) -> DataFrame:
+def components(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
     """(id, component): the smallest id that each linked id can reach.
 
-    ``links`` has the columns ``a`` and ``b`` and is read in every round: pass a
-    stored table.  Each round takes the smallest component among the neighbours and then
-    that component's own component, so long chains shrink by half or more a round.
+    ``links`` has the long columns ``a`` and ``b``; pass a stored table.  While there are
+    more than ``task_links`` links, a round merges each id with the neighbour, or itself,
+    that draws the lowest number.  New draws each time leave a fraction of the ids
+    whatever the shape of the graph, long chains included.  One task connects the
+    links that are left, and the rounds are then followed backwards.
     """
-    tasks = links.count() * 2 // TASK_LINKS + 1
-    edges = links.select("a", "b").unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).coalesce(tasks)
-    found = edges.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("component")).select(
-        "id", F.least("id", "component").alias("component")).coalesce(tasks).checkpoint()
-    while True:
-        near = (
-            edges.join(found, F.col("b") == F.col("id")).coalesce(tasks)
-            .groupBy("a").agg(F.min("component").alias("near"))
-            .join(found, F.col("a") == F.col("id"))
-            .select("id", "component", F.least("near", "component").alias("near")).coalesce(tasks)
-        )
-        onward = found.select(F.col("id").alias("near"), F.col("component").alias("far"))
-        step = near.join(onward, "near").select(
-            "id", F.least("near", "far").alias("component"), (F.least("near", "far") < F.col("component")).alias("moved")
-        ).coalesce(tasks).checkpoint()
-        found = step.select("id", "component")
-        if not step.agg(F.count_if("moved")).first()[0]:
-            return found
+    rounds = []
+    while links.count() > task_links:
+        ends = links.select(F.inline(F.array(*[
+            F.struct(F.col(x).alias("id"), F.col(y).alias("near")) for x, y in ("ab", "ba", "aa", "bb")])))
+        drawn = F.struct(draw("near", F.lit(len(rounds))), "near")
+        hubs = ends.groupBy("id").agg(F.min_by("near", drawn).alias("hub")).checkpoint()
+        merged = hubs.join(hubs.groupBy("hub").agg(F.min("id").alias("component")), "hub").select(
+            "id", "component").checkpoint()
+        for side in "ab":
+            links = links.join(merged.withColumnRenamed("id", side), side).drop(side).withColumnRenamed("component", side)
+        links = links.filter("a != b").select("a", "b").distinct().checkpoint()
+        rounds.append(merged)
+    found = links.select("a", "b").coalesce(1).mapInPandas(_connect, "id long, component long").checkpoint()
+    for merged in reversed(rounds):
+        onward = found.select(F.col("id").alias("component"), F.col("component").alias("smallest"))
+        found = merged.join(onward, "component", "left").select(
+            "id", F.coalesce("smallest", "component").alias("component")).checkpoint()
+    return found
+
+
+def _connect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    parent: dict[int, int] = {}
+
+    def root(i: int) -> int:
+        while parent[i] != i:
+            parent[i] = i = parent[parent[i]]
+        return i
+
+    for batch in batches:
+        for a, b in zip(batch["a"].tolist(), batch["b"].tolist()):
+            parent.setdefault(a, a)
+            parent.setdefault(b, b)
+            a, b = root(a), root(b)
+            parent[max(a, b)] = min(a, b)
+    yield pd.DataFrame({"id": list(parent), "component": [root(i) for i in parent]}, dtype="int64")

@@ -118,10 +118,16 @@ def test_chains_of_near_copies_are_one_group(spark):
     assert {r.component_id for r in got.collect()} == {0}
 
 
-def test_components_of_chains_and_stars(spark):
-    links = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 120)] + [(100, 101), (7, 7)]
-    found = components(spark.createDataFrame(links, "a long, b long"))
-    assert {r.id: r.component for r in found.collect()} == {i: 1 if i < 100 else 100 for i in [*range(1, 41), *range(100, 120)]}
+@pytest.mark.parametrize("task_links", [1000, 30])
+def test_components_of_chains_and_stars(spark, task_links):
+    links = [(i, i + 1) for i in range(1, 300)] + [(1000, i) for i in range(1001, 1020)] + [(1000, 1001), (7, 7), (-5, -5)]
+    found = components(spark.createDataFrame(links, "a long, b long"), task_links)
+    want = {i: 1 for i in range(1, 301)} | {i: 1000 for i in range(1000, 1020)} | {-5: -5}
+    assert sorted((r.id, r.component) for r in found.collect()) == sorted(want.items())
+
+
+def test_no_links_have_no_components(spark):
+    assert components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
 def test_leaks_are_found_in_other_case_and_punctuation(spark, docs, empty):
