@@ -8,6 +8,8 @@ dictionary words cover, whether it looks like a path, and the words around it.
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -39,9 +41,10 @@ DICTIONARY = (
 SECRET_WORDS = r"(?i)(token|secret|passw|pwd|credential|auth|bearer|api.?key|access.?key|private.?key)"
 HARMLESS_WORDS = r"(?i)(commit|sha\d*|md5|checksum|digest|revision|uuid|card|phone|isbn|order|invoice|etag)"
 
-#: Every match of the patterns above holds one of these, so texts without them need no closer look.
+#: Every match of SECRET_WORDS holds one of these, so no word of a text without them stands near a secret word.
 SECRET_HINT = r"(?i)token|secret|passw|pwd|credential|auth|bearer|key"
-HARMLESS_HINT = r"(?i)commit|sha|md5|checksum|digest|revision|uuid|card|phone|isbn|order|invoice|etag"
+#: Word hashes that are sent to every executor at most (24 bytes each); more are joined by a shuffle.
+BROADCAST_KEYS = 1_000_000
 
 
 def _share(value: Column, kind: str) -> Column:
@@ -74,15 +77,15 @@ def context_features() -> dict[str, Column]:
     }
 
 
-def findings(docs: DataFrame, *carried: str) -> DataFrame:
+def findings(docs: DataFrame) -> DataFrame:
     """(doc_id, word, value, before, after): every candidate with what stands before and after it.
 
     ``word`` is the place of the candidate's word in the text, from 0; a word can
     hold several.  ``before`` has the three candidates before it in its word, and
     the three words before that one if there are fewer.  ``after`` is the next
     candidate of the word, or the next word.  NULL and empty texts have none.
-    ``docs`` has ``doc_id`` and ``text``; columns named in ``carried`` are kept,
-    others are ignored, and repeated rows are searched each.
+    ``docs`` has ``doc_id`` and ``text``; other columns are ignored, and repeated
+    rows are searched each.
     """
     def moved(places: int) -> Column:
         """The words, each ``places`` later in the array."""
@@ -90,22 +93,22 @@ def findings(docs: DataFrame, *carried: str) -> DataFrame:
 
     earlier = range(NEAR, 0, -1)
     words = (
-        docs.select("doc_id", *carried, _words().alias("words"))
-        .select("doc_id", *carried, *[moved(k) for k in earlier], F.col("words").alias("text"),
+        docs.select("doc_id", _words().alias("words"))
+        .select("doc_id", *[moved(k) for k in earlier], F.col("words").alias("text"),
                 F.slice("words", F.lit(2), F.size("words")).alias("next"))
-        .select("doc_id", *carried,
+        .select("doc_id",
                 F.posexplode(F.arrays_zip(*[f"before{k}" for k in earlier], "text", "next")).alias("word", "at"))
         .filter("at.text IS NOT NULL")
     )
     near = [F.coalesce(part, F.lit("")) for k in earlier
             for part in (F.get("values", F.col("i") - k), F.get("gaps", F.col("i") - k + 1))]
     return (
-        words.select("doc_id", *carried, "word", "at.next", _values("at.text").alias("values"),
+        words.select("doc_id", "word", "at.next", _values("at.text").alias("values"),
                      F.split("at.text", VALUE).alias("gaps"), F.concat_ws(" ", *[f"at.before{k}" for k in earlier]).alias("words_before"))
         .select("*", F.posexplode("values").alias("i", "value"))
         .select("doc_id", "word", "value",
                 F.concat_ws(" ", F.when(F.col("i") < NEAR, F.col("words_before")), F.concat(*near)).alias("before"),
-                F.coalesce(F.get("values", F.col("i") + 1), "next", F.lit("")).alias("after"), *carried)
+                F.coalesce(F.get("values", F.col("i") + 1), "next", F.lit("")).alias("after"))
     )
 
 
@@ -128,24 +131,31 @@ def judge(found: DataFrame, model: PipelineModel) -> DataFrame:
 def leaked(docs: DataFrame, model: PipelineModel) -> DataFrame:
     """The findings of ``docs`` that the forest takes for secrets, with their score.
 
-    The same as judging all :func:`findings`, but each value is judged once for
-    each kind of surroundings, however often the documents repeat it.  Then the
-    places of the values that can be secrets are looked up.
+    The same as judging all :func:`findings`, but first each different word of all
+    documents is judged once, in all surroundings that it can have.  Only texts
+    with a word that can hold a secret are then judged by their real surroundings.
     """
-    hinted = docs.select("doc_id", "text", F.col("text").rlike(SECRET_HINT).alias("near_secret"),
-                         F.col("text").rlike(HARMLESS_HINT).alias("near_harmless"))
-    around = context_features()
-    around |= {name: F.when(F.col(name), around[name]) for name in ("near_secret", "near_harmless")}
-    kinds = findings(hinted, "near_secret", "near_harmless").select("value", *_filled(around)).distinct()
-    kinds = kinds.select("*", *_filled(value_features()))
-    values = _voted(kinds, model).filter("secret").select("value").distinct().checkpoint()
-    held = (
-        docs.select("doc_id", F.explode(_words()).alias("word")).select("doc_id", F.explode(_values("word")).alias("value"))
-        .join(values, "value", "left_semi").select(F.col("doc_id").alias("holder")).distinct().checkpoint()
+    hinted = docs.select("doc_id", F.col("text").rlike(SECRET_HINT).cast("double").alias("hinted"), _words().alias("words"))
+    places = hinted.select("doc_id", "hinted", F.explode("words").alias("word"))
+    surroundings = F.array(*[
+        F.struct(*[F.lit(float(flag)).alias(name) for name, flag in zip(context_features(), flags)])
+        for flags in product((0, 1), repeat=len(context_features()))])
+    different = places.groupBy("word").agg(F.max("hinted").alias("hinted"))
+    kinds = (
+        different.select("word", "hinted", F.explode(_values("word")).alias("value"))
+        .select("word", "hinted", "value", *_filled(value_features()))
+        .select("*", F.inline(surroundings)).filter("near_secret <= hinted")
     )
+    able = _voted(kinds, model).filter("secret").groupBy(
+        F.xxhash64("word").alias("word_key"), F.xxhash64("value").alias("value_key")).agg(
+        F.min("near_secret").alias("needs")).checkpoint()
+    if able.count() <= BROADCAST_KEYS:
+        able = F.broadcast(able)
+    holds = (F.xxhash64("word") == F.col("word_key")) & (F.col("hinted") >= F.col("needs"))
+    held = places.join(able, holds, "left_semi").select(F.col("doc_id").alias("holder")).distinct().checkpoint()
     holders = docs.select("doc_id", "text").join(held, F.col("doc_id").eqNullSafe(F.col("holder")), "left_semi")
-    return judge(findings(holders).join(values, "value", "left_semi").select(
-        "doc_id", "word", "value", "before", "after"), model).filter("secret")
+    found = findings(holders).join(able, F.xxhash64("value") == F.col("value_key"), "left_semi")
+    return judge(found, model).filter("secret")
 
 
 def _words() -> Column:
