@@ -24,6 +24,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +37,7 @@ FIRST, SECOND = "byte_bpe_50k.json", "piece_bpe_32k.model"
 PIECE_CHARS = 1 << 20
 FAN_IN = 16
 #: Characters of texts whose words are looked up together, and of distinct words that are read as one text.
-PORTION_CHARS = 1 << 22
+PORTION_CHARS = 1 << 21
 READ_CHARS = 1 << 15
 #: Linked token pairs that may be sent to every task.
 SMALL_PAIRS = 2_000_000
@@ -294,6 +296,9 @@ def _part(row) -> Fragment:
 
 _COLUMNS = [c.split()[0] for c in _FRAGMENT.split(", ")]
 _ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, groups string, pairs array<long>, counts array<long>"
+_ALIGNED_ARROW = pa.schema([
+    *[(c, pa.int64()) for c in ("doc_id", "n_a", "n_b", "n_groups")], ("groups", pa.string()),
+    *[(c, pa.list_(pa.int64())) for c in ("pairs", "counts")]])
 
 
 def _finished(doc: int, tokens: Tokens) -> tuple:
@@ -302,6 +307,15 @@ def _finished(doc: int, tokens: Tokens) -> tuple:
     return doc, tokens.n_a, tokens.n_b, tokens.n_groups, tokens.groups, tokens.pairs, tokens.counts
 
 
+def portions(batch: pa.RecordBatch) -> Iterator[tuple[list[int], list[str]]]:
+    """The ids and texts of a batch, a portion at a time, so that only one is held as Python strings."""
+    number = np.cumsum(pc.fill_null(pc.utf8_length(batch["text"]), 0).to_numpy(zero_copy_only=False)) // PORTION_CHARS
+    starts = np.unique(number, return_index=True)[1].tolist()
+    for start, end in zip(starts, [*starts[1:], len(number)]):
+        rows = batch.slice(start, end - start)
+        yield rows["doc_id"].to_pylist(), [" " + t if t else "" for t in rows["text"].to_pylist()]
+
+
 def aligned_tokens(docs: DataFrame, folder: str | None = None, piece_chars: int = PIECE_CHARS) -> DataFrame:
     """(doc_id, n_a, n_b, n_groups, groups, pairs, counts): how the tokens of each whole text line up.
 
@@ -315,15 +329,11 @@ def aligned_tokens(docs: DataFrame, folder: str | None = None, piece_chars: int
     """
     out = [c.split()[0] for c in _ALIGNED.split(", ")]
 
-    def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tools = _aligner(folder)
-        for batch in batches:
-            texts = [" " + t if t else "" for t in batch["text"]]
-            portion = np.cumsum([len(t) for t in texts]) // PORTION_CHARS
-            for p in np.unique(portion):
-                rows = np.flatnonzero(portion == p)
-                found = tools.closed([texts[i] for i in rows])
-                yield pd.DataFrame([_finished(d, t) for d, t in zip(batch["doc_id"].iloc[rows], found)], columns=out)
+        for docs, texts in chain.from_iterable(map(portions, batches)):
+            columns = zip(*map(_finished, docs, tools.closed(texts)))
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _ALIGNED_ARROW)], schema=_ALIGNED_ARROW)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -351,7 +361,7 @@ def aligned_tokens(docs: DataFrame, folder: str | None = None, piece_chars: int
 
     size = F.coalesce(F.char_length("text"), F.lit(0))
     texts = docs.select("doc_id", "text")
-    short = texts.where(size < piece_chars).mapInPandas(align, _ALIGNED)
+    short = texts.where(size < piece_chars).mapInArrow(align, _ALIGNED)
     long, longest = texts.where(size >= piece_chars), texts.agg(F.max(size)).first()[0] or 0
     if longest < piece_chars:
         return short

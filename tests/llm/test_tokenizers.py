@@ -2,8 +2,10 @@
 
 import os
 import random
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from ordermart.llm import tokenizers as t
@@ -79,3 +81,19 @@ def test_fragments_join_in_any_order(tools, texts):
 
 def test_empty_table(spark):
     assert t.aligned_tokens(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_texts_of_a_large_batch_are_held_a_portion_at_a_time():
+    texts = ["word " * 2000] * 3000 + [None, ""]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(len(texts))), "text": texts})
+    found, most = [], 0
+    tracemalloc.start()
+    for docs, part in t.portions(batch):
+        found += docs
+        most = max(most, sum(map(len, part)))
+        assert all(p == (" " + texts[d] if texts[d] else "") for d, p in zip(docs, part))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == list(range(len(texts)))
+    assert most <= 1.01 * t.PORTION_CHARS
+    assert peak < sum(len(x or "") for x in texts) / 2
