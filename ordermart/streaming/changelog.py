@@ -113,7 +113,9 @@ def current_rows(spark: SparkSession, path: str, keys: Sequence[str], schema) ->
     reads only the batches written after it; the batch id is the log's folder
     key, so the older folders are pruned without being opened.  One aggregate
     per key with ``max_by`` over the batch id then picks each key's latest row:
-    a shuffle on the key, combined map-side, with no sort and no window.
+    a shuffle on the key, combined map-side, with no window.  Each column is
+    picked on its own, as numbers can be combined in a hash table where a whole
+    row would have to be sorted.
     """
     log = read_log(spark, path, schema)
     base, upto = _latest_snapshot(spark, path, schema)
@@ -121,14 +123,8 @@ def current_rows(spark: SparkSession, path: str, keys: Sequence[str], schema) ->
         cols = [f.name for f in schema.fields] + [BATCH_COLUMN]
         log = log.where(F.col(BATCH_COLUMN) > F.lit(upto)).select(*cols).unionByName(base.select(*cols))
     values = [f.name for f in schema.fields if f.name not in keys]
-    latest = log.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v")
-    )
-    return latest.select(
-        *[F.col(f.name).cast(f.dataType).alias(f.name) if f.name in keys
-          else F.col(f"_v.{f.name}").cast(f.dataType).alias(f.name)
-          for f in schema.fields]
-    )
+    latest = log.groupBy(*keys).agg(*[F.max_by(c, BATCH_COLUMN).alias(c) for c in values])
+    return latest.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def snapshot(spark: SparkSession, path: str, keys: Sequence[str], schema) -> int | None:
