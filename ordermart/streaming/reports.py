@@ -27,6 +27,10 @@ from ordermart.functions.measures import REVENUE_TYPE, ratio
 from ordermart.schemas import REPORT_DELTAS
 from ordermart.streaming.changelog import BATCH_COLUMN, read_log
 
+#: Orders of one micro-batch that may be sent to every task to find their earlier sums.
+SMALL_BATCH = 1_000_000
+
+
 def order_events(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Both raw streams as one stream of events keyed by trimmed order id."""
     order_rows = with_parsed_timestamps(
@@ -59,15 +63,23 @@ def report_changes(items: DataFrame, rows: DataFrame, batch_id: int) -> DataFram
 
     ``items`` (order_id, revenue) and ``rows`` (order_id, year, month,
     order_status, rows) hold the sums of this batch and all earlier ones.
+
+    An order that the batch does not touch changes nothing, so it may be left out or
+    not.  Where few orders are touched, the sums of the others are left out before
+    anything is shuffled, by a hash of the id that an untouched order may share.
+    Otherwise each sum is shuffled once, by order id.
     """
     new = F.col(BATCH_COLUMN) == batch_id
-    touched = items.where(new).select("order_id").union(rows.where(new).select("order_id")).distinct()
-    touched = touched.withColumnRenamed("order_id", "touched")
+    touched = items.where(new).select("order_id").union(rows.where(new).select("order_id"))
+    touched = touched.select(F.xxhash64("order_id").alias("touched"))
+    few = touched.count() <= SMALL_BATCH
 
     def of_touched(sums: DataFrame, value: str, *keys: str) -> DataFrame:
         """The sums of touched orders before and after this batch."""
+        if few:
+            sums = sums.join(F.broadcast(touched), F.xxhash64("order_id") == F.col("touched"), "left_semi")
         return (
-            sums.join(touched, F.col("order_id").eqNullSafe(F.col("touched")), "left_semi").groupBy("order_id", *keys)
+            sums.repartition("order_id").groupBy("order_id", *keys)
             .agg(F.coalesce(F.sum(F.when(~new, F.col(value))), F.lit(0)).alias(f"{value}_before"),
                  F.coalesce(F.sum(value), F.lit(0)).alias(f"{value}_after"))
         )

@@ -197,6 +197,55 @@ def test_streamed_reports_survive_a_stop_inside_a_micro_batch(spark, odd):
     assert same_rows(reports.revenue_by_status(), queries.revenue_by_status(spark, odd))
 
 
+def stored_sums(spark, name):
+    """Sums of one earlier batch with many orders and of a new one with two, one of them known."""
+    items = spark.range(3000).selectExpr("cast(id as string) order_id", "cast(2 as decimal(38,2)) revenue", "0 batch_id").union(
+        spark.sql("SELECT '7', cast(5 as decimal(38,2)), 1"))
+    rows = spark.range(3000).selectExpr("cast(id as string) order_id", "2020 year", "1 month", "'sent' order_status", "1L rows", "0 batch_id").union(
+        spark.sql("SELECT 'new', 2020, 2, 'sent', 1L, 1 UNION ALL SELECT NULL, 2020, 2, 'sent', 1L, 1"))
+    root = fresh(spark, name)
+    for part, df in (("items", items), ("rows", rows)):
+        df.write.parquet(f"{root}/{part}")
+    return spark.read.parquet(f"{root}/items"), spark.read.parquet(f"{root}/rows")
+
+
+def test_a_small_batch_shuffles_only_the_sums_of_its_own_orders(spark, monkeypatch, capsys):
+    from ordermart.streaming import reports
+
+    def changes():
+        found = reports.report_changes(*sums, 1).where("orders != 0 OR rows != 0 OR revenue != 0")
+        return found, sorted(map(str, found.select("report", "year", "month", "order_status", "orders", "rows", "revenue").collect()))
+
+    sums = stored_sums(spark, "small-batch")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        small, few = changes()
+        small.explain()
+        plan = capsys.readouterr().out
+        monkeypatch.setattr(reports, "SMALL_BATCH", 0)
+        assert changes()[1] == few
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+    assert few == ["Row(report='monthly', year=2020, month=1, order_status=None, orders=0, rows=0, revenue=Decimal('5.00'))",
+                   "Row(report='monthly', year=2020, month=2, order_status=None, orders=1, rows=2, revenue=Decimal('0.00'))",
+                   "Row(report='status', year=None, month=None, order_status='sent', orders=0, rows=2, revenue=Decimal('5.00'))"]
+
+
+def test_the_current_rollup_is_read_without_a_sort(spark, capsys):
+    from ordermart.schemas import ORDER_ROLLUP
+    from ordermart.streaming.changelog import current_rows
+
+    path = fresh(spark, "current-rows")
+    for batch, total in enumerate((1, 2)):
+        spark.createDataFrame([("a", total, None, None, None)], ORDER_ROLLUP).write.parquet(f"{path}/batch_id={batch}")
+    current = current_rows(spark, path, ["order_id"], ORDER_ROLLUP)
+    current.explain()
+    assert "Sort" not in capsys.readouterr().out
+    assert current.collect() == [("a", 2, None, None, None)]
+
+
 def test_daily_refresh_takes_rows_that_arrive_later_on_an_applied_day(spark, odd):
     orders = spark.read.parquet(f"{odd}/raw_orders.parquet").where(F.to_date("extracted_at") <= F.lit("2019-03-31"))
     items = spark.read.parquet(f"{odd}/raw_order_items.parquet").where(F.to_date("extracted_at") <= F.lit("2019-03-31"))
