@@ -150,7 +150,7 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = MIN_DOCS, min_chars: in
 
 def _probe_in_portions(keys: DataFrame, frequent: DataFrame, n_keys: int, min_docs: int) -> DataFrame:
     """(doc_id, key): the keys whose lines each document loses, with one portion of the index in memory at a time."""
-    portions = n_keys // BROADCAST_KEYS + 1
+    portions = n_keys // max(BROADCAST_KEYS, 1) + 1
     found = []
     for portion in range(portions):
         # The upper bits choose the portion, as the lower ones choose the shard in it.
