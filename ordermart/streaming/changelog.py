@@ -17,6 +17,7 @@ Two kinds of log are kept:
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,6 +66,26 @@ def start_log(
     return writer.start()
 
 
+def store_by_key(rows: DataFrame, path: str, batch_id: int, key: str, buckets: int) -> DataFrame:
+    """Write one batch's rows into the log under ``path`` and return those of all batches up to it.
+
+    Every batch is hashed by ``key`` into the same ``buckets``, so the returned rows
+    can be grouped and joined by ``key`` without a shuffle; a log keeps the number it
+    began with.  Spark knows buckets from the catalog only, so the folder gets an entry
+    there, which can be dropped and comes back with the next batch.
+    """
+    spark = rows.sparkSession
+    table = f"batch_log_{hashlib.sha256(path.encode()).hexdigest()[:32]}"
+    location = path.replace("\\", "\\\\").replace("'", "\\'")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {table} ({columns}, {BATCH_COLUMN} BIGINT) USING parquet "
+        f"PARTITIONED BY ({BATCH_COLUMN}) CLUSTERED BY (`{key}`) INTO {buckets} BUCKETS LOCATION '{location}'")
+    spark.sql(f"INSERT OVERWRITE {table} PARTITION ({BATCH_COLUMN} = {batch_id}) SELECT * FROM {{rows}}", rows=rows)
+    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")  # batches written under another catalog
+    return spark.table(table).where(F.col(BATCH_COLUMN) <= batch_id)
+
+
 def read_log(spark: SparkSession, path: str, schema) -> DataFrame:
     """Every row of a batch log, with its ``batch_id``; empty if nothing was written."""
     try:

@@ -5,9 +5,10 @@ item total, so they change when an order row arrives (it adds a row with the
 order's current total) and when an item arrives (every stored row of that order
 gains the item's amount).  So each micro-batch is first summed per order: the
 revenue of its items, and its order rows per month and status.  Those sums are
-stored, and joined with the earlier sums of the orders that the batch touches;
-what the batch changes in each report goes into one small file per batch, and a
-report is the sum of those files.
+stored in buckets by order id, and joined there with the earlier sums of the orders
+that the batch touches, so a sum is shuffled only once, in its own batch.  What the
+batch changes in each report goes into one small file per batch, and a report is
+the sum of those files.
 
 Everything is built-in expressions, and rows are combined per order before they
 are shuffled, so an order with a very large share of the rows is never held
@@ -25,11 +26,14 @@ from ordermart.functions.calendar import month_name
 from ordermart.functions.cleaning import parse_amount, trimmed, with_parsed_timestamps
 from ordermart.functions.measures import REVENUE_TYPE, ratio
 from ordermart.schemas import REPORT_DELTAS
-from ordermart.streaming.changelog import BATCH_COLUMN, read_log
+from ordermart.streaming.changelog import BATCH_COLUMN, read_log, store_by_key
 
 #: Orders of one micro-batch that may be sent to every task to find their earlier sums.
 SMALL_BATCH = 1_000_000
 
+#: Parts that the stored sums are split into by order id, for as long as a store lives.
+BUCKETS = 24
+
 
 def order_events(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Both raw streams as one stream of events keyed by trimmed order id."""
@@ -66,8 +70,8 @@ def report_changes(items: DataFrame, rows: DataFrame, batch_id: int) -> DataFram
 
     An order that the batch does not touch changes nothing, so it may be left out or
     not.  Where few orders are touched, the sums of the others are left out before
-    anything is shuffled, by a hash of the id that an untouched order may share.
-    Otherwise each sum is shuffled once, by order id.
+    anything is summed, by a hash of the id that an untouched order may share.  Sums
+    that are stored in buckets by order id are not shuffled at all.
     """
     new = F.col(BATCH_COLUMN) == batch_id
     touched = items.where(new).select("order_id").union(rows.where(new).select("order_id"))
@@ -79,7 +83,7 @@ def report_changes(items: DataFrame, rows: DataFrame, batch_id: int) -> DataFram
         if few:
             sums = sums.join(F.broadcast(touched), F.xxhash64("order_id") == F.col("touched"), "left_semi")
         return (
-            sums.repartition("order_id").groupBy("order_id", *keys)
+            sums.groupBy("order_id", *keys)
             .agg(F.coalesce(F.sum(F.when(~new, F.col(value))), F.lit(0)).alias(f"{value}_before"),
                  F.coalesce(F.sum(value), F.lit(0)).alias(f"{value}_after"))
         )
@@ -90,14 +94,18 @@ def report_changes(items: DataFrame, rows: DataFrame, batch_id: int) -> DataFram
     per_order = of_touched(rows, "rows", "year", "month", "order_status").join(
         of_touched(items, "revenue"), "order_id", "left"
     ).withColumn("revenue", (worth("after") - worth("before")).cast("decimal(38,2)"))
-    sums = [F.sum("rows_before").alias("rows_before"), F.sum("rows_after").alias("rows_after"), F.sum("revenue").alias("revenue")]
-    added = (F.sum("rows_after") - F.sum("rows_before")).alias("rows")
-    first = F.col("order_id").isNotNull() & (F.col("rows_before") == 0)
-    monthly = per_order.groupBy("order_id", "year", "month").agg(*sums).groupBy("year", "month").agg(
-        F.count_if(first).alias("orders"), added, F.sum("revenue").alias("revenue"))
-    by_status = per_order.groupBy("order_status").agg(F.lit(0).alias("orders"), added, F.sum("revenue").alias("revenue"))
-    both = monthly.withColumn("report", F.lit("monthly")).unionByName(
-        by_status.withColumn("report", F.lit("status")), allowMissingColumns=True)
+    # Both reports come from these few rows, so the orders are joined once.
+    changed = per_order.groupBy("year", "month", "order_status").agg(
+        (F.sum("rows_after") - F.sum("rows_before")).alias("rows"), F.sum("revenue").alias("revenue"))
+    first = of_touched(rows, "rows", "year", "month").where("order_id IS NOT NULL AND rows_before = 0 AND rows_after > 0")
+    parts = {
+        "monthly": changed.drop("order_status").unionByName(
+            first.groupBy("year", "month").agg(F.count(F.lit(1)).alias("orders")), allowMissingColumns=True),
+        "status": changed.drop("year", "month"),
+    }
+    monthly, by_status = (part.withColumn("report", F.lit(report)) for report, part in parts.items())
+    both = monthly.unionByName(by_status, allowMissingColumns=True).groupBy("report", "year", "month", "order_status").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("orders", "rows", "revenue")])
     return both.select(*[F.col(f.name).cast(f.dataType) for f in REPORT_DELTAS.fields])
 
 
@@ -125,11 +133,9 @@ class StreamedReports:
             "order_rows": batch.where("kind = 'order'").groupBy("order_id", "year", "month", "order_status").agg(
                 F.count(F.lit(1)).alias("rows")),
         }
-        stored = []
-        for name, rows in sums.items():
-            rows.write.mode("overwrite").parquet(f"{self.path}/{name}/{BATCH_COLUMN}={batch_id}")
-            log = batch.sparkSession.read.parquet(f"{self.path}/{name}")
-            stored.append(log.where(F.col(BATCH_COLUMN) <= batch_id))
+        # The stream has a session of its own: as many partitions as buckets make one file for each.
+        batch.sparkSession.conf.set("spark.sql.shuffle.partitions", BUCKETS)
+        stored = [store_by_key(rows, f"{self.path}/{name}", batch_id, "order_id", BUCKETS) for name, rows in sums.items()]
         report_changes(*stored, batch_id).write.mode("overwrite").parquet(
             f"{self.path}/deltas/{BATCH_COLUMN}={batch_id}")
 

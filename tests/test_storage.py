@@ -233,6 +233,37 @@ def test_a_small_batch_shuffles_only_the_sums_of_its_own_orders(spark, monkeypat
                    "Row(report='status', year=None, month=None, order_status='sent', orders=0, rows=2, revenue=Decimal('5.00'))"]
 
 
+def test_stored_sums_are_not_shuffled_again_by_later_batches(spark, monkeypatch, capsys):
+    from ordermart.streaming import reports
+    from ordermart.streaming.changelog import store_by_key
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(reports, "SMALL_BATCH", 0)
+    root = fresh(spark, "a store's sums")
+    values = {"items": ["cast(2 as decimal(21,2)) revenue"], "rows": ["2020 year", "1 month", "'sent' order_status", "1L rows"]}
+
+    def store(batch):
+        """Orders 0 to 99 come in the first batch, 50 to 149 in the second."""
+        new = session.range(50 * batch, 50 * batch + 100)
+        return [store_by_key(new.selectExpr("cast(id as string) order_id", *v), f"{root}/{name}", batch, "order_id", 4)
+                for name, v in values.items()]
+
+    store(0), store(1)
+    for entry in session.catalog.listTables():
+        if entry.name.startswith("batch_log_"):
+            session.sql(f"DROP TABLE {entry.name}")  # as in a new process with a catalog of its own
+    kept = store(1)  # the second batch runs again
+    assert [log.count() for log in kept] == [200, 200]
+    changes = reports.report_changes(*kept, 1)
+    changes.explain()
+    plan = capsys.readouterr().out
+    assert "Exchange hashpartitioning(year" in plan and "Exchange hashpartitioning(order_id" not in plan
+    got = sorted(map(tuple, changes.select("report", "orders", "rows", F.col("revenue").cast("int")).collect()))
+    # 50 known orders go from 1 row worth 2 to 2 rows worth 4 each; 50 new ones add 1 row worth 2.
+    assert got == [("monthly", 50, 100, 50 * 6 + 50 * 2), ("status", 0, 100, 50 * 6 + 50 * 2)]
+
+
 def test_the_current_rollup_is_read_without_a_sort(spark, capsys):
     from ordermart.schemas import ORDER_ROLLUP
     from ordermart.streaming.changelog import current_rows
